@@ -5,16 +5,26 @@ The feed's grain is (outlet_id, grade, date); its series key is (outlet_id, seri
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricetrail.functions.numeric import PRICE_TYPE, pct_change
 from pricetrail.functions.schema import detect_measures as _detect
+from pricetrail.functions.schema import series_name
+from pricetrail.functions.timeutil import utc_date
+from pricetrail.operators import asof, diagnostics, outlets, reporting
+from pricetrail.operators.quality import append_history, is_blocked, run_checks
 from pricetrail.plans.models import SeriesModels
+from pricetrail.plans.tables import GRADE_PRICES, source_path
 from pricetrail.session import workspace
 from pricetrail.sources.tables import read_source, table_path, write_table
 
 OUTLET_TABLE = "outlet_prices"
 OUTLET_KEYS = ("outlet_id",)
 OUTLET_KEY = ("outlet_id", "series")
+OUTLET_DATASET = "outlet_feed"
 
 
 def outlet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +85,218 @@ def outlet_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole outlet model set and report each table's row count."""
     models = outlet_models(spark, data_dir)
     return models.build(workspace(spark, "outlet", "models"))
+
+
+# ---------------------------------------------------------------- shared inputs
+
+
+def outlet_grades(spark: SparkSession, data_dir: str) -> list[str]:
+    """The feed's grade names, in source column order."""
+    return [series_name(c) for c in _detect(outlet_feed(spark, data_dir).schema, ["date", "series_type", *OUTLET_KEYS])]
+
+
+def feed_as_of(feed: DataFrame) -> _dt.date:
+    """The run date of a feed: the UTC date of its newest load."""
+    day = feed.agg(F.max(utc_date(F.col("ingested_at")))).first()[0]
+    return day or _dt.datetime.now(_dt.timezone.utc).date()
+
+
+def _districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlets.outlet_district(outlet_feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- quality
+
+
+def outlet_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight checks over the staged and fact outlet data as of the feed's newest load.
+
+    Results are appended to the job's check history under one UTC run instant,
+    and the gate verdict is written next to them.
+    """
+    models = outlet_models(spark, data_dir)
+    root = workspace(spark, "outlet", "quality_run")
+    as_of = feed_as_of(models.raw)
+    models.store_fact(root)
+    results = write_table(run_checks(models.staging, models.fact, OUTLET_KEY, as_of), table_path(root, "results"))
+    append_history(results, table_path(root, "history"), OUTLET_DATASET)
+    blocked = is_blocked(results)
+    spark.createDataFrame([(as_of, blocked)], "as_of date, blocked boolean").write.mode("overwrite").parquet(
+        table_path(root, "gate")
+    )
+    return results
+
+
+def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows breaking a row-level error rule, with the reason; the rest become the staged table."""
+    models = outlet_models(spark, data_dir)
+    root = workspace(spark, "outlet", "quarantine")
+    as_of = feed_as_of(models.raw)
+    staged = models.store("staging", root)
+    write_table(diagnostics.clean_remainder(staged, as_of), table_path(root, "staging_clean"))
+    return write_table(diagnostics.quarantine_reasons(staged, as_of), table_path(root, "quarantine"))
+
+
+def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlet, grade and date combinations holding more than one value after staging."""
+    return reporting.conflicting_duplicates(outlet_models(spark, data_dir).staging, OUTLET_KEY)
+
+
+def reporting_gap_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gap of more than 21 days between consecutive observations of a series."""
+    return diagnostics.reporting_gap_list(outlet_models(spark, data_dir).fact, OUTLET_KEY)
+
+
+def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series whose own newest observation is over 21 days old at the feed's newest load."""
+    models = outlet_models(spark, data_dir)
+    return diagnostics.stale_series(models.summary, feed_as_of(models.raw), OUTLET_KEY)
+
+
+def change_row_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published change rows that disagree with changes recomputed from the levels."""
+    models = outlet_models(spark, data_dir)
+    return diagnostics.change_row_consistency(models.raw, models.fact, OUTLET_KEYS)
+
+
+# ---------------------------------------------------------------- as-of
+
+
+def asof_year_ago_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact row with the same series' value one calendar year earlier."""
+    return asof.year_ago_per_row(outlet_models(spark, data_dir).fact, OUTLET_KEY)
+
+
+def outlet_premium_vs_national(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's latest price against the national price of the grade in force on that date."""
+    summary = outlet_models(spark, data_dir).summary.select(*OUTLET_KEY, "latest_date", "latest_value")
+    national = SeriesModels(read_source(spark, source_path(data_dir, GRADE_PRICES))).staging
+    matched = asof.asof_lookup(summary, national, ["series"], "latest_date", "obs_date", "value")
+    premium = (F.col("latest_value") - F.col("match_value")).cast(PRICE_TYPE)
+    return matched.select(
+        *OUTLET_KEY,
+        "latest_date",
+        "latest_value",
+        F.col("match_date").alias("national_date"),
+        F.col("match_value").alias("national_value"),
+        premium.alias("premium"),
+        pct_change(F.col("latest_value"), F.col("match_value"), 2).alias("premium_pct"),
+    )
+
+
+# ---------------------------------------------------------------- districts and cross-outlet
+
+
+def district_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district and grade, outlets above or below their own trailing average."""
+    return outlets.district_breadth(outlet_models(spark, data_dir).summary, _districts(spark, data_dir))
+
+
+def district_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district, grade and date: reporting outlets and the mean, lowest and highest price."""
+    return outlets.district_price_index(outlet_models(spark, data_dir).staging, _districts(spark, data_dir))
+
+
+def cross_outlet_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nationwide dispersion of outlet prices per grade and date."""
+    return outlets.cross_outlet_spread(outlet_models(spark, data_dir).staging)
+
+
+def cheapest_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In each district, the three cheapest outlets by latest price per grade."""
+    return outlets.cheapest_outlets(outlet_models(spark, data_dir).summary, _districts(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load month, rows loaded and how many arrived over a week after their date."""
+    return outlets.late_arrival_profile(outlet_feed(spark, data_dir))
+
+
+def approx_series_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct outlet grade series and outlets per district."""
+    return outlets.approx_series_count(outlet_models(spark, data_dir).staging, _districts(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile prices per grade and year."""
+    return outlets.approx_price_quantiles(outlet_models(spark, data_dir).staging)
+
+
+# ---------------------------------------------------------------- report datasets
+
+
+def recent_years(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Annual statistics of the last ``n`` calendar years of the whole table."""
+    return reporting.recent_periods(outlet_models(spark, data_dir).annual, n)
+
+
+def trailing_slice(
+    spark: SparkSession, data_dir: str, series: list[str] | None = None, months: int | str = 12
+) -> DataFrame:
+    """Chosen grades over the last ``months`` months (default: every grade, 12 months)."""
+    return reporting.trailing_slice(outlet_models(spark, data_dir).staging, series, months)
+
+
+def value_extent(
+    spark: SparkSession, data_dir: str, series: list[str] | None = None, months: int | str = 12
+) -> DataFrame:
+    """Lowest and highest value of a trailing slice, for chart scaling."""
+    return reporting.value_extent(trailing_slice(spark, data_dir, series, months))
+
+
+def range_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each series' latest value and trailing average sit in its trailing range."""
+    return reporting.range_position(outlet_models(spark, data_dir).summary, OUTLET_KEY)
+
+
+def pivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outlet and date, one column per grade; fails if a grade holds two values for a date."""
+    models = outlet_models(spark, data_dir)
+    return reporting.pivot_series(models.staging, outlet_grades(spark, data_dir), OUTLET_KEYS)
+
+
+def aligned_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outlet and grade, values aligned to the outlet's shared date axis."""
+    return reporting.aligned_series(outlet_models(spark, data_dir).staging, OUTLET_KEYS)
+
+
+def pivot_annual(spark: SparkSession, data_dir: str, metric: str = "avg_value") -> DataFrame:
+    """Per outlet, a year-by-grade matrix of the yearly average or volatility."""
+    models = outlet_models(spark, data_dir)
+    return reporting.pivot_annual(models.annual, outlet_grades(spark, data_dir), metric, OUTLET_KEYS)
+
+
+def headline_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest date overall and how many series stand above or below their trailing average."""
+    return reporting.headline_breadth(outlet_models(spark, data_dir).summary)
+
+
+def moves_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' three largest moves, numbered across all series by absolute size."""
+    return reporting.moves_leaderboard(outlet_models(spark, data_dir).moves, OUTLET_KEY)
+
+
+def latest_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series whose latest observation changed."""
+    return reporting.latest_movers(outlet_models(spark, data_dir).summary, OUTLET_KEY)
+
+
+def steadiest_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each outlet, the grade that moved in the smallest share of its observations."""
+    return reporting.steadiest_series(outlet_models(spark, data_dir).summary, OUTLET_KEYS)
+
+
+def summary_display(spark: SparkSession, data_dir: str, currency: str = "RM") -> DataFrame:
+    """The series summary as display text."""
+    return reporting.summary_display(outlet_models(spark, data_dir).summary, OUTLET_KEY, currency)
+
+
+def annual_display(spark: SparkSession, data_dir: str, currency: str = "RM") -> DataFrame:
+    """The last five years of annual statistics as display text."""
+    recent = reporting.recent_periods(outlet_models(spark, data_dir).annual, 5)
+    return reporting.annual_display(recent, OUTLET_KEY, currency)
+
+
+def moves_display(spark: SparkSession, data_dir: str, currency: str = "RM") -> DataFrame:
+    """Each series' three largest moves as display text."""
+    return reporting.moves_display(outlet_models(spark, data_dir).moves, OUTLET_KEY, currency)
