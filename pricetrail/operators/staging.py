@@ -92,10 +92,14 @@ def stage_series(
     exclude: Sequence[str] = (DATE_COLUMN, KIND_COLUMN),
     measures: Sequence[str] | None = None,
     partition: bool = True,
+    dedupe: bool = True,
 ) -> DataFrame:
     """The staged observations ``(keys..., series, obs_date, value)`` of a wide source.
 
     ``keys`` are extra grain columns such as an outlet id; they are never measures.
+    With ``partition`` the rows are hash-partitioned on the series key first; with
+    ``dedupe`` off, repeated observations are kept (for consumers that are
+    insensitive to repeats).
     """
     keys = list(keys)
     if measures is None:
@@ -103,4 +107,6 @@ def stage_series(
     kept = filter_series_kind(wide, kind_column, kind_value)
     kept = kept.where(_quoted(date_column).isNotNull())
     obs = clean_observations(unpivot_measures(kept, keys, measures, date_column))
+    if not dedupe:
+        return obs
     return dedupe_observations(obs, [*keys, "series"] if partition else None)

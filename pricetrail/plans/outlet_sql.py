@@ -147,3 +147,92 @@ SERIES_FACT_SQL = f"WITH {_OUTLET_FACT}\nSELECT * FROM fact"
 SERIES_SUMMARY_SQL = f"WITH {_OUTLET_FACT},\n{summary_sql(OUTLET)}"
 ANNUAL_STATS_SQL = f"WITH {_OUTLET_FACT}\n{annual_sql(OUTLET)}"
 TOP_MOVES_SQL = f"WITH {_OUTLET_FACT},\n{moves_sql(OUTLET)}"
+
+
+_NATIONAL_MEASURES = ("ron95", "ron97", "diesel", "diesel_east", "ron95_capped", "diesel_fleet")
+_NEWEST_SNAPSHOT = (
+    "(SELECT * EXCLUDE (snapshot_date) FROM grade_price_snapshots "
+    "WHERE snapshot_date = (SELECT max(snapshot_date) FROM grade_price_snapshots))"
+)
+_NATIONAL_STAGED = staged_sql(_NEWEST_SNAPSHOT, (), _NATIONAL_MEASURES)
+_NATIONAL_FACT = f"{_NATIONAL_STAGED},\n{fact_sql(())}"
+
+NATIONAL_SERIES_FACT_SQL = f"WITH {_NATIONAL_FACT}\nSELECT * FROM fact"
+NATIONAL_SERIES_SUMMARY_SQL = f"WITH {_NATIONAL_FACT},\n{summary_sql(())}"
+NATIONAL_ANNUAL_STATS_SQL = f"WITH {_NATIONAL_FACT}\n{annual_sql(())}"
+NATIONAL_TOP_MOVES_SQL = f"WITH {_NATIONAL_FACT},\n{moves_sql(())}"
+
+_DISTRICT = (
+    "district_counts AS (SELECT outlet_id, district, COUNT(*) AS n FROM outlet_prices "
+    "WHERE district IS NOT NULL GROUP BY ALL),\n"
+    "districts AS (SELECT outlet_id, arg_min(district, (-n, district)) AS district FROM district_counts GROUP BY ALL)"
+)
+
+CROSS_OUTLET_SPREAD_SQL = (
+    f"WITH {_OUTLET_STAGED}\n"
+    "SELECT series, obs_date, COUNT(DISTINCT outlet_id) AS n_outlets, COUNT(*) AS n_rows,\n"
+    f"  {ratio_sql(f'SUM({units_sql('value')})', 'COUNT(*)', 0)} / 10000 AS avg_value,\n"
+    "  MIN(value) AS min_value, MAX(value) AS max_value, CAST(MAX(value) - MIN(value) AS DECIMAL(10,4)) AS spread,\n"
+    "  ROUND(STDDEV_SAMP(value), 4) AS stddev\n"
+    "FROM staged GROUP BY ALL"
+)
+
+DISTRICT_PRICE_INDEX_SQL = (
+    f"WITH {_OUTLET_STAGED},\n{_DISTRICT}\n"
+    "SELECT d.district, s.series, s.obs_date, COUNT(DISTINCT s.outlet_id) AS n_outlets, COUNT(*) AS n_rows,\n"
+    f"  {ratio_sql(f'SUM({units_sql('s.value')})', 'COUNT(*)', 0)} / 10000 AS avg_value,\n"
+    "  MIN(s.value) AS min_value, MAX(s.value) AS max_value\n"
+    "FROM staged s JOIN districts d USING (outlet_id) GROUP BY ALL"
+)
+
+LATE_ARRIVAL_PROFILE_SQL = (
+    "WITH r AS (SELECT date, CAST(timezone('UTC', ingested_at) AS DATE) AS loaded FROM outlet_prices)\n"
+    "SELECT CAST(date_trunc('month', loaded) AS DATE) AS load_month, COUNT(*) AS n_rows, COUNT(date) AS n_dated,\n"
+    "  COUNT(*) FILTER (WHERE date_diff('day', date, loaded) > 7) AS n_late,\n"
+    "  CAST(MAX(date_diff('day', date, loaded)) AS INTEGER) AS max_lateness,\n"
+    "  COUNT(*) FILTER (WHERE date > loaded) AS n_future\n"
+    "FROM r GROUP BY ALL"
+)
+
+QUALITY_SCORECARD_SQL = (
+    "WITH r AS (SELECT DISTINCT ON (run_at, dataset, check_name) * FROM check_history)\n"
+    "SELECT dataset, run_at, COUNT(DISTINCT check_name) AS n_checks,\n"
+    "  COUNT(*) FILTER (WHERE passed) AS n_passed,\n"
+    "  COUNT(*) FILTER (WHERE NOT passed AND severity = 'warn') AS n_warned,\n"
+    "  COUNT(*) FILTER (WHERE NOT passed AND severity <> 'warn') AS n_failed,\n"
+    "  CAST(COUNT(*) FILTER (WHERE passed) AS VARCHAR) || ' of ' || CAST(COUNT(DISTINCT check_name) AS VARCHAR)"
+    " || ' checks passed' AS label,\n"
+    "  COUNT(*) FILTER (WHERE NOT passed AND severity <> 'warn') > 0 AS blocked\n"
+    "FROM r GROUP BY ALL"
+)
+
+CHECK_HISTORY_TREND_SQL = (
+    "WITH r AS (SELECT DISTINCT ON (run_at, dataset, check_name) * FROM check_history)\n"
+    "SELECT dataset, check_name, CAST(date_trunc('month', timezone('UTC', run_at)) AS DATE) AS month,\n"
+    "  COUNT(*) AS n_runs, COUNT(*) FILTER (WHERE NOT passed) AS n_not_passed,\n"
+    "  COALESCE(SUM(failing_rows), 0) AS failing_rows_total,\n"
+    "  CAST(COUNT(*) FILTER (WHERE NOT passed) AS DOUBLE) / COUNT(*) AS fail_share\n"
+    "FROM r GROUP BY ALL"
+)
+
+SNAPSHOT_PROFILE_SQL = (
+    "SELECT snapshot_date, COUNT(*) AS rows, COUNT(*) FILTER (WHERE series_type = 'level') AS n_level,\n"
+    "  COUNT(*) FILTER (WHERE series_type = 'change') AS n_change, MIN(date) AS min_date, MAX(date) AS max_date\n"
+    "FROM grade_price_snapshots GROUP BY ALL"
+)
+
+ASOF_YEAR_AGO_PER_ROW_SQL = (
+    f"WITH {_OUTLET_FACT},\n"
+    "probes AS (SELECT outlet_id, series, recency_rank, obs_date, value,\n"
+    "  CAST(obs_date - INTERVAL 1 YEAR AS DATE) AS probe_date FROM fact),\n"
+    "matched AS (\n"
+    "  SELECT p.outlet_id, p.series, p.recency_rank, arg_min(f.obs_date, f.recency_rank) AS date_1y_ago,\n"
+    "    arg_min(f.value, f.recency_rank) AS value_1y_ago\n"
+    "  FROM probes p JOIN fact f ON f.outlet_id = p.outlet_id AND f.series = p.series AND f.obs_date <= p.probe_date\n"
+    "  GROUP BY ALL\n"
+    ")\n"
+    "SELECT p.*, m.date_1y_ago, m.value_1y_ago,\n"
+    f"  {ratio_sql(f'100 * ({units_sql('p.value')} - {units_sql('m.value_1y_ago')})', units_sql('m.value_1y_ago'), 2)}"
+    " AS yoy_pct\n"
+    "FROM probes p LEFT JOIN matched m USING (outlet_id, series, recency_rank)"
+)
