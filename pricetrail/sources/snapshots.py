@@ -117,6 +117,9 @@ def newest_snapshot(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
             raise NoSnapshotError(f"no snapshot with a Parquet file under {path}")
         newest = max(parts)
         return newest, spark.read.parquet(parts[newest])
+    fs, p = _fs(spark, path)
+    if not fs.exists(p) or (fs.getFileStatus(p).isDirectory() and len(fs.listStatus(p)) == 0):
+        raise NoSnapshotError(f"no snapshot in {path}")
     table = spark.read.parquet(path)
     newest = table.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
     if newest is None:
