@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators.quality import append_history, is_blocked, run_checks
 from pricetrail.plans.models import SeriesModels
-from pricetrail.plans.tables import GRADE_PRICE_SNAPSHOTS, source_path
-from pricetrail.session import workspace
+from pricetrail.plans.tables import GRADE_PRICE_SNAPSHOTS, source_path, job_workspace
 from pricetrail.sources.snapshots import newest_snapshot
 from pricetrail.sources.tables import table_path, write_table
 
@@ -28,19 +27,19 @@ def national_models(spark: SparkSession, data_dir: str) -> tuple[str, SeriesMode
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild raw, staging, fact, summary, annual and moves from the newest snapshot; row counts."""
     _, models = national_models(spark, data_dir)
-    return models.build(workspace(spark, "national", "models"))
+    return models.build(job_workspace(spark, data_dir, "national", "models"))
 
 
 def national_series_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national fact table, written as the fact table."""
     _, models = national_models(spark, data_dir)
-    return models.store("fact", workspace(spark, "national", "series_fact"))
+    return models.store("fact", job_workspace(spark, data_dir, "national", "series_fact"))
 
 
 def national_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each national grade stands against its own last year."""
     _, models = national_models(spark, data_dir)
-    root = workspace(spark, "national", "series_summary")
+    root = job_workspace(spark, data_dir, "national", "series_summary")
     models.store("fact", root)
     return models.store("summary", root)
 
@@ -48,7 +47,7 @@ def national_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def national_annual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national annual mart, written as the annual table."""
     _, models = national_models(spark, data_dir)
-    root = workspace(spark, "national", "annual_stats")
+    root = job_workspace(spark, data_dir, "national", "annual_stats")
     models.store("fact", root)
     return models.store("annual", root)
 
@@ -56,7 +55,7 @@ def national_annual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def national_top_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest weekly moves of each national grade, written as the moves table."""
     _, models = national_models(spark, data_dir)
-    root = workspace(spark, "national", "top_moves")
+    root = job_workspace(spark, data_dir, "national", "top_moves")
     models.store("fact", root)
     return models.store("moves", root)
 
@@ -83,7 +82,7 @@ def quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
     written next to them.
     """
     day, models = national_models(spark, data_dir)
-    root = workspace(spark, "national", "quality_run")
+    root = job_workspace(spark, data_dir, "national", "quality_run")
     results, blocked = run_national_checks(
         spark, models, root, table_path(root, "history"), _dt.date.fromisoformat(day)
     )

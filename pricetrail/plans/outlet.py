@@ -17,8 +17,7 @@ from pricetrail.functions.timeutil import utc_date
 from pricetrail.operators import asof, diagnostics, outlets, reporting
 from pricetrail.operators.quality import append_history, is_blocked, run_checks
 from pricetrail.plans.models import SeriesModels
-from pricetrail.plans.tables import GRADE_PRICES, source_path
-from pricetrail.session import workspace
+from pricetrail.plans.tables import GRADE_PRICES, source_path, job_workspace
 from pricetrail.sources.tables import read_source, table_path, write_table
 
 OUTLET_TABLE = "outlet_prices"
@@ -47,20 +46,20 @@ def detect_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_outlet_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean long observations of the feed, written as the staged table."""
     models = outlet_models(spark, data_dir)
-    root = workspace(spark, "outlet", "stage_outlet_series")
+    root = job_workspace(spark, data_dir, "outlet", "stage_outlet_series")
     return write_table(models.staging, table_path(root, "staging"))
 
 
 def series_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched fact table of the feed, written as the fact table."""
     models = outlet_models(spark, data_dir)
-    return models.store("fact", workspace(spark, "outlet", "series_fact"))
+    return models.store("fact", job_workspace(spark, data_dir, "outlet", "series_fact"))
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: per outlet and grade, the latest price against its own history."""
     models = outlet_models(spark, data_dir)
-    root = workspace(spark, "outlet", "series_summary")
+    root = job_workspace(spark, data_dir, "outlet", "series_summary")
     models.store("fact", root)
     return models.store("summary", root)
 
@@ -68,7 +67,7 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per outlet, grade and calendar year statistics, written as the annual table."""
     models = outlet_models(spark, data_dir)
-    root = workspace(spark, "outlet", "annual_stats")
+    root = job_workspace(spark, data_dir, "outlet", "annual_stats")
     models.store("fact", root)
     return models.store("annual", root)
 
@@ -76,7 +75,7 @@ def annual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest moves of each outlet and grade, written as the moves table."""
     models = outlet_models(spark, data_dir)
-    root = workspace(spark, "outlet", "top_moves")
+    root = job_workspace(spark, data_dir, "outlet", "top_moves")
     models.store("fact", root)
     return models.store("moves", root)
 
@@ -84,7 +83,7 @@ def top_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole outlet model set and report each table's row count."""
     models = outlet_models(spark, data_dir)
-    return models.build(workspace(spark, "outlet", "models"))
+    return models.build(job_workspace(spark, data_dir, "outlet", "models"))
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -115,7 +114,7 @@ def outlet_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
     and the gate verdict is written next to them.
     """
     models = outlet_models(spark, data_dir)
-    root = workspace(spark, "outlet", "quality_run")
+    root = job_workspace(spark, data_dir, "outlet", "quality_run")
     as_of = feed_as_of(models.raw)
     models.store_fact(root)
     results = write_table(run_checks(models.staging, models.fact, OUTLET_KEY, as_of), table_path(root, "results"))
@@ -130,7 +129,7 @@ def outlet_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows breaking a row-level error rule, with the reason; the rest become the staged table."""
     models = outlet_models(spark, data_dir)
-    root = workspace(spark, "outlet", "quarantine")
+    root = job_workspace(spark, data_dir, "outlet", "quarantine")
     as_of = feed_as_of(models.raw)
     staged = models.store("staging", root)
     write_table(diagnostics.clean_remainder(staged, as_of), table_path(root, "staging_clean"))

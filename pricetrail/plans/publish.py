@@ -16,8 +16,7 @@ from pricetrail.operators import quality, reporting
 from pricetrail.plans.models import SeriesModels
 from pricetrail.plans.national import NATIONAL_DATASET, national_models, run_national_checks
 from pricetrail.plans.outlet import OUTLET_KEY, outlet_models
-from pricetrail.plans.tables import CHECK_HISTORY, SNAPSHOT_MANIFEST, source_path
-from pricetrail.session import workspace
+from pricetrail.plans.tables import CHECK_HISTORY, SNAPSHOT_MANIFEST, source_path, job_workspace
 from pricetrail.sources import feeds, snapshots
 from pricetrail.sources.tables import read_source, table_path, write_table
 
@@ -79,7 +78,7 @@ def dashboard_sections(
 def report_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written report's data as ``(section, record)`` rows; each section is also written as JSON."""
     _, models = national_models(spark, data_dir)
-    root = workspace(spark, "national", "report")
+    root = job_workspace(spark, data_dir, "national", "report")
     models.store_fact(root)
     sections = report_sections(
         models,
@@ -120,7 +119,7 @@ def publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     run is appended.
     """
     day, models = national_models(spark, data_dir)
-    root = workspace(spark, "national", "publish")
+    root = job_workspace(spark, data_dir, "national", "publish")
     history_path = table_path(root, "history")
     write_table(national_history(read_source(spark, source_path(data_dir, CHECK_HISTORY))), history_path)
     return publish(
@@ -151,7 +150,7 @@ def adhoc_model_sql(spark: SparkSession, data_dir: str, sql: str = ADHOC_EXAMPLE
 
     The views are ``outlet_summary``, ``outlet_fact``, ``national_summary`` and ``national_fact``.
     """
-    root = workspace(spark, "adhoc")
+    root = job_workspace(spark, data_dir, "adhoc")
     outlet = outlet_models(spark, data_dir)
     outlet.store("fact", f"{root}/outlet")
     outlet.store("summary", f"{root}/outlet")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators.staging import stage_series
-from pricetrail.plans.tables import GRADE_PRICE_SNAPSHOTS, SNAPSHOT_MANIFEST, source_path
-from pricetrail.session import workspace
+from pricetrail.plans.tables import GRADE_PRICE_SNAPSHOTS, SNAPSHOT_MANIFEST, source_path, job_workspace
 from pricetrail.sources import snapshots as snap
 from pricetrail.sources.tables import read_source
 
@@ -40,7 +39,7 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest log collapsed to one entry per day, stored with only the replaced days rewritten."""
-    path = workspace(spark, "national", "manifest")
+    path = job_workspace(spark, data_dir, "national", "manifest")
     return snap.compact_manifest(spark, _manifest_log(spark, data_dir), path)
 
 

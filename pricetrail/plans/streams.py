@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.plans.outlet import OUTLET_KEYS, feed_as_of, outlet_feed
-from pricetrail.plans.tables import OUTLET_PRICES
-from pricetrail.session import workspace
+from pricetrail.plans.tables import OUTLET_PRICES, job_workspace
 from pricetrail.streaming import feed as streams
 
 
@@ -22,7 +21,7 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stage_outlet_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the feed as a stream; the appended table ends equal to the batch staging."""
-    root = workspace(spark, "outlet", "stream_stage")
+    root = job_workspace(spark, data_dir, "outlet", "stream_stage")
     q = streams.start_staging(_feed_stream(spark, data_dir), f"{root}/staging", f"{root}/checkpoint", OUTLET_KEYS)
     q.awaitTermination()
     return spark.read.parquet(f"{root}/staging")
@@ -30,7 +29,7 @@ def stream_stage_outlet_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each outlet grade's latest price current as the feed streams in."""
-    root = workspace(spark, "outlet", "stream_latest")
+    root = job_workspace(spark, data_dir, "outlet", "stream_latest")
     q = streams.start_latest_prices(_feed_stream(spark, data_dir), f"{root}/latest", f"{root}/checkpoint", OUTLET_KEYS)
     q.awaitTermination()
     return spark.read.parquet(f"{root}/latest")
@@ -38,7 +37,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running row-level check counts over the streamed staged feed, as of the feed's newest load."""
-    root = workspace(spark, "outlet", "stream_quality")
+    root = job_workspace(spark, data_dir, "outlet", "stream_quality")
     as_of = feed_as_of(outlet_feed(spark, data_dir))
     q = streams.start_quality_counts(
         _feed_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint", as_of, OUTLET_KEYS
