@@ -29,10 +29,13 @@ def staged_sql(table: str, keys: tuple[str, ...], measures: tuple[str, ...] = OU
     key_cols = "".join(f"{k}, " for k in keys)
     parts = []
     for m in measures:
-        cell = f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END" if m in FLOATING_MEASURES else m
-        parts.append(
-            f"SELECT {key_cols}'{m}' AS series, date AS obs_date, CAST({cell} AS DECIMAL(10,4)) AS value FROM src"
+        # TRY_CAST: DuckDB may cast before filtering, and a NaN cell must become NULL, not an error
+        cast = (
+            f"TRY_CAST(CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS DECIMAL(10,4))"
+            if m in FLOATING_MEASURES
+            else f"CAST({m} AS DECIMAL(10,4))"
         )
+        parts.append(f"SELECT {key_cols}'{m}' AS series, date AS obs_date, {cast} AS value FROM src")
     cells = "\n  UNION ALL ".join(parts)
     return (
         f"src AS (SELECT * FROM {table} WHERE series_type = 'level' AND date IS NOT NULL),\n"
@@ -236,3 +239,152 @@ ASOF_YEAR_AGO_PER_ROW_SQL = (
     " AS yoy_pct\n"
     "FROM probes p LEFT JOIN matched m USING (outlet_id, series, recency_rank)"
 )
+
+
+_OUTLET_SUMMARY = f"{_OUTLET_FACT},\nsummary AS (\nWITH {summary_sql(OUTLET)}\n)"
+_OUTLET_MOVES = f"{_OUTLET_FACT},\nmoves AS (\nWITH {moves_sql(OUTLET)}\n)"
+_FEED_AS_OF = "(SELECT CAST(max(timezone('UTC', ingested_at)) AS DATE) FROM outlet_prices)"
+
+DISTRICT_BREADTH_SQL = (
+    f"WITH {_OUTLET_SUMMARY},\n{_DISTRICT}\n"
+    "SELECT d.district, s.series, COUNT(*) AS n_outlets,\n"
+    "  COUNT(*) FILTER (WHERE CAST(s.latest_value AS DOUBLE) > s.trailing_avg) AS n_above,\n"
+    "  COUNT(*) FILTER (WHERE CAST(s.latest_value AS DOUBLE) < s.trailing_avg) AS n_below,\n"
+    "  MAX(s.latest_date) AS latest_date\n"
+    "FROM summary s JOIN districts d USING (outlet_id) GROUP BY ALL"
+)
+
+CHEAPEST_OUTLETS_SQL = (
+    f"WITH {_OUTLET_SUMMARY},\n{_DISTRICT},\n"
+    "ranked AS (SELECT d.district, s.series, CAST(ROW_NUMBER() OVER (PARTITION BY d.district, s.series\n"
+    "    ORDER BY s.latest_value, s.outlet_id) AS INTEGER) AS price_rank, s.outlet_id, s.latest_value, s.latest_date\n"
+    "  FROM summary s JOIN districts d USING (outlet_id))\n"
+    "SELECT * FROM ranked WHERE price_rank <= 3"
+)
+
+RANGE_POSITION_SQL = (
+    f"WITH {_OUTLET_SUMMARY}\n"
+    "SELECT outlet_id, series, CAST(trailing_high - trailing_low AS DOUBLE) < 0.005 AS is_flat,\n"
+    "  CASE WHEN CAST(trailing_high - trailing_low AS DOUBLE) < 0.005 THEN 0.5 ELSE\n"
+    "    CAST(latest_value - trailing_low AS DOUBLE) / CAST(trailing_high - trailing_low AS DOUBLE) END AS position,\n"
+    "  CASE WHEN CAST(trailing_high - trailing_low AS DOUBLE) < 0.005 THEN 0.5 ELSE\n"
+    "    (trailing_avg - CAST(trailing_low AS DOUBLE)) / CAST(trailing_high - trailing_low AS DOUBLE) END AS avg_position\n"
+    "FROM summary"
+)
+
+HEADLINE_BREADTH_SQL = (
+    f"WITH {_OUTLET_SUMMARY}\n"
+    "SELECT MAX(latest_date) AS latest_date, COUNT(*) AS n_series,\n"
+    "  COUNT(*) FILTER (WHERE CAST(latest_value AS DOUBLE) > trailing_avg) AS n_above,\n"
+    "  COUNT(*) FILTER (WHERE CAST(latest_value AS DOUBLE) < trailing_avg) AS n_below\n"
+    "FROM summary"
+)
+
+LATEST_MOVERS_SQL = (
+    f"WITH {_OUTLET_SUMMARY}\n"
+    "SELECT outlet_id, series, latest_date, latest_value, latest_change, latest_change_pct FROM summary\n"
+    "WHERE latest_change IS NOT NULL AND latest_change <> 0"
+)
+
+STEADIEST_SERIES_SQL = (
+    f"WITH {_OUTLET_SUMMARY}\n"
+    "SELECT outlet_id, arg_min(series, (pct_moved IS NULL, pct_moved, series)) AS series,\n"
+    "  arg_min(pct_moved, (pct_moved IS NULL, pct_moved, series)) AS pct_moved\n"
+    "FROM summary GROUP BY ALL"
+)
+
+OUTLET_PREMIUM_VS_NATIONAL_SQL = (
+    f"WITH {_OUTLET_SUMMARY},\n"
+    + staged_sql("grade_prices", (), _NATIONAL_MEASURES)
+    .replace("src AS", "nsrc AS", 1)
+    .replace("FROM src", "FROM nsrc")
+    .replace("cells AS", "ncells AS", 1)
+    .replace("FROM cells", "FROM ncells")
+    .replace("staged AS", "nstaged AS", 1)
+    + ",\n"
+    "matched AS (SELECT s.outlet_id, s.series, arg_max(n.obs_date, (n.obs_date, n.value)) AS national_date,\n"
+    "    arg_max(n.value, (n.obs_date, n.value)) AS national_value\n"
+    "  FROM summary s JOIN nstaged n ON n.series = s.series AND n.obs_date <= s.latest_date GROUP BY ALL)\n"
+    "SELECT s.outlet_id, s.series, s.latest_date, s.latest_value, m.national_date, m.national_value,\n"
+    "  CAST(s.latest_value - m.national_value AS DECIMAL(10,4)) AS premium,\n"
+    f"  {ratio_sql(f'100 * ({units_sql('s.latest_value')} - {units_sql('m.national_value')})', units_sql('m.national_value'), 2)}"
+    " AS premium_pct\n"
+    "FROM summary s LEFT JOIN matched m USING (outlet_id, series)"
+)
+
+RECENT_YEARS_SQL = (
+    f"WITH {_OUTLET_FACT},\nannual AS (\n{annual_sql(OUTLET)}\n)\n"
+    "SELECT * FROM annual WHERE year > (SELECT max(year) FROM annual) - 5"
+)
+
+MOVES_LEADERBOARD_SQL = (
+    f"WITH {_OUTLET_MOVES}\n"
+    "SELECT *, ROW_NUMBER() OVER (ORDER BY abs(change) DESC, outlet_id, series, move_rank) AS position\n"
+    "FROM moves WHERE move_rank <= 3"
+)
+
+REPORTING_GAP_LIST_SQL = (
+    f"WITH {_OUTLET_FACT}\n"
+    "SELECT outlet_id, series, obs_date AS gap_end, CAST(obs_date - days_since_prev AS DATE) AS gap_start,\n"
+    "  days_since_prev AS days FROM fact WHERE days_since_prev > 21"
+)
+
+CONFLICTING_DUPLICATES_SQL = (
+    f"WITH {_OUTLET_STAGED}\n"
+    "SELECT outlet_id, series, obs_date, COUNT(*) AS n_values, MIN(value) AS min_value, MAX(value) AS max_value\n"
+    "FROM staged GROUP BY ALL HAVING COUNT(*) > 1"
+)
+
+QUARANTINE_OBSERVATIONS_SQL = (
+    f"WITH {_OUTLET_STAGED}\n"
+    "SELECT *, 'out_of_band' AS reason FROM staged WHERE value < 0.50 OR value > 15.00\n"
+    f"UNION ALL SELECT *, 'future_date' AS reason FROM staged WHERE obs_date > {_FEED_AS_OF}"
+)
+
+STALE_SERIES_SQL = (
+    f"WITH {_OUTLET_SUMMARY}\n"
+    f"SELECT outlet_id, series, latest_date, CAST(date_diff('day', latest_date, {_FEED_AS_OF}) AS INTEGER) AS days_stale\n"
+    f"FROM summary WHERE date_diff('day', latest_date, {_FEED_AS_OF}) > 21"
+)
+
+CHANGE_ROW_CONSISTENCY_SQL = (
+    f"WITH {_OUTLET_FACT},\n"
+    + staged_sql("outlet_prices", OUTLET)
+    .replace("series_type = 'level'", "series_type = 'change'")
+    .replace("src AS", "csrc AS", 1)
+    .replace("FROM src", "FROM csrc")
+    .replace("cells AS", "ccells AS", 1)
+    .replace("FROM cells", "FROM ccells")
+    .replace("staged AS", "published AS", 1)
+    + ",\n"
+    "single AS (SELECT outlet_id, series, obs_date, COALESCE(ANY_VALUE(change), 0) AS recomputed_change\n"
+    "  FROM fact GROUP BY ALL HAVING COUNT(*) = 1)\n"
+    "SELECT p.outlet_id, p.series, p.obs_date, p.value AS published_change,\n"
+    "  CAST(s.recomputed_change AS DECIMAL(10,4)) AS recomputed_change\n"
+    "FROM published p JOIN single s USING (outlet_id, series, obs_date) WHERE p.value <> s.recomputed_change"
+)
+
+LATEST_CHECK_STATUS_SQL = (
+    "WITH newest AS (SELECT dataset, max(run_at) AS run_at FROM check_history GROUP BY ALL)\n"
+    "SELECT DISTINCT ON (h.dataset, h.check_name) h.dataset, h.check_name, h.run_at, h.severity, h.failing_rows, h.passed\n"
+    "FROM check_history h JOIN newest n USING (dataset, run_at)"
+)
+
+MANIFEST_CURRENT_SQL = (
+    "SELECT DISTINCT ON (snapshot_date) * FROM snapshot_manifest\n"
+    "ORDER BY snapshot_date, CAST(fetched_at_utc AS TIMESTAMPTZ) DESC, sha256 DESC"
+)
+
+SCHEMA_DRIFT_SQL = (
+    f"WITH cur AS ({MANIFEST_CURRENT_SQL}),\n"
+    "cols AS (SELECT DISTINCT snapshot_date, unnest(columns) AS column_name FROM cur)\n"
+    "SELECT column_name, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen, COUNT(*) AS n_snapshots,\n"
+    "  (SELECT COUNT(*) FROM cur) AS n_total FROM cols GROUP BY ALL"
+)
+
+INGESTION_LOG_SQL = (
+    f"WITH cur AS ({MANIFEST_CURRENT_SQL})\n"
+    "SELECT (SELECT COUNT(*) FROM cur) AS n_snapshots, snapshot_date, rows, min_date, max_date,\n"
+    "  substr(sha256, 1, 16) AS sha_prefix, starts_with(origin, 'fixture:') AS is_sample\n"
+    "FROM cur ORDER BY snapshot_date DESC LIMIT 1"
+)

@@ -31,10 +31,30 @@ CASES = [
     ("quality_scorecard", history.quality_scorecard, outlet_sql.QUALITY_SCORECARD_SQL),
     ("check_history_trend", history.check_history_trend, outlet_sql.CHECK_HISTORY_TREND_SQL),
     ("snapshot_profile", snapshots.snapshot_profile, outlet_sql.SNAPSHOT_PROFILE_SQL),
+    ("district_breadth", outlet.district_breadth, outlet_sql.DISTRICT_BREADTH_SQL),
+    ("cheapest_outlets", outlet.cheapest_outlets, outlet_sql.CHEAPEST_OUTLETS_SQL),
+    ("range_position", outlet.range_position, outlet_sql.RANGE_POSITION_SQL),
+    ("headline_breadth", outlet.headline_breadth, outlet_sql.HEADLINE_BREADTH_SQL),
+    ("latest_movers", outlet.latest_movers, outlet_sql.LATEST_MOVERS_SQL),
+    ("steadiest_series", outlet.steadiest_series, outlet_sql.STEADIEST_SERIES_SQL),
+    ("outlet_premium_vs_national", outlet.outlet_premium_vs_national, outlet_sql.OUTLET_PREMIUM_VS_NATIONAL_SQL),
+    ("recent_years", outlet.recent_years, outlet_sql.RECENT_YEARS_SQL),
+    ("moves_leaderboard", outlet.moves_leaderboard, outlet_sql.MOVES_LEADERBOARD_SQL),
+    ("reporting_gap_list", outlet.reporting_gap_list, outlet_sql.REPORTING_GAP_LIST_SQL),
+    ("conflicting_duplicates", outlet.conflicting_duplicates, outlet_sql.CONFLICTING_DUPLICATES_SQL),
+    ("quarantine_observations", outlet.quarantine_observations, outlet_sql.QUARANTINE_OBSERVATIONS_SQL),
+    ("stale_series", outlet.stale_series, outlet_sql.STALE_SERIES_SQL),
+    ("change_row_consistency", outlet.change_row_consistency, outlet_sql.CHANGE_ROW_CONSISTENCY_SQL),
+    ("latest_check_status", history.latest_check_status, outlet_sql.LATEST_CHECK_STATUS_SQL),
+    ("manifest_current", snapshots.manifest_current, outlet_sql.MANIFEST_CURRENT_SQL),
+    ("schema_drift", snapshots.schema_drift, outlet_sql.SCHEMA_DRIFT_SQL),
+    ("ingestion_log", snapshots.ingestion_log, outlet_sql.INGESTION_LOG_SQL),
 ]
 
 
 def _cell(x):
+    if isinstance(x, (list, tuple)) or (hasattr(x, "tolist") and not hasattr(x, "hour") and getattr(x, "ndim", 0) > 0):
+        return tuple(_cell(v) for v in (x.tolist() if hasattr(x, "tolist") else x))
     if x is None or x is pd.NA or x is pd.NaT or (isinstance(x, float) and math.isnan(x)):
         return None
     if hasattr(x, "to_pydatetime"):
