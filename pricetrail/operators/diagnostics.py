@@ -67,7 +67,7 @@ def change_row_consistency(wide: DataFrame, fact: DataFrame, keys: Sequence[str]
     """
     keys = list(keys)
     key = [*keys, "series"]
-    published = stage_series(wide, keys=keys, kind_value=CHANGE_KIND, partition=False).withColumnRenamed(
+    published = stage_series(wide, keys=keys, kind_value=CHANGE_KIND).withColumnRenamed(
         "value", "published_change"
     )
     single = fact.groupBy(*key, "obs_date").agg(

@@ -184,12 +184,14 @@ def quality_scorecard(history: DataFrame) -> DataFrame:
 def latest_check_status(history: DataFrame) -> DataFrame:
     """Every check's result from each dataset's newest run.
 
-    The newest run per dataset is a partial aggregation, joined back on
-    (dataset, run_at), so a dataset holding many runs never lands in one task.
+    Copies are collapsed first (map-side), the newest run per dataset is a partial
+    aggregation, and the join back is on (dataset, run_at), so neither a dataset
+    holding many runs nor a run logged many times lands whole in one task.
     """
-    newest = history.groupBy("dataset").agg(F.max("run_at").alias("run_at"))
-    rows = history.join(newest, ["dataset", "run_at"], "left_semi")
-    return distinct_results(rows).select("dataset", "check_name", "run_at", "severity", "failing_rows", "passed")
+    results = distinct_results(history)
+    newest = results.groupBy("dataset").agg(F.max("run_at").alias("run_at"))
+    rows = results.join(newest, ["dataset", "run_at"], "left_semi")
+    return rows.select("dataset", "check_name", "run_at", "severity", "failing_rows", "passed")
 
 
 def check_history_trend(history: DataFrame) -> DataFrame:

@@ -75,8 +75,11 @@ def clean_observations(long: DataFrame) -> DataFrame:
 def dedupe_observations(obs: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Remove rows equal in every column.
 
-    With ``partition_by`` the rows are first hash-partitioned on the series key, so the
-    de-duplication and the per-series windows that follow share one exchange.
+    By default the de-duplication aggregates partially before its exchange, so a
+    flood of replayed copies collapses map-side and no group of copies lands whole
+    in one task. With ``partition_by`` the rows are instead hash-partitioned on the
+    series key first, which lets a following per-series window reuse the exchange;
+    use it only where copies cannot pile up.
     """
     if partition_by:
         obs = obs.repartition(*partition_by)
@@ -91,15 +94,15 @@ def stage_series(
     kind_value: str | None = LEVEL_KIND,
     exclude: Sequence[str] = (DATE_COLUMN, KIND_COLUMN),
     measures: Sequence[str] | None = None,
-    partition: bool = True,
+    partition: bool = False,
     dedupe: bool = True,
 ) -> DataFrame:
     """The staged observations ``(keys..., series, obs_date, value)`` of a wide source.
 
     ``keys`` are extra grain columns such as an outlet id; they are never measures.
-    With ``partition`` the rows are hash-partitioned on the series key first; with
-    ``dedupe`` off, repeated observations are kept (for consumers that are
-    insensitive to repeats).
+    With ``partition`` the rows are hash-partitioned on the series key before the
+    de-duplication (see :func:`dedupe_observations`); with ``dedupe`` off, repeated
+    observations are kept (for consumers that are insensitive to repeats).
     """
     keys = list(keys)
     if measures is None:

@@ -131,9 +131,10 @@ def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     models = outlet_models(spark, data_dir)
     root = job_workspace(spark, data_dir, "outlet", "quarantine")
     as_of = feed_as_of(models.raw)
-    staged = models.store("staging", root)
-    write_table(diagnostics.clean_remainder(staged, as_of), table_path(root, "staging_clean"))
-    return write_table(diagnostics.quarantine_reasons(staged, as_of), table_path(root, "quarantine"))
+    candidates = write_table(models.staging, table_path(root, "candidates"))
+    quarantined = write_table(diagnostics.quarantine_reasons(candidates, as_of), table_path(root, "quarantine"))
+    write_table(diagnostics.clean_remainder(candidates, as_of), table_path(root, "staging"))
+    return quarantined
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,10 +142,10 @@ def moves_sql(keys: tuple[str, ...]) -> str:
 
 
 OUTLET = ("outlet_id",)
-_OUTLET_STAGED = staged_sql("outlet_prices", OUTLET)
-_OUTLET_FACT = f"{_OUTLET_STAGED},\n{fact_sql(OUTLET)}"
+OUTLET_STAGED_CTE = staged_sql("outlet_prices", OUTLET)
+_OUTLET_FACT = f"{OUTLET_STAGED_CTE},\n{fact_sql(OUTLET)}"
 
-STAGE_OUTLET_SERIES_SQL = f"WITH {_OUTLET_STAGED}\nSELECT * FROM staged"
+STAGE_OUTLET_SERIES_SQL = f"WITH {OUTLET_STAGED_CTE}\nSELECT * FROM staged"
 SERIES_FACT_SQL = f"WITH {_OUTLET_FACT}\nSELECT * FROM fact"
 SERIES_SUMMARY_SQL = f"WITH {_OUTLET_FACT},\n{summary_sql(OUTLET)}"
 ANNUAL_STATS_SQL = f"WITH {_OUTLET_FACT}\n{annual_sql(OUTLET)}"
@@ -165,14 +165,14 @@ NATIONAL_SERIES_SUMMARY_SQL = f"WITH {_NATIONAL_FACT},\n{summary_sql(())}"
 NATIONAL_ANNUAL_STATS_SQL = f"WITH {_NATIONAL_FACT}\n{annual_sql(())}"
 NATIONAL_TOP_MOVES_SQL = f"WITH {_NATIONAL_FACT},\n{moves_sql(())}"
 
-_DISTRICT = (
+DISTRICT_CTE = (
     "district_counts AS (SELECT outlet_id, district, COUNT(*) AS n FROM outlet_prices "
     "WHERE district IS NOT NULL GROUP BY ALL),\n"
     "districts AS (SELECT outlet_id, arg_min(district, (-n, district)) AS district FROM district_counts GROUP BY ALL)"
 )
 
 CROSS_OUTLET_SPREAD_SQL = (
-    f"WITH {_OUTLET_STAGED}\n"
+    f"WITH {OUTLET_STAGED_CTE}\n"
     "SELECT series, obs_date, COUNT(DISTINCT outlet_id) AS n_outlets, COUNT(*) AS n_rows,\n"
     f"  {ratio_sql(f'SUM({units_sql('value')})', 'COUNT(*)', 0)} / 10000 AS avg_value,\n"
     "  MIN(value) AS min_value, MAX(value) AS max_value, CAST(MAX(value) - MIN(value) AS DECIMAL(10,4)) AS spread,\n"
@@ -181,7 +181,7 @@ CROSS_OUTLET_SPREAD_SQL = (
 )
 
 DISTRICT_PRICE_INDEX_SQL = (
-    f"WITH {_OUTLET_STAGED},\n{_DISTRICT}\n"
+    f"WITH {OUTLET_STAGED_CTE},\n{DISTRICT_CTE}\n"
     "SELECT d.district, s.series, s.obs_date, COUNT(DISTINCT s.outlet_id) AS n_outlets, COUNT(*) AS n_rows,\n"
     f"  {ratio_sql(f'SUM({units_sql('s.value')})', 'COUNT(*)', 0)} / 10000 AS avg_value,\n"
     "  MIN(s.value) AS min_value, MAX(s.value) AS max_value\n"
@@ -246,7 +246,7 @@ _OUTLET_MOVES = f"{_OUTLET_FACT},\nmoves AS (\nWITH {moves_sql(OUTLET)}\n)"
 _FEED_AS_OF = "(SELECT CAST(max(timezone('UTC', ingested_at)) AS DATE) FROM outlet_prices)"
 
 DISTRICT_BREADTH_SQL = (
-    f"WITH {_OUTLET_SUMMARY},\n{_DISTRICT}\n"
+    f"WITH {_OUTLET_SUMMARY},\n{DISTRICT_CTE}\n"
     "SELECT d.district, s.series, COUNT(*) AS n_outlets,\n"
     "  COUNT(*) FILTER (WHERE CAST(s.latest_value AS DOUBLE) > s.trailing_avg) AS n_above,\n"
     "  COUNT(*) FILTER (WHERE CAST(s.latest_value AS DOUBLE) < s.trailing_avg) AS n_below,\n"
@@ -255,7 +255,7 @@ DISTRICT_BREADTH_SQL = (
 )
 
 CHEAPEST_OUTLETS_SQL = (
-    f"WITH {_OUTLET_SUMMARY},\n{_DISTRICT},\n"
+    f"WITH {_OUTLET_SUMMARY},\n{DISTRICT_CTE},\n"
     "ranked AS (SELECT d.district, s.series, CAST(ROW_NUMBER() OVER (PARTITION BY d.district, s.series\n"
     "    ORDER BY s.latest_value, s.outlet_id) AS INTEGER) AS price_rank, s.outlet_id, s.latest_value, s.latest_date\n"
     "  FROM summary s JOIN districts d USING (outlet_id))\n"
@@ -330,13 +330,13 @@ REPORTING_GAP_LIST_SQL = (
 )
 
 CONFLICTING_DUPLICATES_SQL = (
-    f"WITH {_OUTLET_STAGED}\n"
+    f"WITH {OUTLET_STAGED_CTE}\n"
     "SELECT outlet_id, series, obs_date, COUNT(*) AS n_values, MIN(value) AS min_value, MAX(value) AS max_value\n"
     "FROM staged GROUP BY ALL HAVING COUNT(*) > 1"
 )
 
 QUARANTINE_OBSERVATIONS_SQL = (
-    f"WITH {_OUTLET_STAGED}\n"
+    f"WITH {OUTLET_STAGED_CTE}\n"
     "SELECT *, 'out_of_band' AS reason FROM staged WHERE value < 0.50 OR value > 15.00\n"
     f"UNION ALL SELECT *, 'future_date' AS reason FROM staged WHERE obs_date > {_FEED_AS_OF}"
 )

@@ -49,7 +49,7 @@ def read_feed_stream(
 
 def staged_stream(feed: DataFrame, keys: Sequence[str] = ("outlet_id",)) -> DataFrame:
     """Staged observations of a streaming feed, each distinct observation emitted once."""
-    return stage_series(feed, keys=keys, partition=False)
+    return stage_series(feed, keys=keys)
 
 
 def start_staging(
@@ -68,7 +68,7 @@ def start_staging(
 
 def latest_state(feed: DataFrame, keys: Sequence[str] = ("outlet_id",)) -> DataFrame:
     """Per series, the last observation in (obs_date, value) order seen so far."""
-    obs = stage_series(feed, keys=keys, partition=False, dedupe=False)
+    obs = stage_series(feed, keys=keys, dedupe=False)
     best = F.max(F.struct("obs_date", "value")).alias("_best")
     return obs.groupBy(*keys, "series").agg(best).select(
         *keys, "series", F.col("_best.obs_date").alias("latest_date"), F.col("_best.value").alias("latest_value")

@@ -21,9 +21,10 @@ def exchanges(text: str) -> int:
     return text.count("Exchange ") - text.count("BroadcastExchange ")
 
 
-def test_fact_is_one_exchange_with_pushed_filters(models):
+def test_fact_is_two_exchanges_with_pushed_filters(models):
     text = plan_text(models.fact)
-    assert exchanges(text) == 1
+    assert exchanges(text) == 2  # partial de-duplication, then the per-series window
+    assert text.count("HashAggregate") >= 2
     assert "PushedFilters: [IsNotNull(series_type), EqualTo(series_type,level), IsNotNull(date)]" in text
     assert "Python" not in text and "NestedLoop" not in text
 
