@@ -63,20 +63,27 @@ def _price(x: float) -> Column:
     return F.lit(x).cast("decimal(10,4)")
 
 
-def fact_counts(fact: DataFrame, as_of: _dt.date, limits: Limits = Limits()) -> DataFrame:
-    """One row of failing counts for the six checks that read the fact table."""
+def _fact_count_exprs(as_of: _dt.date, limits: Limits) -> dict[str, Column]:
+    """The failing-count aggregate of every check that reads the fact table."""
     v, d = F.col("value"), F.col("obs_date")
     as_of_lit = F.lit(as_of)
     newest = F.max(d)
     stale = F.when(newest.isNotNull() & (F.datediff(as_of_lit, newest) > limits.max_age_days), 1).otherwise(0)
-    return fact.agg(
-        F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("long").alias("non_empty_fact"),
-        F.count_if((v < _price(limits.low)) | (v > _price(limits.high))).alias("price_within_plausible_range"),
-        F.count_if(d > as_of_lit).alias("chronological_integrity"),
-        stale.cast("long").alias("source_freshness"),
-        F.count_if(F.abs(F.col("change")) > _price(limits.max_move)).alias("implausible_weekly_move"),
-        F.count_if(F.col("days_since_prev") > limits.max_gap_days).alias("reporting_gaps"),
-    )
+    return {
+        "non_empty_fact": F.when(F.count(F.lit(1)) == 0, 1).otherwise(0),
+        "price_within_plausible_range": F.count_if((v < _price(limits.low)) | (v > _price(limits.high))),
+        "chronological_integrity": F.count_if(d > as_of_lit),
+        "source_freshness": stale,
+        "implausible_weekly_move": F.count_if(F.abs(F.col("change")) > _price(limits.max_move)),
+        "reporting_gaps": F.count_if(F.col("days_since_prev") > limits.max_gap_days),
+    }
+
+
+def fact_counts(fact: DataFrame, as_of: _dt.date, limits: Limits = Limits(), names: Sequence[str] | None = None) -> DataFrame:
+    """One row of failing counts for the checks that read the fact table, from one aggregation."""
+    exprs = _fact_count_exprs(as_of, limits)
+    chosen = names or list(exprs)
+    return fact.agg(*[exprs[n].cast("long").alias(n) for n in chosen])
 
 
 def not_null_count(staged: DataFrame, columns: Sequence[str] = ("obs_date", "series", "value")) -> DataFrame:
@@ -97,6 +104,21 @@ def _as_rows(counts: DataFrame) -> DataFrame:
     return long.unpivot([], names, "check_name", "failing_rows")
 
 
+def with_verdicts(counts: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """``(check_name, failing_rows)`` rows completed with severity, description and verdict; NULL counts become 0."""
+    defs = checks(limits)
+    severity = F.create_map(*[x for c in defs for x in (F.lit(c.name), F.lit(c.severity))])
+    description = F.create_map(*[x for c in defs for x in (F.lit(c.name), F.lit(c.description))])
+    failing = F.coalesce(F.col("failing_rows"), F.lit(0)).cast("long")
+    return counts.select(
+        "check_name",
+        severity[F.col("check_name")].alias("severity"),
+        description[F.col("check_name")].alias("description"),
+        failing.alias("failing_rows"),
+        (failing == 0).alias("passed"),
+    )
+
+
 def run_checks(
     staged: DataFrame,
     fact: DataFrame,
@@ -114,16 +136,64 @@ def run_checks(
         .unionByName(_as_rows(duplicate_grain_count(fact, grain)))
         .unionByName(_as_rows(fact_counts(fact, as_of, limits)))
     )
-    defs = checks(limits)
-    severity = F.create_map(*[x for c in defs for x in (F.lit(c.name), F.lit(c.severity))])
-    description = F.create_map(*[x for c in defs for x in (F.lit(c.name), F.lit(c.description))])
-    failing = F.coalesce(F.col("failing_rows"), F.lit(0)).cast("long")
-    return counts.select(
-        "check_name",
-        severity[F.col("check_name")].alias("severity"),
-        description[F.col("check_name")].alias("description"),
-        failing.alias("failing_rows"),
-        (failing == 0).alias("passed"),
+    return with_verdicts(counts, limits)
+
+
+# ---------------------------------------------------------------- single checks
+
+
+def check_not_null(obs: DataFrame, columns: Sequence[str] = ("obs_date", "series", "value")) -> DataFrame:
+    """Error: rows with a NULL date, key or value."""
+    return with_verdicts(_as_rows(not_null_count(obs, columns)))
+
+
+def check_unique_grain(fact: DataFrame, keys: Sequence[str] = ("series", "obs_date")) -> DataFrame:
+    """Error: (key, date) groups holding more than one row."""
+    return with_verdicts(_as_rows(duplicate_grain_count(fact, keys)))
+
+
+def _single(fact: DataFrame, name: str, as_of: _dt.date, limits: Limits) -> DataFrame:
+    return with_verdicts(_as_rows(fact_counts(fact, as_of, limits, [name])), limits)
+
+
+def check_non_empty(fact: DataFrame) -> DataFrame:
+    """Error: 1 if the fact table is empty."""
+    return _single(fact, "non_empty_fact", _dt.date.today(), Limits())
+
+
+def check_value_range(fact: DataFrame, low: float = 0.50, high: float = 15.00) -> DataFrame:
+    """Error: rows outside [low, high]; the bounds pass."""
+    return _single(fact, "price_within_plausible_range", _dt.date.today(), Limits(low=low, high=high))
+
+
+def check_no_future_dates(fact: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Error: rows dated after ``as_of``."""
+    return _single(fact, "chronological_integrity", as_of, Limits())
+
+
+def check_freshness(fact: DataFrame, as_of: _dt.date, max_days: int = 21) -> DataFrame:
+    """Error: 1 if the newest date is more than ``max_days`` before ``as_of``; 0 when empty."""
+    return _single(fact, "source_freshness", as_of, Limits(max_age_days=max_days))
+
+
+def check_max_move(fact: DataFrame, limit: float = 1.50) -> DataFrame:
+    """Warning: rows whose absolute change exceeds ``limit``."""
+    return _single(fact, "implausible_weekly_move", _dt.date.today(), Limits(max_move=limit))
+
+
+def check_reporting_gaps(fact: DataFrame, max_gap: int = 21) -> DataFrame:
+    """Warning: rows more than ``max_gap`` days after the previous one."""
+    return _single(fact, "reporting_gaps", _dt.date.today(), Limits(max_gap_days=max_gap))
+
+
+def quality_gate(results: DataFrame, fail_on_error: bool = True) -> DataFrame:
+    """One row: whether publication is blocked, and how many error and warning checks failed."""
+    failed_error = (F.col("severity") == ERROR) & ~F.col("passed")
+    failed_warn = (F.col("severity") == WARN) & ~F.col("passed")
+    return results.agg(
+        (F.coalesce(F.bool_or(failed_error), F.lit(False)) & F.lit(fail_on_error)).alias("blocked"),
+        F.count_if(failed_error).cast("long").alias("failed_errors"),
+        F.count_if(failed_warn).cast("long").alias("failed_warnings"),
     )
 
 

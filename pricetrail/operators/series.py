@@ -88,3 +88,37 @@ def previous_observation(obs: DataFrame, key: Sequence[str] = ("series",)) -> Da
 def latest_observation(fact: DataFrame) -> DataFrame:
     """The newest fact row of each series."""
     return fact.where(F.col("recency_rank") == 1)
+
+
+def rolling_average(obs: DataFrame, key: Sequence[str] = ("series",), rows: int = ROLLING_ROWS) -> DataFrame:
+    """Add rolling_avg: mean of this and up to ``rows - 1`` earlier rows (rows, not days), 4 places."""
+    frame = series_window(list(key)).rowsBetween(-(rows - 1), Window.currentRow)
+    units = F.sum(to_units(F.col("value"))).over(frame)
+    n = F.count(F.col("value")).over(frame)
+    return obs.withColumn("rolling_avg", mean_of_units(units, n))
+
+
+def recency_rank(obs: DataFrame, key: Sequence[str] = ("series",)) -> DataFrame:
+    """Add recency_rank: 1 for the newest row of each series, counting back.
+
+    Computed as the series' row count minus the ascending row number, so it shares
+    the ascending window's sort.
+    """
+    w = series_window(list(key))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rank = F.count(F.lit(1)).over(whole) - F.row_number().over(w) + 1
+    return obs.withColumn("recency_rank", rank.cast("int"))
+
+
+def period_change(lagged: DataFrame) -> DataFrame:
+    """From rows carrying prev_value and prev_date: year, month, day gap, change (4 places) and percent change (3 places)."""
+    v, p = F.col("value"), F.col("prev_value")
+    return lagged.withColumns(
+        {
+            "year": F.year("obs_date"),
+            "month": F.month("obs_date"),
+            "days_since_prev": F.datediff("obs_date", "prev_date"),
+            "change": (v - p).cast(PRICE_TYPE),
+            "change_pct": pct_change(v, p, 3),
+        }
+    )

@@ -102,6 +102,11 @@ class SeriesModels:
         return self.raw.sparkSession.createDataFrame(rows, "model string, rows bigint")
 
 
+def write_models(wide: DataFrame, out_dir: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Replace the raw, staging, fact, summary, annual and moves tables under ``out_dir``; ``(model, rows)``."""
+    return SeriesModels(wide, keys=keys).build(out_dir)
+
+
 def latest_per_series(fact: DataFrame, key: Sequence[str]) -> DataFrame:
     """Latest date and value of each series."""
     rank = F.col("recency_rank")

@@ -85,7 +85,7 @@ def report_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         read_source(spark, source_path(data_dir, SNAPSHOT_MANIFEST)),
         read_source(spark, source_path(data_dir, CHECK_HISTORY)),
     )
-    feeds.export_json(sections, table_path(root, "sections"))
+    feeds.export_feeds(sections, table_path(root, "sections"))
     return feeds.as_records(sections)
 
 
@@ -108,7 +108,7 @@ def publish(
     if blocked:
         return spark.createDataFrame([(n, 0, None, False) for n in names], FEED_SCHEMA)
     sections = dashboard_sections(models, manifest_log, results, _dt.datetime.now(_dt.timezone.utc))
-    written = feeds.export_json(sections, table_path(root, "feeds"))
+    written = feeds.export_feeds(sections, table_path(root, "feeds"))
     return written.withColumn("published", F.lit(True))
 
 

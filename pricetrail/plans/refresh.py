@@ -58,7 +58,7 @@ def weekly_refresh(
     published = [r for r in written.collect() if r["published"]]
     history = read_source(spark, history_path)
     report = report_sections(models, read_manifest(spark, store.manifest_path), history)
-    feeds.export_json(report, table_path(out_root, "report"))
+    feeds.export_feeds(report, table_path(out_root, "report"))
     steps.append(("check", "blocked" if not published else "passed", history_path))
     steps.append(("report", "written", ", ".join(sorted(report))))
     if published:

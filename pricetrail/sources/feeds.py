@@ -15,7 +15,7 @@ class ReadOnlyQueryError(ValueError):
 _READ_ONLY_STARTS = ("select", "with", "values", "table", "from")
 
 
-def export_json(sections: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+def export_feeds(sections: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each section as JSON lines under ``out_dir/<section>``, with ISO dates and explicit nulls.
 
     Returns ``(section, rows, path)`` per section, counted from the written files.

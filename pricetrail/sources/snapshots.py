@@ -393,3 +393,16 @@ def compact_manifest(spark: SparkSession, log: DataFrame, path: str) -> DataFram
         changed = current
     manifest_upsert(path, changed)
     return read_manifest(spark, path)
+
+
+def file_fingerprint(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
+    """SHA-256 and size of each source file's bytes under ``path``, to tell whether a landed file changed.
+
+    Each file is read whole by one task, so this suits source files rather than
+    large tables; for those, :func:`content_digest` is layout-independent.
+    """
+    reader = spark.read.format("binaryFile")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    files = reader.load(path)
+    return files.select("path", F.col("length").alias("bytes"), F.sha2(F.col("content"), 256).alias("sha256"))

@@ -89,7 +89,7 @@ def test_steadiest_nulls_last_and_ties_to_name(spark):
 
 def test_export_keeps_nulls_and_iso_dates(spark, scratch):
     df = spark.createDataFrame([(d("2024-01-04"), None)], "day date, v double")
-    out = feeds.export_json({"s": df}, scratch).first()
+    out = feeds.export_feeds({"s": df}, scratch).first()
     assert out.rows == 1
     text = spark.read.text(out.path).first()[0]
     assert text == '{"day":"2024-01-04","v":null}'
