@@ -104,14 +104,19 @@ def asof_lookup(
         *by, F.col("_d").alias("_last_date"), F.col("_v").alias("_last_value")
     )
 
-    def sized(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if df.count() <= row_limit else df
+    sizes = spans.agg(
+        F.coalesce(F.sum(F.datediff("_next", "_d")), F.lit(0)).alias("calendar_rows"),
+        F.count_if(F.col("_next").isNull()).alias("last_rows"),
+    ).first()
+    small = sizes["calendar_rows"] <= row_limit and sizes["last_rows"] <= row_limit
+    cal = F.broadcast(calendar) if small else calendar
+    tail = F.broadcast(last) if small else last
 
     probe = F.col(left_on)
     joined = left.join(
-        sized(calendar), [*[left[b] == calendar[b] for b in by], probe == calendar["_day"]], "left"
+        cal, [*[left[b] == calendar[b] for b in by], probe == calendar["_day"]], "left"
     ).drop(*[calendar[b] for b in by], "_day")
-    joined = joined.join(sized(last), by, "left")
+    joined = joined.join(tail, by, "left")
     after_last = probe >= F.col("_last_date")
     return joined.select(
         *left.columns,

@@ -9,6 +9,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetrail.operators import diagnostics
 from pricetrail.operators.quality import append_history, is_blocked, run_checks
 from pricetrail.plans.models import SeriesModels
 from pricetrail.plans.tables import GRADE_PRICE_SNAPSHOTS, source_path, job_workspace
@@ -90,3 +91,9 @@ def quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(root, "gate")
     )
     return results
+
+
+def national_change_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published change rows of the newest snapshot that disagree with changes recomputed from its levels."""
+    _, models = national_models(spark, data_dir)
+    return diagnostics.change_row_consistency(models.raw, models.fact)

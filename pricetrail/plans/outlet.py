@@ -15,7 +15,7 @@ from pricetrail.functions.schema import detect_measures as _detect
 from pricetrail.functions.schema import series_name
 from pricetrail.functions.timeutil import utc_date
 from pricetrail.operators import asof, diagnostics, outlets, reporting
-from pricetrail.operators.quality import append_history, is_blocked, run_checks
+from pricetrail.operators.quality import append_history, is_blocked, quality_gate, run_checks
 from pricetrail.plans.models import SeriesModels
 from pricetrail.plans.tables import GRADE_PRICES, source_path, job_workspace
 from pricetrail.sources.tables import read_source, table_path, write_table
@@ -300,3 +300,45 @@ def annual_display(spark: SparkSession, data_dir: str, currency: str = "RM") ->
 def moves_display(spark: SparkSession, data_dir: str, currency: str = "RM") -> DataFrame:
     """Each series' three largest moves as display text."""
     return reporting.moves_display(outlet_models(spark, data_dir).moves, OUTLET_KEY, currency)
+
+
+# ---------------------------------------------------------------- further outlet datasets
+
+
+def outlet_premium_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outlet observation against the national price of its grade in force on that date.
+
+    The national calendar is bounded by its time span, so it is broadcast (after a
+    size check) and the fact rows are never shuffled for the lookup.
+    """
+    fact = outlet_models(spark, data_dir).fact.select(*OUTLET_KEY, "obs_date", "value")
+    national = SeriesModels(read_source(spark, source_path(data_dir, GRADE_PRICES))).staging
+    matched = asof.asof_lookup(fact, national, ["series"], "obs_date", "obs_date", "value")
+    return matched.select(
+        *OUTLET_KEY,
+        "obs_date",
+        "value",
+        F.col("match_date").alias("national_date"),
+        F.col("match_value").alias("national_value"),
+        (F.col("value") - F.col("match_value")).cast(PRICE_TYPE).alias("premium"),
+        pct_change(F.col("value"), F.col("match_value"), 2).alias("premium_pct"),
+    )
+
+
+def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grade and calendar year: outlets reporting, observations, distinct dates, first and last date."""
+    staged = outlet_models(spark, data_dir).staging
+    return staged.groupBy("series", F.year("obs_date").cast("int").alias("year")).agg(
+        F.count_distinct("outlet_id").cast("long").alias("n_outlets"),
+        F.count(F.lit(1)).cast("long").alias("n_obs"),
+        F.count_distinct("obs_date").cast("long").alias("n_dates"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+    )
+
+
+def outlet_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: whether the outlet feed's checks block publication, with failed error and warning counts."""
+    models = outlet_models(spark, data_dir)
+    results = run_checks(models.staging, models.fact, OUTLET_KEY, feed_as_of(models.raw))
+    return quality_gate(results).select(F.lit(feed_as_of(models.raw)).alias("as_of"), "*")

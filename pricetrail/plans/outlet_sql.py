@@ -388,3 +388,47 @@ INGESTION_LOG_SQL = (
     "  substr(sha256, 1, 16) AS sha_prefix, starts_with(origin, 'fixture:') AS is_sample\n"
     "FROM cur ORDER BY snapshot_date DESC LIMIT 1"
 )
+
+_NATIONAL_SOURCE_STAGED = (
+    staged_sql("grade_prices", (), _NATIONAL_MEASURES)
+    .replace("src AS", "nsrc AS", 1)
+    .replace("FROM src", "FROM nsrc")
+    .replace("cells AS", "ncells AS", 1)
+    .replace("FROM cells", "FROM ncells")
+    .replace("staged AS", "nstaged AS", 1)
+)
+
+OUTLET_PREMIUM_HISTORY_SQL = (
+    f"WITH {OUTLET_STAGED_CTE},\n{_NATIONAL_SOURCE_STAGED},\n"
+    "matched AS (SELECT s.outlet_id, s.series, s.obs_date, s.value,\n"
+    "    arg_max(n.obs_date, (n.obs_date, n.value)) AS national_date, arg_max(n.value, (n.obs_date, n.value)) AS national_value\n"
+    "  FROM staged s JOIN nstaged n ON n.series = s.series AND n.obs_date <= s.obs_date GROUP BY ALL)\n"
+    "SELECT s.outlet_id, s.series, s.obs_date, s.value, m.national_date, m.national_value,\n"
+    "  CAST(s.value - m.national_value AS DECIMAL(10,4)) AS premium,\n"
+    f"  {ratio_sql(f'100 * ({units_sql('s.value')} - {units_sql('m.national_value')})', units_sql('m.national_value'), 2)}"
+    " AS premium_pct\n"
+    "FROM staged s LEFT JOIN matched m USING (outlet_id, series, obs_date, value)"
+)
+
+SERIES_COVERAGE_SQL = (
+    f"WITH {OUTLET_STAGED_CTE}\n"
+    "SELECT series, CAST(year(obs_date) AS INTEGER) AS year, COUNT(DISTINCT outlet_id) AS n_outlets, COUNT(*) AS n_obs,\n"
+    "  COUNT(DISTINCT obs_date) AS n_dates, MIN(obs_date) AS first_date, MAX(obs_date) AS last_date\n"
+    "FROM staged GROUP BY ALL"
+)
+
+NATIONAL_CHANGE_CONSISTENCY_SQL = (
+    f"WITH {_NATIONAL_FACT},\n"
+    + staged_sql(_NEWEST_SNAPSHOT, (), _NATIONAL_MEASURES)
+    .replace("series_type = 'level'", "series_type = 'change'")
+    .replace("src AS", "csrc AS", 1)
+    .replace("FROM src", "FROM csrc")
+    .replace("cells AS", "ccells AS", 1)
+    .replace("FROM cells", "FROM ccells")
+    .replace("staged AS", "published AS", 1)
+    + ",\n"
+    "single AS (SELECT series, obs_date, COALESCE(ANY_VALUE(change), 0) AS recomputed_change\n"
+    "  FROM fact GROUP BY ALL HAVING COUNT(*) = 1)\n"
+    "SELECT p.series, p.obs_date, p.value AS published_change, CAST(s.recomputed_change AS DECIMAL(10,4)) AS recomputed_change\n"
+    "FROM published p JOIN single s USING (series, obs_date) WHERE p.value <> s.recomputed_change"
+)

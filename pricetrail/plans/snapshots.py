@@ -55,3 +55,8 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_day(spark: SparkSession, data_dir: str) -> str:
     return _snapshots(spark, data_dir).agg(F.max(snap.SNAPSHOT_COLUMN)).first()[0]
+
+
+def source_file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level SHA-256 of the national source and snapshot files, to tell whether they changed."""
+    return snap.file_fingerprint(spark, data_dir, "grade_price*.parquet")

@@ -167,3 +167,49 @@ def test_pivot_annual_matches_annual(spark, sf):
     for r in wide:
         for g in grades:
             assert r[g] == annual.get((r.outlet_id, g, r.year))
+
+
+def test_change_consistency_reports_disagreeing_rows(spark):
+    from conftest import d
+
+    from pricetrail.operators.diagnostics import change_row_consistency
+    from pricetrail.operators.series import series_fact
+    from pricetrail.operators.staging import stage_series
+
+    # made-up feed: one published change matches the levels, one does not, one date has two levels
+    rows = [
+        (d("2024-01-04"), "level", 2.00),
+        (d("2024-01-11"), "level", 2.10),
+        (d("2024-01-18"), "level", 2.30),
+        (d("2024-01-18"), "level", 2.40),
+        (d("2024-01-04"), "change", 0.0),
+        (d("2024-01-11"), "change", 0.10),
+        (d("2024-01-18"), "change", 0.05),
+        (d("2024-01-25"), "change", 0.50),
+    ]
+    wide = spark.createDataFrame(rows, "date date, series_type string, ron95 double")
+    fact = series_fact(stage_series(wide))
+    got = change_row_consistency(wide, fact).collect()
+    assert got == []
+    rows.append((d("2024-01-11"), "change", 0.20))
+    wide = spark.createDataFrame(rows, "date date, series_type string, ron95 double")
+    got = [(r.obs_date, float(r.published_change), float(r.recomputed_change)) for r in change_row_consistency(wide, fact).collect()]
+    assert got == [(d("2024-01-11"), 0.2, 0.1)]
+
+
+def test_source_file_fingerprints_match_file_bytes(spark, sf):
+    import hashlib
+
+    got = {r.path.rsplit("/", 1)[-1]: r.sha256 for r in snapshots.source_file_fingerprints(spark, sf).collect()}
+    want = {
+        name: hashlib.sha256(open(os.path.join(sf, name), "rb").read()).hexdigest()
+        for name in ("grade_prices.parquet", "grade_price_snapshots.parquet")
+    }
+    assert got == want
+
+
+def test_outlet_gate_agrees_with_quality_run(spark, sf):
+    gate = outlet.outlet_quality_gate(spark, sf).first()
+    results = outlet.outlet_quality_run(spark, sf).collect()
+    failed_errors = sum(1 for r in results if r.severity == "error" and not r.passed)
+    assert gate.failed_errors == failed_errors and gate.blocked == (failed_errors > 0)

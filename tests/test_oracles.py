@@ -49,6 +49,9 @@ CASES = [
     ("manifest_current", snapshots.manifest_current, outlet_sql.MANIFEST_CURRENT_SQL),
     ("schema_drift", snapshots.schema_drift, outlet_sql.SCHEMA_DRIFT_SQL),
     ("ingestion_log", snapshots.ingestion_log, outlet_sql.INGESTION_LOG_SQL),
+    ("outlet_premium_history", outlet.outlet_premium_history, outlet_sql.OUTLET_PREMIUM_HISTORY_SQL),
+    ("series_coverage", outlet.series_coverage, outlet_sql.SERIES_COVERAGE_SQL),
+    ("national_change_consistency", national.national_change_consistency, outlet_sql.NATIONAL_CHANGE_CONSISTENCY_SQL),
 ]
 
 
