@@ -14,7 +14,7 @@ from pricetrail.operators.quality import append_history, is_blocked, run_checks
 from pricetrail.plans.models import SeriesModels
 from pricetrail.plans.tables import GRADE_PRICE_SNAPSHOTS, source_path, job_workspace
 from pricetrail.sources.snapshots import newest_snapshot
-from pricetrail.sources.tables import table_path, write_table
+from pricetrail.sources.tables import replace_parquet, table_path, write_table
 
 NATIONAL_DATASET = "national"
 
@@ -87,9 +87,7 @@ def quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
     results, blocked = run_national_checks(
         spark, models, root, table_path(root, "history"), _dt.date.fromisoformat(day)
     )
-    spark.createDataFrame([(day, blocked)], "as_of string, blocked boolean").write.mode("overwrite").parquet(
-        table_path(root, "gate")
-    )
+    replace_parquet(spark.createDataFrame([(day, blocked)], "as_of string, blocked boolean"), table_path(root, "gate"))
     return results
 
 

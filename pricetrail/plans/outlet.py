@@ -18,7 +18,7 @@ from pricetrail.operators import asof, diagnostics, outlets, reporting
 from pricetrail.operators.quality import append_history, is_blocked, quality_gate, run_checks
 from pricetrail.plans.models import SeriesModels
 from pricetrail.plans.tables import GRADE_PRICES, source_path, job_workspace
-from pricetrail.sources.tables import read_source, table_path, write_table
+from pricetrail.sources.tables import read_source, replace_parquet, table_path, write_table
 
 OUTLET_TABLE = "outlet_prices"
 OUTLET_KEYS = ("outlet_id",)
@@ -120,9 +120,7 @@ def outlet_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
     results = write_table(run_checks(models.staging, models.fact, OUTLET_KEY, as_of), table_path(root, "results"))
     append_history(results, table_path(root, "history"), OUTLET_DATASET)
     blocked = is_blocked(results)
-    spark.createDataFrame([(as_of, blocked)], "as_of date, blocked boolean").write.mode("overwrite").parquet(
-        table_path(root, "gate")
-    )
+    replace_parquet(spark.createDataFrame([(as_of, blocked)], "as_of date, blocked boolean"), table_path(root, "gate"))
     return results
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 ROOT_NAME = "pricetrail"
+LAYOUT_VERSION = "v1"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -34,5 +35,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """A folder for a job's tables: ``<checkpoint dir>/pricetrail/<parts...>``."""
-    return "/".join([checkpoint_root(spark), ROOT_NAME, *parts])
+    """A folder for a job's tables: ``<checkpoint dir>/pricetrail/v1/<parts...>``."""
+    return "/".join([checkpoint_root(spark), ROOT_NAME, LAYOUT_VERSION, *parts])

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.sources.tables import ensure_replaceable, mark
+
 
 class ReadOnlyQueryError(ValueError):
     """Raised when ad hoc SQL is not a single read-only query."""
@@ -25,6 +27,7 @@ def export_feeds(sections: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     for name, df in sections.items():
         spark = df.sparkSession
         path = f"{out_dir.rstrip('/')}/{name}"
+        ensure_replaceable(spark, path)
         (
             df.write.mode("overwrite")
             .option("ignoreNullFields", "false")
@@ -32,6 +35,7 @@ def export_feeds(sections: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ssXXX")
             .json(path)
         )
+        mark(spark, path)
         written.append((name, spark.read.text(path).count(), path))
     if spark is None:
         raise ValueError("no sections to export")

@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 
 from pricetrail.functions.timeutil import instant
 from pricetrail.operators.staging import CHANGE_KIND, KIND_COLUMN, LEVEL_KIND
+from pricetrail.sources.tables import ensure_replaceable, mark, replace_parquet
 
 SNAPSHOT_COLUMN = "snapshot_date"
 SAMPLE_PREFIX = "fixture:"
@@ -269,13 +270,7 @@ def manifest_entry(
 
 def manifest_upsert(manifest_path: str, entries: DataFrame) -> None:
     """Replace the manifest entries of the days in ``entries`` and keep every other day."""
-    (
-        entries.select(*MANIFEST_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(manifest_path)
-    )
+    replace_parquet(entries.select(*MANIFEST_COLUMNS), manifest_path, partition_by=["snapshot_date"], dynamic=True)
 
 
 @dataclass
@@ -333,6 +328,8 @@ def land_snapshot(
     if source.isEmpty():
         raise EmptySourceError(f"refusing to land an empty source as {snapshot_date}")
     fetched_at = fetched_at or _dt.datetime.now(_dt.timezone.utc)
+    ensure_replaceable(spark, store.data_path)
+    mark(spark, store.data_path)  # claim the store first, so a stop mid-write leaves it re-landable
     source.write.mode("overwrite").parquet(store.partition_path(snapshot_date))
     landed = spark.read.parquet(store.partition_path(snapshot_date))
     entry = manifest_entry(spark, landed, snapshot_date, origin, fetched_at)

@@ -1,22 +1,78 @@
-"""Reading sources and writing model tables."""
+"""Reading sources and writing model tables.
+
+Tables are replaced in full on every run, but only tables this library wrote:
+each written folder gets a marker file, and a folder without one is never
+overwritten. A path that holds someone else's data raises
+:class:`ForeignPathError` instead of being deleted.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+MARKER = "_pricetrail_table"
+
+
+class ForeignPathError(FileExistsError):
+    """Raised when a write would replace a folder this library did not create."""
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Allow replacing ``path`` only if it is absent, empty, or marked as written by this library."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return
+    if fs.getFileStatus(p).isDirectory():
+        if len(fs.listStatus(p)) == 0:
+            return
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, MARKER)
+        if fs.exists(marker):
+            return
+    raise ForeignPathError(f"refusing to replace {path}: it was not written by pricetrail")
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Record that the folder at ``path`` holds a table written by this library."""
+    fs, p = _fs(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, MARKER)
+    if not fs.exists(marker):
+        fs.create(marker, True).close()
+
 
 def read_source(spark: SparkSession, path: str) -> DataFrame:
     """Read a wide Parquet source with whatever columns it has."""
     return spark.read.parquet(path)
 
 
+def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
+    """Write ``df`` as Parquet at ``path``, replacing a table this library wrote there before.
+
+    With ``dynamic``, only the partitions present in ``df`` are replaced.
+    """
+    spark = df.sparkSession
+    ensure_replaceable(spark, path)
+    writer = df.write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    mark(spark, path)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` in full and return it read back.
 
     Reading the written table back cuts the lineage, so later models start from
     the stored rows instead of recomputing them.
     """
-    df.write.mode("overwrite").parquet(path)
+    replace_parquet(df, path)
     return df.sparkSession.read.parquet(path)
 
 

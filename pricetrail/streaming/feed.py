@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from pricetrail.operators.quality import Limits
 from pricetrail.operators.staging import stage_series
+from pricetrail.sources.tables import replace_parquet
 
 LATEST_COLUMNS = ("latest_date", "latest_value")
 
@@ -85,7 +86,7 @@ def start_latest_prices(
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        replace_parquet(batch, table_path)
 
     writer = (
         latest_state(feed, keys)
@@ -135,7 +136,7 @@ def start_quality_counts(
     """Rewrite the check-count table at ``table_path`` after each micro-batch."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        quality_rows(batch, as_of, limits).write.mode("overwrite").parquet(table_path)
+        replace_parquet(quality_rows(batch, as_of, limits), table_path)
 
     writer = (
         quality_state(feed, as_of, keys, limits)

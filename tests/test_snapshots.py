@@ -67,9 +67,10 @@ def test_no_snapshot_raises(spark, scratch):
 
 def test_stop_before_manifest_relands(spark, scratch):
     store = snap.SnapshotStore(scratch)
-    source(spark).write.parquet(store.partition_path("2024-02-01"))  # data written, entry missing
+    assert snap.land_snapshot(spark, source(spark), store, "2024-01-25", "https://x")
+    source(spark).write.parquet(store.partition_path("2024-02-01"))  # data written, then a stop before the entry
     assert snap.land_snapshot(spark, source(spark), store, "2024-02-01", "https://x")
-    assert store.manifest(spark).count() == 1
+    assert store.manifest(spark).count() == 2
 
 
 def test_fingerprint_laws(spark):
@@ -115,3 +116,17 @@ def test_revisions_between_consecutive_snapshots(spark):
         ("2024-01-08", "2024-01-01", "2024-01-04", 2.1, "added"),
         ("2024-01-08", "2024-01-01", "2024-01-11", 2.2, "added"),
     ]
+
+
+def test_foreign_folder_is_never_replaced(spark, scratch):
+    from pricetrail.sources.tables import ForeignPathError, write_table
+
+    foreign = os.path.join(scratch, "theirs")
+    os.makedirs(foreign)
+    open(os.path.join(foreign, "notes.txt"), "w").write("not a table")
+    with pytest.raises(ForeignPathError):
+        write_table(source(spark), foreign)
+    assert open(os.path.join(foreign, "notes.txt")).read() == "not a table"
+    ours = os.path.join(scratch, "ours")
+    write_table(source(spark), ours)
+    assert write_table(source(spark, 2), ours).count() == 2
