@@ -201,7 +201,11 @@ def snapshot_fingerprints(snapshots: DataFrame) -> DataFrame:
 
 def manifest_current(log: DataFrame) -> DataFrame:
     """One entry per snapshot day: the latest landing by instant, ties to the greater sha256."""
-    order = F.struct(instant(F.col("fetched_at_utc")).alias("t"), F.col("sha256").alias("h"))
+    order = F.struct(
+        instant(F.col("fetched_at_utc")).alias("t"),
+        F.col("sha256").alias("h"),
+        *[F.col(c).alias(f"_{c}") for c in ("origin", "rows", "min_date", "max_date", "fetched_at_utc", "columns")],
+    )
     entry = F.struct(*[F.col(c) for c in MANIFEST_COLUMNS])
     picked = log.groupBy("snapshot_date").agg(F.max_by(entry, order).alias("e"))
     return picked.select("e.*")
