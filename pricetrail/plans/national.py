@@ -41,7 +41,6 @@ def national_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each national grade stands against its own last year."""
     _, models = national_models(spark, data_dir)
     root = job_workspace(spark, data_dir, "national", "series_summary")
-    models.store("fact", root)
     return models.store("summary", root)
 
 
@@ -49,7 +48,6 @@ def national_annual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national annual mart, written as the annual table."""
     _, models = national_models(spark, data_dir)
     root = job_workspace(spark, data_dir, "national", "annual_stats")
-    models.store("fact", root)
     return models.store("annual", root)
 
 
@@ -57,7 +55,6 @@ def national_top_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest weekly moves of each national grade, written as the moves table."""
     _, models = national_models(spark, data_dir)
     root = job_workspace(spark, data_dir, "national", "top_moves")
-    models.store("fact", root)
     return models.store("moves", root)
 
 

@@ -60,7 +60,6 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: per outlet and grade, the latest price against its own history."""
     models = outlet_models(spark, data_dir)
     root = job_workspace(spark, data_dir, "outlet", "series_summary")
-    models.store("fact", root)
     return models.store("summary", root)
 
 
@@ -68,7 +67,6 @@ def annual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per outlet, grade and calendar year statistics, written as the annual table."""
     models = outlet_models(spark, data_dir)
     root = job_workspace(spark, data_dir, "outlet", "annual_stats")
-    models.store("fact", root)
     return models.store("annual", root)
 
 
@@ -76,7 +74,6 @@ def top_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest moves of each outlet and grade, written as the moves table."""
     models = outlet_models(spark, data_dir)
     root = job_workspace(spark, data_dir, "outlet", "top_moves")
-    models.store("fact", root)
     return models.store("moves", root)
 
 

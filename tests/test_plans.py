@@ -41,3 +41,9 @@ def test_top_moves_limits_before_the_exchange(models, scratch):
     models.store("fact", scratch)
     text = plan_text(models.moves)
     assert "WindowGroupLimit" in text
+
+
+def test_marts_from_the_fact_plan_reuse_its_partitioning(spark, data_root):
+    fresh = outlet.outlet_models(spark, os.path.join(data_root, "sf0.001"))
+    for name in ("summary", "annual", "moves"):
+        assert exchanges(plan_text(getattr(fresh, name))) == 2, name
