@@ -5,6 +5,8 @@ Spark has no as-of join, so two compositions are used:
 * :func:`asof_join` unions probes and candidates and carries the last candidate
   forward with ``last(..., ignorenulls=True)`` over a window keyed by ``by``. One
   exchange, one sort, no row blow-up. Suited to keys of high cardinality.
+* :func:`asof_self` matches a table against itself (a year-ago value for every
+  row) in one pass over the table, expanding each row into a candidate and a probe.
 * :func:`asof_lookup` serves a small candidate table with few keys (a national
   series looked up by every outlet): the candidates become a day-by-day calendar of
   the value in force, bounded by the time span rather than the data, joined on
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.numeric import pct_change
@@ -125,21 +127,55 @@ def asof_lookup(
     )
 
 
+def asof_self(
+    df: DataFrame,
+    by: Sequence[str],
+    probe: Column,
+    on: str,
+    columns: Sequence[str],
+    order: Sequence[str] = (),
+    prefix: str = "match_",
+) -> DataFrame:
+    """As-of join of a table with itself: each row gets ``columns`` of the last row of its ``by``
+    group, in (``on``, ``order``) order, with ``on <= probe`` (inclusive, no tolerance).
+
+    Every row is expanded into a candidate and a probe in one pass, so the table is
+    read once; keeping the ``by`` columns lets the window reuse an existing
+    partitioning on them.
+    """
+    by = list(by)
+    cand = F.struct(*[F.col(c).alias(c) for c in columns])
+    cand_type = df.select(cand.alias("c")).schema["c"].dataType
+    keys = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+    no_keys = [F.lit(None).cast(df.schema[c].dataType).alias(f"_o{i}") for i, c in enumerate(order)]
+    roles = F.array(
+        F.struct(F.lit(0).alias("_side"), F.col(on).alias("_t"), *keys, cand.alias("_cand")),
+        F.struct(F.lit(1).alias("_side"), probe.alias("_t"), *no_keys, F.lit(None).cast(cand_type).alias("_cand")),
+    )
+    base = df.columns
+    expanded = df.select(*base, F.inline(roles))
+    w = (
+        Window.partitionBy(*by)
+        .orderBy("_t", "_side", *[f"_o{i}" for i in range(len(order))])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    carried = expanded.select(*base, "_side", F.last("_cand", ignorenulls=True).over(w).alias("_m"))
+    return carried.where(F.col("_side") == 1).select(*base, *[F.col(f"_m.{c}").alias(prefix + c) for c in columns])
+
+
 def year_ago_per_row(fact: DataFrame, key: Sequence[str], months: int = 12) -> DataFrame:
     """Every fact row with the same series' value as of ``months`` calendar months earlier."""
     key = list(key)
-    probes = fact.select(*key, "recency_rank", "obs_date", "value", F.add_months("obs_date", -months).alias("probe_date"))
-    candidates = fact.select(*key, F.col("obs_date").alias("date_1y_ago"), F.col("value").alias("value_1y_ago"))
-    joined = asof_join(
-        probes, candidates, key, "probe_date", "date_1y_ago", ["date_1y_ago", "value_1y_ago"], ["value_1y_ago"]
-    )
+    rows = fact.select(*key, "recency_rank", "obs_date", "value")
+    probe = F.add_months(F.col("obs_date"), -months)
+    joined = asof_self(rows, key, probe, "obs_date", ["obs_date", "value"], ["value"], prefix="m_")
     return joined.select(
         *key,
         "recency_rank",
         "obs_date",
         "value",
-        "probe_date",
-        "date_1y_ago",
-        "value_1y_ago",
-        pct_change(F.col("value"), F.col("value_1y_ago"), 2).alias("yoy_pct"),
+        probe.alias("probe_date"),
+        F.col("m_obs_date").alias("date_1y_ago"),
+        F.col("m_value").alias("value_1y_ago"),
+        pct_change(F.col("value"), F.col("m_value"), 2).alias("yoy_pct"),
     )
