@@ -97,15 +97,17 @@ def pivot_series(obs: DataFrame, series: Sequence[str], keys: Sequence[str] = ()
 def aligned_series(obs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per series, its values on one shared ascending date axis per ``keys`` group, NULL where absent.
 
-    The axis of a group is bounded by its time span, not by the data volume.
+    The axis of a group is bounded by its time span, not by the data volume. Both
+    the axis and the per-series maps come from one aggregation of the rows.
     Requires one value per series and date; raises otherwise.
     """
     keys = list(keys)
     require_unique_grain(obs, [*keys, "series"])
-    axis = obs.groupBy(*keys).agg(F.array_sort(F.collect_set("obs_date")).alias("dates"))
     per_series = obs.groupBy(*keys, "series").agg(
         F.map_from_entries(F.collect_list(F.struct("obs_date", "value"))).alias("_by_date")
     )
+    dates = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.map_keys("_by_date")))))
+    axis = per_series.groupBy(*keys).agg(dates.alias("dates"))
     joined = per_series.join(axis, keys) if keys else per_series.crossJoin(F.broadcast(axis))
     values = F.transform(F.col("dates"), lambda d: F.try_element_at(F.col("_by_date"), d))
     return joined.select(*keys, "series", "dates", values.alias("values"))

@@ -100,3 +100,14 @@ def test_query_models_is_read_only(spark, scratch):
     assert feeds.query_models(spark, {"t": scratch + "/t"}, "SELECT sum(x) AS s FROM t").first().s == 1
     with pytest.raises(feeds.ReadOnlyQueryError):
         feeds.query_models(spark, {"t": scratch + "/t"}, "DROP TABLE t")
+
+
+def test_aligned_series_per_outlet_axis(spark):
+    rows = [(1, "a", d("2024-01-04"), p(2.0)), (1, "b", d("2024-01-11"), p(3.0)), (2, "a", d("2024-02-01"), p(4.0))]
+    obs = spark.createDataFrame(rows, "outlet_id bigint, series string, obs_date date, value decimal(10,4)")
+    got = {(r.outlet_id, r.series): (r.dates, r.values) for r in reporting.aligned_series(obs, ["outlet_id"]).collect()}
+    assert got == {
+        (1, "a"): ([d("2024-01-04"), d("2024-01-11")], [p(2.0), None]),
+        (1, "b"): ([d("2024-01-04"), d("2024-01-11")], [None, p(3.0)]),
+        (2, "a"): ([d("2024-02-01")], [p(4.0)]),
+    }
