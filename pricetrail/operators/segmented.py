@@ -1,0 +1,110 @@
+"""The fact window for series too long for one task.
+
+The ordinary fact (:func:`pricetrail.operators.series.series_fact`) processes each
+series in one task, which is right while a series is bounded by its calendar. When
+a single series may hold a large share of all rows, :func:`segmented_fact` computes
+the same columns without ever gathering a series in one place:
+
+1. Every row gets its global position in (key, obs_date, value) order from a range
+   partitioning (:func:`pricetrail.operators.ranking.global_position`).
+2. Positions are cut into buckets of ``bucket_rows``. The last ``halo`` rows of each
+   bucket are copied into the next bucket, so every row sees the rows it needs for
+   the previous value and the rolling mean.
+3. The window runs per (bucket, key): at most ``bucket_rows + halo`` rows, however
+   long the series.
+4. Each series' first and last position come from a partially aggregated
+   per-series summary, spread over the buckets the series spans and joined on
+   (bucket, key), which gives the row number and recency rank without a join on the
+   hot key alone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pricetrail.functions.numeric import PRICE_TYPE, mean_of_units, pct_change, to_units
+from pricetrail.operators.ranking import global_position
+from pricetrail.operators.series import ROLLING_ROWS, movement_label
+
+BUCKET_ROWS = 1_000_000
+
+
+def segmented_fact(
+    obs: DataFrame,
+    key: Sequence[str] = ("series",),
+    rolling_rows: int = ROLLING_ROWS,
+    bucket_rows: int = BUCKET_ROWS,
+) -> DataFrame:
+    """The fact columns of :func:`~pricetrail.operators.series.series_fact`, with bounded tasks."""
+    key = list(key)
+    halo = rolling_rows - 1
+    if bucket_rows <= halo:
+        raise ValueError("bucket_rows must exceed the rolling frame")
+    order = [*[F.col(k).asc() for k in key], F.col("obs_date").asc(), F.col("value").asc()]
+    placed = global_position(obs.select(*key, "obs_date", "value"), order, "_p")
+    placed = placed.withColumn("_b", F.floor((F.col("_p") - 1) / bucket_rows).cast("long"))
+
+    spans = placed.groupBy(*key).agg(F.min("_p").alias("_first"), F.max("_p").alias("_last"))
+    per_bucket = spans.select(
+        *key,
+        "_first",
+        "_last",
+        F.explode(
+            F.sequence(
+                F.floor((F.col("_first") - 1) / bucket_rows).cast("long"),
+                F.floor((F.col("_last") - 1) / bucket_rows).cast("long"),
+            )
+        ).alias("_b"),
+    )
+
+    own = placed.withColumn("_halo", F.lit(False))
+    in_tail = F.pmod(F.col("_p") - 1, F.lit(bucket_rows)) >= bucket_rows - halo
+    carried = placed.where(in_tail).withColumn("_b", F.col("_b") + 1).withColumn("_halo", F.lit(True))
+    rows = own.unionByName(carried)
+
+    w = Window.partitionBy("_b", *key).orderBy("_p")
+    frame = w.rowsBetween(-(rolling_rows - 1), Window.currentRow)
+    windowed = rows.select(
+        *key,
+        "_b",
+        "_p",
+        "_halo",
+        "obs_date",
+        "value",
+        F.lag("value").over(w).alias("prev_value"),
+        F.lag("obs_date").over(w).alias("_prev_date"),
+        F.sum(to_units(F.col("value"))).over(frame).alias("_roll_units"),
+        F.count(F.col("value")).over(frame).alias("_roll_n"),
+    ).where(~F.col("_halo"))
+
+    ranked = windowed.join(per_bucket, ["_b", *key], "inner")
+    v, p = F.col("value"), F.col("prev_value")
+    return ranked.select(
+        *key,
+        "obs_date",
+        F.year("obs_date").alias("year"),
+        F.month("obs_date").alias("month"),
+        "value",
+        p.alias("prev_value"),
+        F.datediff("obs_date", "_prev_date").alias("days_since_prev"),
+        (v - p).cast(PRICE_TYPE).alias("change"),
+        pct_change(v, p, 3).alias("change_pct"),
+        movement_label(v, p).alias("movement"),
+        mean_of_units(F.col("_roll_units"), F.col("_roll_n")).alias("rolling_avg"),
+        (F.col("_last") - F.col("_p") + 1).cast("int").alias("recency_rank"),
+    )
+
+
+def longest_possible_series(raw: DataFrame, keys: Sequence[str]) -> int:
+    """An upper bound on the rows of any one series: the most raw rows sharing the grain keys.
+
+    Reads only the key columns, so it is a cheap check before choosing a fact strategy.
+    """
+    keys = list(keys)
+    if not keys:
+        return raw.count()
+    top = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return int(top or 0)

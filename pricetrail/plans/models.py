@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.marts import annual_stats, series_summary, top_moves
+from pricetrail.operators.segmented import longest_possible_series, segmented_fact
 from pricetrail.operators.series import series_fact
 from pricetrail.operators.staging import stage_series
 from pricetrail.sources.tables import table_path, write_table
 
 MODEL_NAMES = ("raw", "staging", "fact", "summary", "annual", "moves")
+HOT_SERIES_ROWS = 2_000_000
 
 
 @dataclass
@@ -27,14 +29,25 @@ class SeriesModels:
     """Lazy model plans over one wide source.
 
     ``keys`` are grain columns besides the series name (``outlet_id`` for an outlet
-    feed, none for a national source).
+    feed, none for a national source). When some series could hold more than
+    ``hot_series_rows`` rows (judged from the raw rows per grain key, reading only
+    the key columns), the fact and summary use the segmented forms, which never
+    gather one series in a single task; ``None`` always uses the plain window.
     """
 
     raw: DataFrame
     keys: Sequence[str] = ()
     exclude: Sequence[str] = ("date", "series_type")
+    hot_series_rows: int | None = HOT_SERIES_ROWS
     _cache: dict = field(default_factory=dict, repr=False)
 
+    @property
+    def segmented(self) -> bool:
+        if "segmented" not in self._cache:
+            limit = self.hot_series_rows
+            self._cache["segmented"] = limit is not None and longest_possible_series(self.raw, self.keys) > limit
+        return self._cache["segmented"]
+
     @property
     def key(self) -> list[str]:
         return [*self.keys, "series"]
@@ -48,13 +61,14 @@ class SeriesModels:
     @property
     def fact(self) -> DataFrame:
         if "fact" not in self._cache:
-            self._cache["fact"] = series_fact(self.staging, key=self.key)
+            build = segmented_fact if self.segmented else series_fact
+            self._cache["fact"] = build(self.staging, key=self.key)
         return self._cache["fact"]
 
     @property
     def summary(self) -> DataFrame:
         if "summary" not in self._cache:
-            self._cache["summary"] = series_summary(self.fact, key=self.key)
+            self._cache["summary"] = series_summary(self.fact, key=self.key, segmented=self.segmented)
         return self._cache["summary"]
 
     @property
@@ -88,7 +102,7 @@ class SeriesModels:
         counts = {}
         if "raw" in names:
             self.raw = write_table(self.raw, table_path(root, "raw"))
-            self._cache.clear()
+            self._cache = {k: v for k, v in self._cache.items() if k == "segmented"}
             counts["raw"] = self.raw.count()
         if "fact" in names or "staging" in names:
             self.store_fact(root)

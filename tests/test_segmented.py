@@ -1,0 +1,64 @@
+"""The segmented fact equals the ordinary fact, including across bucket edges and on a hot series."""
+
+import random
+
+from conftest import d
+from pyspark.sql import functions as F
+
+from pricetrail.operators.segmented import longest_possible_series, segmented_fact
+from pricetrail.operators.series import series_fact
+
+COLUMNS = ["obs_date", "year", "month", "value", "prev_value", "days_since_prev", "change", "change_pct", "movement", "rolling_avg", "recency_rank"]
+
+
+def frame(spark, rows):
+    return spark.createDataFrame(rows, "outlet_id bigint, series string, obs_date date, value decimal(10,4)")
+
+
+def as_set(df):
+    return sorted(tuple(r[c] for c in ["outlet_id", "series", *COLUMNS]) for r in df.collect())
+
+
+def test_segmented_matches_window_on_a_hot_series(spark):
+    rnd = random.Random(3)
+    from decimal import Decimal
+
+    rows = []
+    start = d("2000-01-03")
+    import datetime as dt
+
+    for i in range(700):  # one long series that crosses many buckets
+        day = start + dt.timedelta(days=i)
+        rows.append((1, "ron95", day, Decimal(rnd.randint(180, 260)) / 100))
+        if i % 7 == 0:  # a conflicting second value on some dates
+            rows.append((1, "ron95", day, Decimal(rnd.randint(180, 260)) / 100))
+    for i in range(30):  # short series around it
+        rows.append((2, "ron95", start + dt.timedelta(days=7 * i), Decimal("2.00") + Decimal(i) / 100))
+        rows.append((0, "diesel", start + dt.timedelta(days=7 * i), Decimal("3.00")))
+    obs = frame(spark, list(dict.fromkeys(rows))).repartition(5)
+    want = as_set(series_fact(obs, ["outlet_id", "series"]))
+    for bucket in (60, 97, 250, 10_000):
+        got = as_set(segmented_fact(obs, ["outlet_id", "series"], bucket_rows=bucket))
+        assert got == want, bucket
+
+
+def test_longest_possible_series_bounds_every_series(spark):
+    raw = spark.createDataFrame([(1,), (1,), (2,)], "outlet_id bigint")
+    assert longest_possible_series(raw, ["outlet_id"]) == 2
+    assert longest_possible_series(raw, []) == 3
+    assert longest_possible_series(raw.where(F.lit(False)), ["outlet_id"]) == 0
+
+
+def test_models_switch_to_segmented_for_long_series(spark):
+    import datetime as dt
+
+    from pricetrail.plans.models import SeriesModels
+
+    # made-up wide feed: one outlet reporting daily for three years
+    rows = [(7, dt.date(2020, 1, 1) + dt.timedelta(days=i), "level", 2.0 + (i % 13) / 100) for i in range(1100)]
+    wide = spark.createDataFrame(rows, "outlet_id bigint, date date, series_type string, ron95 double")
+    plain = SeriesModels(wide, keys=["outlet_id"], hot_series_rows=None)
+    hot = SeriesModels(wide, keys=["outlet_id"], hot_series_rows=500)
+    assert not plain.segmented and hot.segmented
+    assert as_set(hot.fact) == as_set(plain.fact)
+    assert sorted(map(tuple, hot.summary.collect())) == sorted(map(tuple, plain.summary.collect()))
