@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricetrail.operators import quality, reporting
 from pricetrail.plans.models import SeriesModels
 from pricetrail.plans.national import NATIONAL_DATASET, national_models, run_national_checks
-from pricetrail.plans.outlet import OUTLET_KEY, outlet_models
+from pricetrail.plans.outlet import outlet_models
 from pricetrail.plans.tables import CHECK_HISTORY, SNAPSHOT_MANIFEST, source_path, job_workspace
 from pricetrail.sources import feeds, snapshots
 from pricetrail.sources.tables import read_source, table_path, write_table
@@ -165,5 +165,3 @@ def adhoc_model_sql(spark: SparkSession, data_dir: str, sql: str = ADHOC_EXAMPLE
     }
     return feeds.query_models(spark, tables, sql)
 
-
-__all__ = ["OUTLET_KEY", "adhoc_model_sql", "publish", "publish_feeds", "report_datasets"]
