@@ -92,20 +92,20 @@ def asof_lookup(
     Both lookup tables are broadcast only when their row count is within ``row_limit``.
     """
     by = list(by)
-    w = Window.partitionBy(*by).orderBy(right_on)
-    in_force = right.groupBy(*by, right_on).agg(F.max(value_column).alias("_v"))
-    spans = in_force.select(*by, F.col(right_on).alias("_d"), "_v", F.lead(right_on).over(w).alias("_next"))
-    closed = spans.where(F.col("_next").isNotNull())
-    calendar = closed.select(
-        *by,
+    rk = [f"_rk{i}" for i in range(len(by))]
+    renamed = right.select(*[F.col(b).alias(r) for b, r in zip(by, rk)], F.col(right_on).alias("_d"), F.col(value_column).alias("_v0"))
+    w = Window.partitionBy(*rk).orderBy("_d")
+    in_force = renamed.groupBy(*rk, "_d").agg(F.max("_v0").alias("_v"))
+    spans = in_force.select(*rk, "_d", "_v", F.lead("_d").over(w).alias("_next"))
+    calendar = spans.where(F.col("_next").isNotNull()).select(
+        *rk,
         F.explode(F.sequence(F.col("_d"), F.date_sub(F.col("_next"), 1))).alias("_day"),
-        F.col("_d").alias("match_date"),
-        F.col("_v").alias("match_value"),
+        F.col("_d").alias("_match_date"),
+        F.col("_v").alias("_match_value"),
     )
     last = spans.where(F.col("_next").isNull()).select(
-        *by, F.col("_d").alias("_last_date"), F.col("_v").alias("_last_value")
+        *rk, F.col("_d").alias("_last_date"), F.col("_v").alias("_last_value")
     )
-
     sizes = spans.agg(
         F.coalesce(F.sum(F.datediff("_next", "_d")), F.lit(0)).alias("calendar_rows"),
         F.count_if(F.col("_next").isNull()).alias("last_rows"),
@@ -115,15 +115,14 @@ def asof_lookup(
     tail = F.broadcast(last) if small else last
 
     probe = F.col(left_on)
-    joined = left.join(
-        cal, [*[left[b] == calendar[b] for b in by], probe == calendar["_day"]], "left"
-    ).drop(*[calendar[b] for b in by], "_day")
-    joined = joined.join(tail, by, "left")
+    on_cal = [F.col(b) == F.col(r) for b, r in zip(by, rk)] + [probe == F.col("_day")]
+    joined = left.join(cal, on_cal, "left").drop(*rk, "_day")
+    joined = joined.join(tail, [F.col(b) == F.col(r) for b, r in zip(by, rk)], "left").drop(*rk)
     after_last = probe >= F.col("_last_date")
     return joined.select(
         *left.columns,
-        F.when(after_last, F.col("_last_date")).otherwise(F.col("match_date")).alias("match_date"),
-        F.when(after_last, F.col("_last_value")).otherwise(F.col("match_value")).alias("match_value"),
+        F.when(after_last, F.col("_last_date")).otherwise(F.col("_match_date")).alias("match_date"),
+        F.when(after_last, F.col("_last_value")).otherwise(F.col("_match_value")).alias("match_value"),
     )
 
 
@@ -163,12 +162,25 @@ def asof_self(
     return carried.where(F.col("_side") == 1).select(*base, *[F.col(f"_m.{c}").alias(prefix + c) for c in columns])
 
 
-def year_ago_per_row(fact: DataFrame, key: Sequence[str], months: int = 12) -> DataFrame:
-    """Every fact row with the same series' value as of ``months`` calendar months earlier."""
+def year_ago_per_row(fact: DataFrame, key: Sequence[str], months: int = 12, segmented: bool = False) -> DataFrame:
+    """Every fact row with the same series' value as of ``months`` calendar months earlier.
+
+    By default a self as-of windows each series in one task. With ``segmented`` the
+    series' values are spread into a day calendar (bounded by its time span) and
+    joined on (key, probe day), so a very long series never lands in one task.
+    """
     key = list(key)
     rows = fact.select(*key, "recency_rank", "obs_date", "value")
     probe = F.add_months(F.col("obs_date"), -months)
-    joined = asof_self(rows, key, probe, "obs_date", ["obs_date", "value"], ["value"], prefix="m_")
+    if segmented:
+        probes = rows.withColumn("_probe", probe)
+        candidates = rows.select(*key, F.col("obs_date").alias("_d"), F.col("value").alias("_v"))
+        found = asof_lookup(probes, candidates, key, "_probe", "_d", "_v")
+        joined = found.select(
+            *rows.columns, F.col("match_date").alias("m_obs_date"), F.col("match_value").alias("m_value")
+        )
+    else:
+        joined = asof_self(rows, key, probe, "obs_date", ["obs_date", "value"], ["value"], prefix="m_")
     return joined.select(
         *key,
         "recency_rank",

@@ -159,7 +159,8 @@ def change_row_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asof_year_ago_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row with the same series' value one calendar year earlier."""
-    return asof.year_ago_per_row(outlet_models(spark, data_dir).fact, OUTLET_KEY)
+    models = outlet_models(spark, data_dir)
+    return asof.year_ago_per_row(models.fact, OUTLET_KEY, segmented=models.segmented)
 
 
 def outlet_premium_vs_national(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,27 @@ def test_models_switch_to_segmented_for_long_series(spark):
     assert not plain.segmented and hot.segmented
     assert as_set(hot.fact) == as_set(plain.fact)
     assert sorted(map(tuple, hot.summary.collect())) == sorted(map(tuple, plain.summary.collect()))
+
+
+def test_year_ago_segmented_equals_window(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from pricetrail.operators.asof import year_ago_per_row
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(400):
+        day = dt.date(2022, 1, 1) + dt.timedelta(days=3 * i + rnd.randint(0, 2))
+        rows.append((1, "ron95", day, Decimal(rnd.randint(180, 260)) / 100))
+    rows.append((1, "ron95", dt.date(2023, 2, 28), Decimal("9.99")))
+    rows.append((2, "ron95", dt.date(2024, 2, 29), Decimal("1.00")))
+    fact = series_fact(frame(spark, list(dict.fromkeys(rows))), ["outlet_id", "series"])
+    cols = ["outlet_id", "series", "recency_rank", "obs_date", "value", "probe_date", "date_1y_ago", "value_1y_ago", "yoy_pct"]
+    plain = sorted((tuple(r[c] for c in cols) for r in year_ago_per_row(fact, ["outlet_id", "series"]).collect()), key=repr)
+    seg = sorted(
+        (tuple(r[c] for c in cols) for r in year_ago_per_row(fact, ["outlet_id", "series"], segmented=True).collect()),
+        key=repr,
+    )
+    assert any(r[-2] is not None for r in seg) and any(r[-2] is None for r in seg)
+    assert seg == plain
