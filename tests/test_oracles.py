@@ -1,4 +1,4 @@
-"""Jobs against independent DuckDB SQL over the sf0.01 tables."""
+"""Jobs against independent DuckDB SQL over the sf0.01 tables and the small tables with nulls and repeats."""
 
 import math
 import os
@@ -80,9 +80,12 @@ def _rows(records):
     return sorted((tuple(_cell(v) for v in r) for r in records), key=repr)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, name, job, sql):
-    sf = os.path.join(data_root, "sf0.01")
+def test_job_matches_reference_sql(spark, data_root, name, job, sql, folder):
+    sf = os.path.join(data_root, folder)
+    if not os.path.isdir(sf):
+        pytest.skip(f"no {folder} tables")
     got = job(spark, sf)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
