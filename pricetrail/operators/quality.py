@@ -258,10 +258,15 @@ def latest_check_status(history: DataFrame) -> DataFrame:
     aggregation, and the join back is on (dataset, run_at), so neither a dataset
     holding many runs nor a run logged many times lands whole in one task.
     """
+    rows = latest_run_results(history)
+    return rows.select("dataset", "check_name", "run_at", "severity", "failing_rows", "passed")
+
+
+def latest_run_results(history: DataFrame) -> DataFrame:
+    """All columns of each dataset's newest run, one row per check."""
     results = distinct_results(history)
     newest = results.groupBy("dataset").agg(F.max("run_at").alias("run_at"))
-    rows = results.join(newest, ["dataset", "run_at"], "left_semi")
-    return rows.select("dataset", "check_name", "run_at", "severity", "failing_rows", "passed")
+    return results.join(newest, ["dataset", "run_at"], "left_semi")
 
 
 def check_history_trend(history: DataFrame) -> DataFrame:

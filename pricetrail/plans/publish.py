@@ -36,14 +36,14 @@ def report_sections(
     """The written report's datasets, keyed by section name."""
     summary, annual, moves = models.summary, models.annual, models.moves
     recent = reporting.recent_periods(annual, REPORT_YEARS)
-    latest_run = quality.latest_check_status(national_history(history))
+    latest_run = quality.latest_run_results(national_history(history))
     return {
         "headline": reporting.headline_breadth(summary),
         "movers": reporting.latest_movers(summary),
         "steadiest": reporting.steadiest_series(summary),
         "ingestion": snapshots.ingestion_log(manifest_log),
         "scorecard": quality.quality_scorecard(latest_run),
-        "checks": quality.scorecard_of_results(latest_run.drop("dataset", "run_at").withColumn("description", F.lit(None).cast("string"))),
+        "checks": quality.scorecard_of_results(latest_run),
         "summary_table": reporting.summary_display(summary, currency=currency),
         "annual_table": reporting.annual_display(recent, currency=currency),
         "moves_table": reporting.moves_display(moves, currency=currency, k=SHOWN_MOVES),

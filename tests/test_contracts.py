@@ -213,3 +213,37 @@ def test_outlet_gate_agrees_with_quality_run(spark, sf):
     results = outlet.outlet_quality_run(spark, sf).collect()
     failed_errors = sum(1 for r in results if r.severity == "error" and not r.passed)
     assert gate.failed_errors == failed_errors and gate.blocked == (failed_errors > 0)
+
+
+def test_stream_staging_equals_batch_on_real_data(spark, data_root):
+    from pricetrail.plans import streams
+
+    small = os.path.join(data_root, "sf0.001")
+    streamed = streams.stream_stage_outlet_prices(spark, small)
+    batch = outlet.stage_outlet_series(spark, small)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    latest = streams.stream_latest_prices(spark, small)
+    summary = outlet.series_summary(spark, small).select("outlet_id", "series", "latest_date", "latest_value")
+    assert latest.exceptAll(summary).count() == 0 and summary.exceptAll(latest).count() == 0
+
+
+def test_snapshot_revisions_brute_force(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW grade_price_snapshots AS SELECT * FROM '{small}/grade_price_snapshots.parquet'")
+    staged = {}
+    for m in ("ron95", "ron97", "diesel", "diesel_east", "ron95_capped", "diesel_fleet"):
+        cast = f"TRY_CAST(CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS DECIMAL(10,4))" if m != "diesel_fleet" else f"CAST({m} AS DECIMAL(10,4))"
+        for snap_day, day, v in con.execute(
+            f"SELECT snapshot_date, date, {cast} FROM grade_price_snapshots WHERE series_type = 'level' AND date IS NOT NULL"
+        ).fetchall():
+            if v is not None:
+                staged.setdefault(snap_day, set()).add((m, day, v))
+    days = sorted(staged)
+    want = set()
+    for prev, cur in zip(days, days[1:]):
+        want |= {(cur, prev, *r, "added") for r in staged[cur] - staged[prev]}
+        want |= {(cur, prev, *r, "removed") for r in staged[prev] - staged[cur]}
+    got = {tuple(r) for r in snapshots.snapshot_revisions(spark, small).collect()}
+    assert got == want
