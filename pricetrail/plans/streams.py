@@ -29,10 +29,10 @@ def stream_stage_outlet_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each outlet grade's latest price current as the feed streams in."""
-    root = job_workspace(spark, data_dir, "outlet", "stream_latest")
+    root = job_workspace(spark, data_dir, "outlet", "stream_latest_upsert")
     q = streams.start_latest_prices(_feed_stream(spark, data_dir), f"{root}/latest", f"{root}/checkpoint", OUTLET_KEYS)
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/latest")
+    return streams.read_latest(spark, f"{root}/latest")
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@
   with no watermark: a row may arrive months late and is still accepted, so the
   de-duplication state holds one entry per distinct observation.
 * :func:`start_latest_prices` keeps the latest (obs_date, value) per series in
-  streaming aggregation state (one row per series) and rewrites the latest-price
-  table from it after every micro-batch; a late row wins only if it is later in
-  (obs_date, value) order.
+  streaming aggregation state (one row per series) and upserts the series that
+  changed into a bucketed latest-price table after every micro-batch; a late row
+  wins only if it is later in (obs_date, value) order.
 * :func:`start_quality_counts` keeps running counts of the row-level checks over
   the de-duplicated staged stream.
 
@@ -27,7 +27,8 @@ from pyspark.sql.types import StructType
 
 from pricetrail.operators.quality import Limits
 from pricetrail.operators.staging import stage_series
-from pricetrail.sources.tables import replace_parquet
+from pricetrail.sources.snapshots import path_exists
+from pricetrail.sources.tables import ensure_replaceable, replace_parquet
 
 LATEST_COLUMNS = ("latest_date", "latest_value")
 
@@ -76,27 +77,62 @@ def latest_state(feed: DataFrame, keys: Sequence[str] = ("outlet_id",)) -> DataF
     )
 
 
+LATEST_BUCKETS = 64
+
+
+def upsert_latest(batch: DataFrame, table_path: str, key: Sequence[str]) -> None:
+    """Replace the rows of the series in ``batch`` in the bucketed latest-price table at ``table_path``.
+
+    Only the buckets the batch touches are read and rewritten (dynamic partition
+    overwrite); the merged rows are checkpointed first so the rewrite never reads
+    the files it replaces.
+    """
+    spark = batch.sparkSession
+    key = list(key)
+    ensure_replaceable(spark, table_path)
+    if path_exists(spark, table_path):
+        current = spark.read.parquet(table_path)
+        touched = batch.select("_bucket").distinct()
+        kept = current.join(F.broadcast(touched), "_bucket", "left_semi").join(batch.select(*key), key, "left_anti")
+        merged = kept.unionByName(batch.select(*current.columns)).checkpoint()
+    else:
+        merged = batch
+    replace_parquet(merged, table_path, partition_by=["_bucket"], dynamic=True)
+
+
 def start_latest_prices(
-    feed: DataFrame, table_path: str, checkpoint_path: str, keys: Sequence[str] = ("outlet_id",), available_now: bool = True
+    feed: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    keys: Sequence[str] = ("outlet_id",),
+    available_now: bool = True,
+    buckets: int = LATEST_BUCKETS,
 ) -> StreamingQuery:
-    """Keep the latest-price table at ``table_path`` current, rewriting it after each micro-batch.
+    """Keep the latest-price table at ``table_path`` current by upserting each micro-batch.
 
-    The rewrite is idempotent per batch, so a batch replayed after a restart
-    writes the same table.
+    The streaming aggregation emits only the series whose latest price changed
+    (update mode); they replace their rows in a table bucketed by a hash of the
+    series key. Replaying a batch after a restart writes the same rows again.
     """
+    key = [*keys, "series"]
+    state = latest_state(feed, keys).withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        replace_parquet(batch, table_path)
+        upsert_latest(batch, table_path, key)
 
     writer = (
-        latest_state(feed, keys)
-        .writeStream.outputMode("complete")
+        state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(upsert)
     )
     return _trigger(writer, available_now).start()
 
 
+def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest-price table without its bucket column."""
+    return spark.read.parquet(table_path).drop("_bucket")
+
+
 def quality_state(feed: DataFrame, as_of: _dt.date, keys: Sequence[str] = ("outlet_id",), limits: Limits = Limits()) -> DataFrame:
     """Running row-level check counts over the de-duplicated staged stream."""
     v, d = F.col("value"), F.col("obs_date")
