@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the outlet models, used as an independent check.
+"""Independent SQL (DuckDB dialect) stating what the jobs return, used to check them.
 
 Each constant is one query over views named like the source tables. Averages and
 percentages are computed on integer ten-thousandths and rounded half away from

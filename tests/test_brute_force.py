@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force Python over DuckDB results."""
+"""Queries checked against brute-force Python over DuckDB results."""
 
 import os
 from decimal import ROUND_HALF_UP, Decimal

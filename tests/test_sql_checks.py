@@ -82,7 +82,7 @@ def _rows(records):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, name, job, sql, folder):
+def test_job_matches_independent_sql(spark, data_root, name, job, sql, folder):
     sf = os.path.join(data_root, folder)
     if not os.path.isdir(sf):
         pytest.skip(f"no {folder} tables")
