@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricetrail.operators.marts import annual_stats, series_summary, top_moves
 from pricetrail.operators.segmented import longest_possible_series, segmented_fact
@@ -120,10 +119,3 @@ def write_models(wide: DataFrame, out_dir: str, keys: Sequence[str] = ()) -> Dat
     """Replace the raw, staging, fact, summary, annual and moves tables under ``out_dir``; ``(model, rows)``."""
     return SeriesModels(wide, keys=keys).build(out_dir)
 
-
-def latest_per_series(fact: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Latest date and value of each series."""
-    rank = F.col("recency_rank")
-    return fact.groupBy(*key).agg(
-        F.max("obs_date").alias("latest_date"), F.min_by("value", rank).alias("latest_value")
-    )
