@@ -44,7 +44,10 @@ class SeriesModels:
     def segmented(self) -> bool:
         if "segmented" not in self._cache:
             limit = self.hot_series_rows
-            self._cache["segmented"] = limit is not None and longest_possible_series(self.raw, self.keys) > limit
+            # the total row count bounds every series and is cheap; look per key only above the limit
+            self._cache["segmented"] = (
+                limit is not None and self.raw.count() > limit and longest_possible_series(self.raw, self.keys) > limit
+            )
         return self._cache["segmented"]
 
     @property
