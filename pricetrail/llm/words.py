@@ -79,13 +79,14 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix64(out)
 
 
-def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batch in slices of at most CHUNK_BYTES of text, or of one row where that is longer."""
+def text_chunks(batch: pa.RecordBatch, column: str = "text", rows: int = 1 << 20, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of at most `rows` rows and `limit` bytes of text, or of one row where that is longer."""
     size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
     at = 0
     while at < len(size):
-        stop = max(at + 1, int(np.searchsorted(total, total[at] + CHUNK_BYTES, "right")) - 1)
+        stop = max(at + 1, int(np.searchsorted(total, total[at] + limit, "right")) - 1)
+        stop = min(stop, at + rows)
         yield batch.slice(at, stop - at)
         at = stop
 
