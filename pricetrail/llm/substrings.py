@@ -240,3 +240,32 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .otherwise(F.coalesce("spans", F.array().cast(span)))
         .alias("removed"),
     )
+
+
+def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """`docs` with the words that `passages` (doc_id, removed) names cut out of `text`.
+
+    White space after a word goes with it; all else stays as it is. A text that loses all its words is
+    left out.
+    """
+    columns = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_chunks(batch):
+                texts, spans = part.column("text").to_pylist(), part.column("removed").to_pylist()
+                for k in [k for k, s in enumerate(spans) if s]:
+                    words = split_words(part.column("text").slice(k, 1))
+                    edges = np.append(words.start, len(words.data))
+                    at, kept = 0, []
+                    for span in spans[k]:
+                        kept.append(words.data[at : edges[span["start"]]].tobytes())
+                        at = edges[span["stop"]]
+                    text = (b"".join(kept) + words.data[at:].tobytes()).decode()
+                    texts[k] = text if text.strip() else None
+                rows = pa.array([not s or t is not None for s, t in zip(spans, texts, strict=True)])
+                out = part.select(columns).set_column(columns.index("text"), "text", pa.array(texts, pa.string()))
+                yield out.filter(rows)
+
+    found = passages.where("size(removed) > 0").select("doc_id", "removed")
+    return docs.join(found, "doc_id", "left").select(*columns, "removed").mapInArrow(cut, docs.schema)
