@@ -3,9 +3,12 @@
 Texts are parsed by recompression: a round names runs of one word, and further rounds name pairs of
 neighbouring symbols, each pair formed when a coin tossed on the symbols' own names says so. A name is
 a hash of what it stands for, so every task of every round gives equal parts equal names. Each symbol
-also knows the stretch of words that alone decided it. A symbol whose stretch lies inside a window of
-words therefore turns up in every copy of that window, and a window with a symbol found in one text
-only cannot be repeated. What is left, little more than the true repeats, is verified window by window.
+also knows the stretch of words that alone decided it.
+
+Every window of words picks one symbol among those whose stretch it holds. Copies of a window pick the
+same one, so texts can share a window only where they share a picked stretch. Neighbouring windows with
+the same pick form a group. Where all texts with a stretch agree on the words of the whole group, the
+group is settled as one; only where they differ, as at the ends of a repeat, are single windows compared.
 """
 
 from __future__ import annotations
@@ -18,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.llm.bitmaps import bitmap, may_hold, rows_among
 from pricetrail.llm.storage import stored
-from pricetrail.llm.words import Words, mix64, per_doc, split_words, text_chunks, window_hashes
+from pricetrail.llm.words import Stretches, Words, mix64, per_doc, split_words, text_chunks, window_starts
 
 WINDOW = 50
 ROUNDS = 5
@@ -77,36 +81,42 @@ class Symbols:
         name[at] = mix64(name[at] * _PAIR[0] + name[at + 1] * _PAIR[1])
         self.name, self.doc, self.left, self.right = name[~tail], self.doc[~tail], left[~tail], right[~tail]
 
-    def in_windows(self) -> np.ndarray:
-        """Names, documents, and first and last window start for symbols that some window holds in full."""
-        low, high = np.maximum(self.right - WINDOW, self.doc_first[self.doc]), np.minimum(self.left, self.doc_last[self.doc] - WINDOW)
-        fits = (low <= high) & (self.left >= self.doc_first[self.doc]) & (self.right <= self.doc_last[self.doc])
-        return self.name[fits], self.doc[fits], low[fits], high[fits]
-
-
 def covered(n: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Which of n places lie in one of the closed ranges."""
     return np.cumsum(np.bincount(low, minlength=n + 1) - np.bincount(high + 1, minlength=n + 1))[:n] > 0
 
 
-def parse(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """High-level symbols of all texts by document, and which words start a window without any symbol.
+def window_groups(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first and last window start of every group of windows that pick the same symbol.
 
-    Where no symbol of the last round fits into a window, symbols of the second round stand in.
+    A window that holds no symbol, as in the midst of a long run, is a group of its own.
     """
     n, symbols = len(hashes), Symbols(words, hashes)
     symbols.name_runs()
-    symbols.name_pairs(1)
-    fine = symbols.in_windows()
-    for turn in range(2, ROUNDS + 1):
+    for turn in range(1, ROUNDS + 1):
         symbols.name_pairs(turn)
-    coarse = symbols.in_windows()
-    starts = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(n) >= WINDOW
-    bare = np.append(0, np.cumsum(starts & ~covered(n, *coarse[2:])))
-    needed = bare[fine[3] + 1] > bare[fine[2]]
-    name, doc, low, high = (np.concatenate([c, f[needed]]) for c, f in zip(coarse, fine, strict=True))
-    order = np.argsort(doc, kind="stable")
-    return name[order], doc[order], low[order], high[order], starts & ~covered(n, low, high)
+    inside = (symbols.left >= symbols.doc_first[symbols.doc]) & (symbols.right <= symbols.doc_last[symbols.doc])
+    low = np.maximum(symbols.right - WINDOW, symbols.doc_first[symbols.doc])
+    high = np.minimum(symbols.left, symbols.doc_last[symbols.doc] - WINDOW)
+    fits = np.flatnonzero(inside & (low <= high))
+    low, size = low[fits], (high - low + 1)[fits]
+
+    at = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+    order = mix64(symbols.name[fits])
+    least = np.full(n, np.iinfo(np.uint64).max)
+    np.minimum.at(least, at, np.repeat(order, size))
+    best = np.repeat(order, size) == least[at]
+    pick = np.full(n, len(fits))
+    np.minimum.at(pick, at[best], np.repeat(np.arange(len(fits)), size)[best])
+
+    starts, hashed = window_starts(words, WINDOW), Stretches(hashes)
+    pick = pick[starts]
+    new = np.append(True, (pick[1:] != pick[:-1]) | (pick[1:] == len(fits)) | (np.diff(starts) > 1))[: len(starts)]
+    first = np.flatnonzero(new)
+    begin, end = starts[first], starts[np.append(first[1:], len(starts))[: len(first)] - 1]
+    left, right = np.append(symbols.left[fits], 0)[pick[first]], np.append(symbols.right[fits], 0)[pick[first]]
+    bare = pick[first] == len(fits)
+    return hashed(np.where(bare, begin, left), np.where(bare, begin + WINDOW, right)), begin, end
 
 
 def kept_bytes(words: Words, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,8 +136,11 @@ def digests(words: Words, keep: np.ndarray) -> list[str]:
     return [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(at[:-1], at[1:], strict=True)]
 
 
-def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values))
+def _spans(column: pa.Array, base: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of all ranges in a column of lists of them, counted from each row's `base`."""
+    size, flat = np.diff(column.offsets.to_numpy()), column.flatten()
+    shift = np.repeat(base, size)
+    return flat.field(0).to_numpy() + shift, flat.field(1).to_numpy() + shift
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -139,78 +152,78 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_chunks(batch):
                 words = split_words(part.column("text"))
+                first, last = words.first[:-1], words.first[1:]
                 hashes = words.hashes()
-                place = np.arange(len(hashes)) - np.repeat(words.first[:-1], np.diff(words.first))
-                keys = [per_doc(words.first, mix64(hashes + mix64(place.astype(np.uint64) * p)).view(np.int64)) for p in _PAIR]
-                name, doc, _, _, bare = parse(words, hashes)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": part.column("doc_id"),
-                        "n_words": pa.array(np.diff(words.first), pa.int64()),
-                        "key1": keys[0],
-                        "key2": keys[1],
-                        "sha": digests(words, np.ones(len(hashes), bool)),
-                        "open": per_doc(words.first, bare) > 0,
-                        "names": _lists(name.view(np.int64), np.searchsorted(doc, np.arange(part.num_rows + 1))),
-                    }
-                )
+                keys = [Stretches(hashes, k)(first, last).view(np.int64) for k in (0, 1)]
+                columns = [part.column("doc_id"), last - first, *keys, digests(words, np.ones(len(hashes), bool))]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["doc_id", "n_words", "key1", "key2", "sha"])
 
-    schema = "doc_id long, n_words long, key1 long, key2 long, sha string, open boolean, names array<long>"
-    parsed = stored(docs.mapInArrow(read, schema), "parsed")
+    # Whole copies are told apart first, so that only one text of each kind takes part in what follows.
+    texts = stored(docs.mapInArrow(summarise, "doc_id long, n_words long, key1 long, key2 long, sha string"), "texts")
     content = ["key1", "key2", "n_words"]
-    firsts = parsed.groupBy(*content).agg(F.min("doc_id").alias("first_id"))
-    summary = stored(parsed.drop("names").join(firsts, content), "texts")
-    originals = summary.where("doc_id = first_id").select("doc_id")
-
-    symbols = parsed.where("n_words >= 50").join(originals, "doc_id", "left_semi").select("doc_id", F.posexplode("names").alias("place", "name"))
-    symbols = stored(symbols, "symbols")
-    shared = symbols.groupBy("name").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    found = symbols.join(shared.select("name"), "name").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    suspects = found.join(summary.where("open and doc_id = first_id").select("doc_id"), "doc_id", "full_outer")
-    suspects = stored(docs.join(suspects, "doc_id"), "suspects")
+    firsts = texts.groupBy(*content).agg(F.min("doc_id").alias("first_id"))
+    texts = stored(texts.join(firsts, content).select("doc_id", "n_words", "sha", "first_id"), "texts")
+
+    def groups(bits: np.ndarray | None) -> DataFrame:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in text_chunks(batch):
+                    words = split_words(part.column("text"))
+                    hashes = words.hashes()
+                    key, begin, end = window_groups(words, hashes)
+                    if bits is not None:
+                        pick = may_hold(bits, key.view(np.int64))
+                        key, begin, end = key[pick], begin[pick], end[pick]
+                    owner = words.doc[begin]
+                    row = {"key": key.view(np.int64), "doc_id": part.column("doc_id").to_numpy()[owner]}
+                    if bits is None:
+                        row["whole"] = Stretches(hashes, 1)(begin, end + WINDOW).view(np.int64)
+                    else:
+                        base = words.first[owner]
+                        row |= {"begin": pa.array(begin - base, pa.int32()), "end": pa.array(end - base, pa.int32())}
+                    yield pa.RecordBatch.from_pydict(row)
+
+        return docs.mapInArrow(read, "key long, doc_id long, " + ("whole long" if bits is None else "begin int, end int"))
+
+    ends = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("whole").alias("least"), F.max("whole").alias("most")]
+    shared = groups(None).groupBy("key").agg(*ends).where("low < high")
+    shared = stored(shared.select("key", "low", F.expr("least = most").alias("settled")), "shared")
+    span = F.struct("begin", "end")
+    found = groups(bitmap(shared.select("key"))).join(shared, "key").where("not settled or doc_id > low").groupBy("doc_id")
+    found = found.agg(F.collect_list(F.when(F.col("settled"), span)).alias("settled"), F.collect_list(F.when(~F.col("settled"), span)).alias("open"))
+    found = stored(found.join(texts.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi"), "found")
+    suspects = stored(rows_among(docs, bitmap(found.select("doc_id"))).join(found, "doc_id"), "suspects")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_chunks(batch):
                 words = split_words(part.column("text"))
                 hashes = words.hashes()
-                _, doc, low, high, _ = parse(words, hashes)
-                places = part.column("places")
-                flat = places.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                size = np.array([len(p) if p is not None else 0 for p in places.to_pylist()], np.int64)
-                alone = np.ones(len(doc), bool)
-                alone[flat + np.repeat(np.searchsorted(doc, np.arange(part.num_rows)), size)] = False
-                at, key1 = window_hashes(words, hashes, WINDOW)
-                _, key2 = window_hashes(words, hashes, WINDOW, 1)
-                pick = ~covered(len(hashes), low[alone], high[alone])[at]
-                at, owner = at[pick], words.doc[at[pick]]
-                ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": ids[owner],
-                        "at": pa.array(at - words.first[owner], pa.int32()),
-                        "key1": key1[pick].view(np.int64),
-                        "key2": (key2[pick] >> np.uint64(33)).astype(np.int32),
-                    }
+                begin, end = _spans(part.column("open"), words.first[:-1])
+                size = end - begin + 1
+                at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+                owner = words.doc[at]
+                keys = [Stretches(hashes, k)(at, at + WINDOW).view(np.int64) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part.column("doc_id").to_numpy()[owner]), pa.array(at - words.first[owner], pa.int32()), *map(pa.array, keys)],
+                    names=["doc_id", "at", "key1", "key2"],
                 )
 
-    rows = suspects.mapInArrow(windows, "doc_id long, at int, key1 long, key2 int")
-    rows = stored(rows, "windows")
+    rows = stored(suspects.where("size(open) > 0").mapInArrow(windows, "doc_id long, at int, key1 long, key2 long"), "windows")
     earliest = rows.groupBy("key1", "key2").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    repeats = rows.join(earliest.drop("high"), ["key1", "key2"]).where("doc_id > low").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+    repeats = rows.join(earliest.drop("high"), ["key1", "key2"]).where("doc_id > low")
+    repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("at", F.col("at").alias("last"))).alias("single"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_chunks(batch):
                 words = split_words(part.column("text"))
-                at = part.column("at")
-                size = np.diff(at.offsets.to_numpy())
-                low = at.flatten().to_numpy() + np.repeat(words.first[:-1], size)
-                gone = covered(len(words.start), low, low + WINDOW - 1)
+                begin, end = map(np.concatenate, zip(*(_spans(part.column(c), words.first[:-1]) for c in ("settled", "single")), strict=True))
+                gone = covered(len(words.start), begin, end + WINDOW - 1)
                 edge = np.zeros(len(gone) + 1, bool)
                 edge[words.first] = True
                 begins = np.flatnonzero(gone & (edge[:-1] | ~np.append(False, gone)[:-1]))
@@ -228,10 +241,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 )
 
     span = "array<struct<start: long, stop: long>>"
-    cuts = suspects.select("doc_id", "text").join(repeats, "doc_id").mapInArrow(cut, f"doc_id long, n_gone long, kept string, spans {span}")
+    ranges = F.coalesce("single", F.array().cast("array<struct<at: int, last: int>>")).alias("single")
+    cuts = suspects.drop("open").join(repeats, "doc_id", "left").select("doc_id", "text", "settled", ranges).mapInArrow(cut, f"doc_id long, n_gone long, kept string, spans {span}")
     copy = F.col("doc_id") != F.col("first_id")
     whole = copy & (F.col("n_words") >= WINDOW)
-    return summary.join(cuts, "doc_id", "left").select(
+    return texts.join(cuts, "doc_id", "left").select(
         "doc_id",
         "n_words",
         F.when(whole, F.col("n_words")).otherwise(F.coalesce("n_gone", F.lit(0))).cast("long").alias("n_removed"),

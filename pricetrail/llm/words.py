@@ -118,24 +118,30 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, start, np.flatnonzero(ends), np.searchsorted(start, at))
 
 
-def window_hashes(words: Words, hashes: np.ndarray, size: int, stream: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of every window of `size` consecutive words that lies in one document.
+class Stretches:
+    """Hashes of any stretches of consecutive words; `stream` picks one of two independent hashes."""
 
-    `stream` picks one of two independent hashes; together they make a 128-bit key.
-    """
-    n = len(hashes)
-    if n < size:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    base = _WINDOW_BASES[stream]
-    value = mix64(hashes ^ np.uint64(base))
-    total = np.zeros(n + 1, np.uint64)
-    power = _powers(base, n + 1)
-    np.cumsum(value * power[:-1], out=total[1:])
-    at = np.arange(n - size + 1)
-    doc_end = np.repeat(words.first[1:], np.diff(words.first))
-    at = at[at + size <= doc_end[: n - size + 1]]
-    out = (total[at + size] - total[at]) * power[n - at] * np.uint64(pow(base, -n, 2**64))
-    return at, mix64(out)
+    def __init__(self, hashes: np.ndarray, stream: int = 0):
+        base, n = _WINDOW_BASES[stream], len(hashes)
+        self.power = _powers(base, n + 1)
+        self.total = np.zeros(n + 1, np.uint64)
+        np.cumsum(mix64(hashes ^ np.uint64(base)) * self.power[:-1], out=self.total[1:])
+        self.inverse = np.uint64(pow(base, -n, 2**64))
+
+    def __call__(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return mix64((self.total[stop] - self.total[start]) * self.power[len(self.power) - 1 - start] * self.inverse)
+
+
+def window_starts(words: Words, size: int) -> np.ndarray:
+    """The words that begin a window of `size` consecutive words of one document."""
+    at = np.arange(len(words.start))
+    return at[at + size <= np.repeat(words.first[1:], np.diff(words.first))]
+
+
+def window_hashes(words: Words, hashes: np.ndarray, size: int, stream: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every window of `size` consecutive words that lies in one document."""
+    at = window_starts(words, size)
+    return at, Stretches(hashes, stream)(at, at + size)
 
 
 def grouped(doc: np.ndarray, keys: np.ndarray, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
