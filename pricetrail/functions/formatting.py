@@ -50,13 +50,3 @@ def money_range(low: Column, high: Column, currency: str = "RM") -> Column:
 def short_date(c: Column) -> Column:
     """``04 Jan 2024``."""
     return F.date_format(c, "dd MMM yyyy")
-
-
-def long_date(c: Column) -> Column:
-    """``04 January 2024``."""
-    return F.date_format(c, "dd MMMM yyyy")
-
-
-def iso_date(c: Column) -> Column:
-    """``2024-01-04``."""
-    return F.date_format(c, "yyyy-MM-dd")

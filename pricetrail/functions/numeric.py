@@ -49,8 +49,3 @@ def pct_change(new: Column, base: Column, places: int) -> Column:
     n = to_units(new)
     b = to_units(base)
     return round_ratio((n - b) * F.lit(100), b, places)
-
-
-def as_price(c: Column) -> Column:
-    """Cast to the price type, rounding half away from zero."""
-    return c.cast(PRICE_TYPE)

@@ -162,25 +162,15 @@ def asof_self(
     return carried.where(F.col("_side") == 1).select(*base, *[F.col(f"_m.{c}").alias(prefix + c) for c in columns])
 
 
-def year_ago_per_row(fact: DataFrame, key: Sequence[str], months: int = 12, segmented: bool = False) -> DataFrame:
+def year_ago_per_row(fact: DataFrame, key: Sequence[str], months: int = 12) -> DataFrame:
     """Every fact row with the same series' value as of ``months`` calendar months earlier.
 
-    By default a self as-of windows each series in one task. With ``segmented`` the
-    series' values are spread into a day calendar (bounded by its time span) and
-    joined on (key, probe day), so a very long series never lands in one task.
+    A self as-of reads the fact once and reuses its partitioning by series.
     """
     key = list(key)
     rows = fact.select(*key, "recency_rank", "obs_date", "value")
     probe = F.add_months(F.col("obs_date"), -months)
-    if segmented:
-        probes = rows.withColumn("_probe", probe)
-        candidates = rows.select(*key, F.col("obs_date").alias("_d"), F.col("value").alias("_v"))
-        found = asof_lookup(probes, candidates, key, "_probe", "_d", "_v")
-        joined = found.select(
-            *rows.columns, F.col("match_date").alias("m_obs_date"), F.col("match_value").alias("m_value")
-        )
-    else:
-        joined = asof_self(rows, key, probe, "obs_date", ["obs_date", "value"], ["value"], prefix="m_")
+    joined = asof_self(rows, key, probe, "obs_date", ["obs_date", "value"], ["value"], prefix="m_")
     return joined.select(
         *key,
         "recency_rank",

@@ -26,7 +26,6 @@ def series_summary(
     key: Sequence[str] = ("series",),
     trailing_days: int = TRAILING_DAYS,
     lookback_months: int = LOOKBACK_MONTHS,
-    segmented: bool = False,
 ) -> DataFrame:
     """One row per series: its latest row against its trailing range, a year earlier and all time.
 
@@ -35,18 +34,12 @@ def series_summary(
     ``lookback_months`` calendar months (an as-of match without tolerance).
 
     The latest date comes from a window over each series, which shares the
-    aggregation's exchange. With ``segmented`` it comes from a partial aggregation
-    joined back instead, so a very long series is never gathered in one task (the
-    adaptive planner splits a skewed join partition).
+    aggregation's exchange.
     """
     key = list(key)
     cols = [*key, "obs_date", "value", "change", "change_pct", "movement", "recency_rank"]
-    if segmented:
-        latest_dates = fact.groupBy(*key).agg(F.max("obs_date").alias("_latest"))
-        f = fact.select(*cols).join(latest_dates, key, "inner")
-    else:
-        latest = F.max("obs_date").over(Window.partitionBy(*key))
-        f = fact.select(*cols, latest.alias("_latest"))
+    latest = F.max("obs_date").over(Window.partitionBy(*key))
+    f = fact.select(*cols, latest.alias("_latest"))
     in_trail = F.col("obs_date") > F.date_sub(F.col("_latest"), trailing_days)
     in_past = F.col("obs_date") <= F.add_months(F.col("_latest"), -lookback_months)
     rank = F.col("recency_rank")

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.session import checkpoint_root
+
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """``df`` with a 1-based ``name`` column giving each row's place in ``order``.
@@ -25,6 +27,9 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     tagged = sorted_rows.select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
     )
+    # Both uses below must see the same partitions, so the sorted rows are stored once.
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint()
     first_id = tagged.groupBy("_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     offsets = first_id.select(
         "_pid",

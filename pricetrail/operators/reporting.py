@@ -18,10 +18,6 @@ FLAT_RANGE = 0.005
 ALL_MONTHS = "all"
 
 
-class DuplicateGrainError(ValueError):
-    """Raised when a series holds two values for one date where one is required."""
-
-
 def recent_periods(annual: DataFrame, n: int = 5) -> DataFrame:
     """Annual rows of the last ``n`` calendar years, counted back from the table's newest year."""
     newest = annual.agg(F.max("year")).first()[0]
@@ -76,41 +72,40 @@ def conflicting_duplicates(obs: DataFrame, key: Sequence[str] = ("series",)) ->
     )
 
 
-def require_unique_grain(obs: DataFrame, key: Sequence[str]) -> None:
-    """Raise :class:`DuplicateGrainError` if any series holds two values for one date."""
-    n = conflicting_duplicates(obs, key).limit(1).count()
-    if n:
-        raise DuplicateGrainError("a series holds more than one value for a date; the grain check must pass first")
-
-
 def pivot_series(obs: DataFrame, series: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Long to wide: one row per (keys, obs_date), one column per series, NULL where absent.
 
-    Requires one value per series and date; raises otherwise.
+    Where a series holds several values for a date, the greatest counts and
+    ``conflicts`` names the series.
     """
     keys = list(keys)
-    require_unique_grain(obs, [*keys, "series"])
-    wide = obs.groupBy(*keys, "obs_date").pivot("series", list(series)).agg(F.first("value"))
-    return wide.select(*keys, "obs_date", *[F.col(f"`{s}`") for s in series])
+    name, value = F.col("series"), F.col("value")
+    highest = [F.max(F.when(name == s, value)).alias(s) for s in series]
+    lowest = [F.min(F.when(name == s, value)).alias(f"_low_{s}") for s in series]
+    wide = obs.groupBy(*keys, "obs_date").agg(*highest, *lowest)
+    clashes = F.array_compact(F.array(*[F.when(F.col(f"`{s}`") != F.col(f"`_low_{s}`"), F.lit(s)) for s in sorted(series)]))
+    return wide.select(*keys, "obs_date", *[F.col(f"`{s}`") for s in series], clashes.alias("conflicts"))
 
 
 def aligned_series(obs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per series, its values on one shared ascending date axis per ``keys`` group, NULL where absent.
 
-    The axis of a group is bounded by its time span, not by the data volume. Both
-    the axis and the per-series maps come from one aggregation of the rows.
-    Requires one value per series and date; raises otherwise.
+    The axis of a group is bounded by its time span, not by the data volume. Where a
+    series holds several values for a date, the greatest counts and ``conflict_dates``
+    lists the date.
     """
     keys = list(keys)
-    require_unique_grain(obs, [*keys, "series"])
-    per_series = obs.groupBy(*keys, "series").agg(
-        F.map_from_entries(F.collect_list(F.struct("obs_date", "value"))).alias("_by_date")
+    by_date = obs.groupBy(*keys, "series", "obs_date").agg(F.max("value").alias("value"), F.min("value").alias("_low"))
+    clash = F.when(F.col("value") != F.col("_low"), F.col("obs_date"))
+    per_series = by_date.groupBy(*keys, "series").agg(
+        F.map_from_entries(F.collect_list(F.struct("obs_date", "value"))).alias("_by_date"),
+        F.array_sort(F.collect_list(clash)).alias("conflict_dates"),
     )
     dates = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.map_keys("_by_date")))))
     axis = per_series.groupBy(*keys).agg(dates.alias("dates"))
     joined = per_series.join(axis, keys) if keys else per_series.crossJoin(F.broadcast(axis))
     values = F.transform(F.col("dates"), lambda d: F.try_element_at(F.col("_by_date"), d))
-    return joined.select(*keys, "series", "dates", values.alias("values"))
+    return joined.select(*keys, "series", "dates", values.alias("values"), "conflict_dates")
 
 
 def pivot_annual(

@@ -14,13 +14,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from pricetrail.operators.marts import annual_stats, series_summary, top_moves
-from pricetrail.operators.segmented import longest_possible_series, segmented_fact
 from pricetrail.operators.series import series_fact
 from pricetrail.operators.staging import stage_series
 from pricetrail.sources.tables import table_path, write_table
 
 MODEL_NAMES = ("raw", "staging", "fact", "summary", "annual", "moves")
-HOT_SERIES_ROWS = 2_000_000
 
 
 @dataclass
@@ -28,28 +26,18 @@ class SeriesModels:
     """Lazy model plans over one wide source.
 
     ``keys`` are grain columns besides the series name (``outlet_id`` for an outlet
-    feed, none for a national source). When some series could hold more than
-    ``hot_series_rows`` rows (judged from the raw rows per grain key, reading only
-    the key columns), the fact and summary use the segmented forms, which never
-    gather one series in a single task; ``None`` always uses the plain window.
+    feed, none for a national source). ``date_column``, ``kind_column`` and
+    ``kind_value`` say how the source names its dates and marks its price levels.
     """
 
     raw: DataFrame
     keys: Sequence[str] = ()
     exclude: Sequence[str] = ("date", "series_type")
-    hot_series_rows: int | None = HOT_SERIES_ROWS
+    date_column: str = "date"
+    kind_column: str | None = "series_type"
+    kind_value: str = "level"
     _cache: dict = field(default_factory=dict, repr=False)
 
-    @property
-    def segmented(self) -> bool:
-        if "segmented" not in self._cache:
-            limit = self.hot_series_rows
-            # the total row count bounds every series and is cheap; look per key only above the limit
-            self._cache["segmented"] = (
-                limit is not None and self.raw.count() > limit and longest_possible_series(self.raw, self.keys) > limit
-            )
-        return self._cache["segmented"]
-
     @property
     def key(self) -> list[str]:
         return [*self.keys, "series"]
@@ -57,20 +45,21 @@ class SeriesModels:
     @property
     def staging(self) -> DataFrame:
         if "staging" not in self._cache:
-            self._cache["staging"] = stage_series(self.raw, keys=self.keys, exclude=self.exclude)
+            self._cache["staging"] = stage_series(
+                self.raw, self.keys, self.date_column, self.kind_column, self.kind_value, self.exclude
+            )
         return self._cache["staging"]
 
     @property
     def fact(self) -> DataFrame:
         if "fact" not in self._cache:
-            build = segmented_fact if self.segmented else series_fact
-            self._cache["fact"] = build(self.staging, key=self.key)
+            self._cache["fact"] = series_fact(self.staging, key=self.key)
         return self._cache["fact"]
 
     @property
     def summary(self) -> DataFrame:
         if "summary" not in self._cache:
-            self._cache["summary"] = series_summary(self.fact, key=self.key, segmented=self.segmented)
+            self._cache["summary"] = series_summary(self.fact, key=self.key)
         return self._cache["summary"]
 
     @property
@@ -104,7 +93,7 @@ class SeriesModels:
         counts = {}
         if "raw" in names:
             self.raw = write_table(self.raw, table_path(root, "raw"))
-            self._cache = {k: v for k, v in self._cache.items() if k == "segmented"}
+            self._cache = {}
             counts["raw"] = self.raw.count()
         if "fact" in names or "staging" in names:
             self.store_fact(root)
@@ -117,8 +106,3 @@ class SeriesModels:
         rows = [(name, counts[name]) for name in names]
         return self.raw.sparkSession.createDataFrame(rows, "model string, rows bigint")
 
-
-def write_models(wide: DataFrame, out_dir: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Replace the raw, staging, fact, summary, annual and moves tables under ``out_dir``; ``(model, rows)``."""
-    return SeriesModels(wide, keys=keys).build(out_dir)
-

@@ -15,7 +15,7 @@ from pricetrail.functions.schema import detect_measures as _detect
 from pricetrail.functions.schema import series_name
 from pricetrail.functions.timeutil import utc_date
 from pricetrail.operators import asof, diagnostics, outlets, reporting
-from pricetrail.operators.quality import append_history, is_blocked, quality_gate, run_checks
+from pricetrail.operators.quality import Limits, append_history, is_blocked, quality_gate, run_checks
 from pricetrail.plans.models import SeriesModels
 from pricetrail.plans.tables import GRADE_PRICES, source_path, job_workspace
 from pricetrail.sources.tables import read_source, replace_parquet, table_path, write_table
@@ -104,28 +104,30 @@ def _districts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 
-def outlet_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight checks over the staged and fact outlet data as of the feed's newest load.
+def outlet_quality_run(
+    spark: SparkSession, data_dir: str, as_of: _dt.date | None = None, limits: Limits = Limits(), fail_on_error: bool = True
+) -> DataFrame:
+    """The eight checks over the staged and fact outlet data as of ``as_of``, by default the feed's newest load.
 
     Results are appended to the job's check history under one UTC run instant,
     and the gate verdict is written next to them.
     """
     models = outlet_models(spark, data_dir)
     root = job_workspace(spark, data_dir, "outlet", "quality_run")
-    as_of = feed_as_of(models.raw)
+    as_of = as_of or feed_as_of(models.raw)
     models.store_fact(root)
-    results = write_table(run_checks(models.staging, models.fact, OUTLET_KEY, as_of), table_path(root, "results"))
+    results = write_table(run_checks(models.staging, models.fact, OUTLET_KEY, as_of, limits), table_path(root, "results"))
     append_history(results, table_path(root, "history"), OUTLET_DATASET)
-    blocked = is_blocked(results)
+    blocked = fail_on_error and is_blocked(results)
     replace_parquet(spark.createDataFrame([(as_of, blocked)], "as_of date, blocked boolean"), table_path(root, "gate"))
     return results
 
 
-def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_observations(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Staged rows breaking a row-level error rule, with the reason; the rest become the staged table."""
     models = outlet_models(spark, data_dir)
     root = job_workspace(spark, data_dir, "outlet", "quarantine")
-    as_of = feed_as_of(models.raw)
+    as_of = as_of or feed_as_of(models.raw)
     candidates = write_table(models.staging, table_path(root, "candidates"))
     quarantined = write_table(diagnostics.quarantine_reasons(candidates, as_of), table_path(root, "quarantine"))
     write_table(diagnostics.clean_remainder(candidates, as_of), table_path(root, "staging"))
@@ -142,10 +144,10 @@ def reporting_gap_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.reporting_gap_list(outlet_models(spark, data_dir).fact, OUTLET_KEY)
 
 
-def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_series(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Series whose own newest observation is over 21 days old at the feed's newest load."""
     models = outlet_models(spark, data_dir)
-    return diagnostics.stale_series(models.summary, feed_as_of(models.raw), OUTLET_KEY)
+    return diagnostics.stale_series(models.summary, as_of or feed_as_of(models.raw), OUTLET_KEY)
 
 
 def change_row_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +162,7 @@ def change_row_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_year_ago_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row with the same series' value one calendar year earlier."""
     models = outlet_models(spark, data_dir)
-    return asof.year_ago_per_row(models.fact, OUTLET_KEY, segmented=models.segmented)
+    return asof.year_ago_per_row(models.fact, OUTLET_KEY)
 
 
 def outlet_premium_vs_national(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,112 +44,10 @@ def staged_sql(table: str, keys: tuple[str, ...], measures: tuple[str, ...] = OU
     )
 
 
-def fact_sql(keys: tuple[str, ...]) -> str:
-    part = ", ".join([*keys, "series"])
-    key_cols = "".join(f"{k}, " for k in keys)
-    change_pct = ratio_sql(f"100 * ({units_sql('value')} - {units_sql('prev_value')})", units_sql("prev_value"), 3)
-    rolling = f"{ratio_sql('roll_units', 'roll_n', 0)} / 10000"
-    return (
-        "lagged AS (\n"
-        f"  SELECT {key_cols}series, obs_date, value,\n"
-        "    LAG(value) OVER w AS prev_value, LAG(obs_date) OVER w AS prev_date,\n"
-        f"    SUM({units_sql('value')}) OVER (w ROWS BETWEEN 51 PRECEDING AND CURRENT ROW) AS roll_units,\n"
-        "    COUNT(*) OVER (w ROWS BETWEEN 51 PRECEDING AND CURRENT ROW) AS roll_n,\n"
-        f"    ROW_NUMBER() OVER (PARTITION BY {part} ORDER BY obs_date DESC, value DESC) AS recency_rank\n"
-        f"  FROM staged WINDOW w AS (PARTITION BY {part} ORDER BY obs_date, value)\n"
-        "),\n"
-        "fact AS (\n"
-        f"  SELECT {key_cols}series, obs_date, CAST(year(obs_date) AS INTEGER) AS year,\n"
-        "    CAST(month(obs_date) AS INTEGER) AS month, value, prev_value,\n"
-        "    CAST(date_diff('day', prev_date, obs_date) AS INTEGER) AS days_since_prev,\n"
-        "    CAST(value - prev_value AS DECIMAL(10,4)) AS change,\n"
-        f"    {change_pct} AS change_pct,\n"
-        "    CASE WHEN prev_value IS NULL THEN 'first_observation' WHEN value > prev_value THEN 'increase'\n"
-        "         WHEN value < prev_value THEN 'decrease' ELSE 'unchanged' END AS movement,\n"
-        f"    {rolling} AS rolling_avg, CAST(recency_rank AS INTEGER) AS recency_rank\n"
-        "  FROM lagged\n"
-        ")"
-    )
-
-
-def summary_sql(keys: tuple[str, ...]) -> str:
-    key_cols = "".join(f"{k}, " for k in keys)
-    join = " AND ".join(f"f.{k} = l.{k}" for k in [*keys, "series"])
-    lu = units_sql("l.value")
-    return (
-        f"latest AS (SELECT * FROM fact WHERE recency_rank = 1),\n"
-        "hist AS (\n"
-        f"  SELECT {key_cols}series, COUNT(*) AS n_obs, MIN(obs_date) AS first_date, MIN(value) AS all_time_low,\n"
-        "    MAX(value) AS all_time_high, COUNT(*) FILTER (WHERE movement IN ('increase', 'decrease')) AS n_moved\n"
-        f"  FROM fact GROUP BY ALL\n"
-        "),\n"
-        "trail AS (\n"
-        f"  SELECT {''.join(f'f.{k}, ' for k in keys)}f.series, MIN(f.value) AS lo, MAX(f.value) AS hi,\n"
-        f"    SUM({units_sql('f.value')}) AS tu, COUNT(*) AS tn, ANY_VALUE({lu}) AS lu\n"
-        f"  FROM fact f JOIN latest l ON {join} AND f.obs_date > l.obs_date - 364\n"
-        "  GROUP BY ALL\n"
-        "),\n"
-        "ago AS (\n"
-        f"  SELECT {''.join(f'l.{k}, ' for k in keys)}l.series, arg_min(f.value, f.recency_rank) AS value_1y_ago\n"
-        f"  FROM latest l JOIN fact f ON {join} AND f.obs_date <= CAST(l.obs_date - INTERVAL 1 YEAR AS DATE)\n"
-        "  GROUP BY ALL\n"
-        ")\n"
-        f"SELECT {''.join(f'l.{k}, ' for k in keys)}l.series, l.obs_date AS latest_date, l.value AS latest_value,\n"
-        "  l.change AS latest_change, l.change_pct AS latest_change_pct, l.movement AS latest_movement,\n"
-        f"  t.lo AS trailing_low, t.hi AS trailing_high, {ratio_sql('t.tu', 't.tn', 0)} / 10000 AS trailing_avg,\n"
-        f"  {ratio_sql('100 * (t.lu * t.tn - t.tu)', 't.tu', 2)} AS pct_vs_trailing_avg,\n"
-        "  a.value_1y_ago,\n"
-        f"  {ratio_sql(f'100 * ({lu} - {units_sql('a.value_1y_ago')})', units_sql('a.value_1y_ago'), 2)} AS yoy_pct,\n"
-        "  h.all_time_low, h.all_time_high, h.first_date, h.n_obs, h.n_moved,\n"
-        f"  {ratio_sql('100 * h.n_moved', 'h.n_obs - 1', 1)} AS pct_moved\n"
-        "FROM latest l\n"
-        f"JOIN hist h USING ({', '.join([*keys, 'series'])})\n"
-        f"JOIN trail t USING ({', '.join([*keys, 'series'])})\n"
-        f"LEFT JOIN ago a USING ({', '.join([*keys, 'series'])})"
-    )
-
-
-def annual_sql(keys: tuple[str, ...]) -> str:
-    key_cols = "".join(f"{k}, " for k in keys)
-    ou, cu = units_sql("arg_max(value, recency_rank)"), units_sql("arg_min(value, recency_rank)")
-    return (
-        f"SELECT {key_cols}series, year, COUNT(*) AS n_obs,\n"
-        f"  {ratio_sql(f'SUM({units_sql('value')})', 'COUNT(*)', 0)} / 10000 AS avg_value,\n"
-        "  MIN(value) AS min_value, MAX(value) AS max_value, CAST(MAX(value) - MIN(value) AS DECIMAL(10,4)) AS value_range,\n"
-        "  ROUND(STDDEV_SAMP(value), 4) AS volatility,\n"
-        "  arg_max(value, recency_rank) AS open_value, arg_min(value, recency_rank) AS close_value,\n"
-        "  CAST(arg_min(value, recency_rank) - arg_max(value, recency_rank) AS DECIMAL(10,4)) AS net_change,\n"
-        f"  {ratio_sql(f'100 * ({cu} - {ou})', ou, 2)} AS net_change_pct,\n"
-        "  COUNT(*) FILTER (WHERE movement = 'increase') AS n_up,\n"
-        "  COUNT(*) FILTER (WHERE movement = 'decrease') AS n_down,\n"
-        "  COUNT(*) FILTER (WHERE movement = 'unchanged') AS n_flat\n"
-        "FROM fact GROUP BY ALL"
-    )
-
-
-def moves_sql(keys: tuple[str, ...]) -> str:
-    key_cols = "".join(f"{k}, " for k in keys)
-    part = ", ".join([*keys, "series"])
-    return (
-        "ranked AS (\n"
-        f"  SELECT {key_cols}series, CAST(ROW_NUMBER() OVER (PARTITION BY {part}\n"
-        "      ORDER BY abs(change) DESC, obs_date DESC, value DESC) AS INTEGER) AS move_rank,\n"
-        "    obs_date, prev_value, value, change, change_pct, movement\n"
-        "  FROM fact WHERE change IS NOT NULL AND change <> 0\n"
-        ")\n"
-        "SELECT * FROM ranked WHERE move_rank <= 5"
-    )
-
-
 OUTLET = ("outlet_id",)
 OUTLET_STAGED_CTE = staged_sql("outlet_prices", OUTLET)
-_OUTLET_FACT = f"{OUTLET_STAGED_CTE},\n{fact_sql(OUTLET)}"
 
 STAGE_OUTLET_SERIES_SQL = f"WITH {OUTLET_STAGED_CTE}\nSELECT * FROM staged"
-SERIES_FACT_SQL = f"WITH {_OUTLET_FACT}\nSELECT * FROM fact"
-SERIES_SUMMARY_SQL = f"WITH {_OUTLET_FACT},\n{summary_sql(OUTLET)}"
-ANNUAL_STATS_SQL = f"WITH {_OUTLET_FACT}\n{annual_sql(OUTLET)}"
-TOP_MOVES_SQL = f"WITH {_OUTLET_FACT},\n{moves_sql(OUTLET)}"
 
 
 _NATIONAL_MEASURES = ("ron95", "ron97", "diesel", "diesel_east", "ron95_capped", "diesel_fleet")
@@ -158,12 +56,7 @@ _NEWEST_SNAPSHOT = (
     "WHERE snapshot_date = (SELECT max(snapshot_date) FROM grade_price_snapshots))"
 )
 _NATIONAL_STAGED = staged_sql(_NEWEST_SNAPSHOT, (), _NATIONAL_MEASURES)
-_NATIONAL_FACT = f"{_NATIONAL_STAGED},\n{fact_sql(())}"
 
-NATIONAL_SERIES_FACT_SQL = f"WITH {_NATIONAL_FACT}\nSELECT * FROM fact"
-NATIONAL_SERIES_SUMMARY_SQL = f"WITH {_NATIONAL_FACT},\n{summary_sql(())}"
-NATIONAL_ANNUAL_STATS_SQL = f"WITH {_NATIONAL_FACT}\n{annual_sql(())}"
-NATIONAL_TOP_MOVES_SQL = f"WITH {_NATIONAL_FACT},\n{moves_sql(())}"
 
 DISTRICT_CTE = (
     "district_counts AS (SELECT outlet_id, district, COUNT(*) AS n FROM outlet_prices "
@@ -224,110 +117,9 @@ SNAPSHOT_PROFILE_SQL = (
     "FROM grade_price_snapshots GROUP BY ALL"
 )
 
-ASOF_YEAR_AGO_PER_ROW_SQL = (
-    f"WITH {_OUTLET_FACT},\n"
-    "probes AS (SELECT outlet_id, series, recency_rank, obs_date, value,\n"
-    "  CAST(obs_date - INTERVAL 1 YEAR AS DATE) AS probe_date FROM fact),\n"
-    "matched AS (\n"
-    "  SELECT p.outlet_id, p.series, p.recency_rank, arg_min(f.obs_date, f.recency_rank) AS date_1y_ago,\n"
-    "    arg_min(f.value, f.recency_rank) AS value_1y_ago\n"
-    "  FROM probes p JOIN fact f ON f.outlet_id = p.outlet_id AND f.series = p.series AND f.obs_date <= p.probe_date\n"
-    "  GROUP BY ALL\n"
-    ")\n"
-    "SELECT p.*, m.date_1y_ago, m.value_1y_ago,\n"
-    f"  {ratio_sql(f'100 * ({units_sql('p.value')} - {units_sql('m.value_1y_ago')})', units_sql('m.value_1y_ago'), 2)}"
-    " AS yoy_pct\n"
-    "FROM probes p LEFT JOIN matched m USING (outlet_id, series, recency_rank)"
-)
-
 
-_OUTLET_SUMMARY = f"{_OUTLET_FACT},\nsummary AS (\nWITH {summary_sql(OUTLET)}\n)"
-_OUTLET_MOVES = f"{_OUTLET_FACT},\nmoves AS (\nWITH {moves_sql(OUTLET)}\n)"
 _FEED_AS_OF = "(SELECT CAST(max(timezone('UTC', ingested_at)) AS DATE) FROM outlet_prices)"
 
-DISTRICT_BREADTH_SQL = (
-    f"WITH {_OUTLET_SUMMARY},\n{DISTRICT_CTE}\n"
-    "SELECT d.district, s.series, COUNT(*) AS n_outlets,\n"
-    "  COUNT(*) FILTER (WHERE CAST(s.latest_value AS DOUBLE) > s.trailing_avg) AS n_above,\n"
-    "  COUNT(*) FILTER (WHERE CAST(s.latest_value AS DOUBLE) < s.trailing_avg) AS n_below,\n"
-    "  MAX(s.latest_date) AS latest_date\n"
-    "FROM summary s JOIN districts d USING (outlet_id) GROUP BY ALL"
-)
-
-CHEAPEST_OUTLETS_SQL = (
-    f"WITH {_OUTLET_SUMMARY},\n{DISTRICT_CTE},\n"
-    "ranked AS (SELECT d.district, s.series, CAST(ROW_NUMBER() OVER (PARTITION BY d.district, s.series\n"
-    "    ORDER BY s.latest_value, s.outlet_id) AS INTEGER) AS price_rank, s.outlet_id, s.latest_value, s.latest_date\n"
-    "  FROM summary s JOIN districts d USING (outlet_id))\n"
-    "SELECT * FROM ranked WHERE price_rank <= 3"
-)
-
-RANGE_POSITION_SQL = (
-    f"WITH {_OUTLET_SUMMARY}\n"
-    "SELECT outlet_id, series, CAST(trailing_high - trailing_low AS DOUBLE) < 0.005 AS is_flat,\n"
-    "  CASE WHEN CAST(trailing_high - trailing_low AS DOUBLE) < 0.005 THEN 0.5 ELSE\n"
-    "    CAST(latest_value - trailing_low AS DOUBLE) / CAST(trailing_high - trailing_low AS DOUBLE) END AS position,\n"
-    "  CASE WHEN CAST(trailing_high - trailing_low AS DOUBLE) < 0.005 THEN 0.5 ELSE\n"
-    "    (trailing_avg - CAST(trailing_low AS DOUBLE)) / CAST(trailing_high - trailing_low AS DOUBLE) END AS avg_position\n"
-    "FROM summary"
-)
-
-HEADLINE_BREADTH_SQL = (
-    f"WITH {_OUTLET_SUMMARY}\n"
-    "SELECT MAX(latest_date) AS latest_date, COUNT(*) AS n_series,\n"
-    "  COUNT(*) FILTER (WHERE CAST(latest_value AS DOUBLE) > trailing_avg) AS n_above,\n"
-    "  COUNT(*) FILTER (WHERE CAST(latest_value AS DOUBLE) < trailing_avg) AS n_below\n"
-    "FROM summary"
-)
-
-LATEST_MOVERS_SQL = (
-    f"WITH {_OUTLET_SUMMARY}\n"
-    "SELECT outlet_id, series, latest_date, latest_value, latest_change, latest_change_pct FROM summary\n"
-    "WHERE latest_change IS NOT NULL AND latest_change <> 0"
-)
-
-STEADIEST_SERIES_SQL = (
-    f"WITH {_OUTLET_SUMMARY}\n"
-    "SELECT outlet_id, arg_min(series, (pct_moved IS NULL, pct_moved, series)) AS series,\n"
-    "  arg_min(pct_moved, (pct_moved IS NULL, pct_moved, series)) AS pct_moved\n"
-    "FROM summary GROUP BY ALL"
-)
-
-OUTLET_PREMIUM_VS_NATIONAL_SQL = (
-    f"WITH {_OUTLET_SUMMARY},\n"
-    + staged_sql("grade_prices", (), _NATIONAL_MEASURES)
-    .replace("src AS", "nsrc AS", 1)
-    .replace("FROM src", "FROM nsrc")
-    .replace("cells AS", "ncells AS", 1)
-    .replace("FROM cells", "FROM ncells")
-    .replace("staged AS", "nstaged AS", 1)
-    + ",\n"
-    "matched AS (SELECT s.outlet_id, s.series, arg_max(n.obs_date, (n.obs_date, n.value)) AS national_date,\n"
-    "    arg_max(n.value, (n.obs_date, n.value)) AS national_value\n"
-    "  FROM summary s JOIN nstaged n ON n.series = s.series AND n.obs_date <= s.latest_date GROUP BY ALL)\n"
-    "SELECT s.outlet_id, s.series, s.latest_date, s.latest_value, m.national_date, m.national_value,\n"
-    "  CAST(s.latest_value - m.national_value AS DECIMAL(10,4)) AS premium,\n"
-    f"  {ratio_sql(f'100 * ({units_sql('s.latest_value')} - {units_sql('m.national_value')})', units_sql('m.national_value'), 2)}"
-    " AS premium_pct\n"
-    "FROM summary s LEFT JOIN matched m USING (outlet_id, series)"
-)
-
-RECENT_YEARS_SQL = (
-    f"WITH {_OUTLET_FACT},\nannual AS (\n{annual_sql(OUTLET)}\n)\n"
-    "SELECT * FROM annual WHERE year > (SELECT max(year) FROM annual) - 5"
-)
-
-MOVES_LEADERBOARD_SQL = (
-    f"WITH {_OUTLET_MOVES}\n"
-    "SELECT *, ROW_NUMBER() OVER (ORDER BY abs(change) DESC, outlet_id, series, move_rank) AS position\n"
-    "FROM moves WHERE move_rank <= 3"
-)
-
-REPORTING_GAP_LIST_SQL = (
-    f"WITH {_OUTLET_FACT}\n"
-    "SELECT outlet_id, series, obs_date AS gap_end, CAST(obs_date - days_since_prev AS DATE) AS gap_start,\n"
-    "  days_since_prev AS days FROM fact WHERE days_since_prev > 21"
-)
 
 CONFLICTING_DUPLICATES_SQL = (
     f"WITH {OUTLET_STAGED_CTE}\n"
@@ -341,28 +133,6 @@ QUARANTINE_OBSERVATIONS_SQL = (
     f"UNION ALL SELECT *, 'future_date' AS reason FROM staged WHERE obs_date > {_FEED_AS_OF}"
 )
 
-STALE_SERIES_SQL = (
-    f"WITH {_OUTLET_SUMMARY}\n"
-    f"SELECT outlet_id, series, latest_date, CAST(date_diff('day', latest_date, {_FEED_AS_OF}) AS INTEGER) AS days_stale\n"
-    f"FROM summary WHERE date_diff('day', latest_date, {_FEED_AS_OF}) > 21"
-)
-
-CHANGE_ROW_CONSISTENCY_SQL = (
-    f"WITH {_OUTLET_FACT},\n"
-    + staged_sql("outlet_prices", OUTLET)
-    .replace("series_type = 'level'", "series_type = 'change'")
-    .replace("src AS", "csrc AS", 1)
-    .replace("FROM src", "FROM csrc")
-    .replace("cells AS", "ccells AS", 1)
-    .replace("FROM cells", "FROM ccells")
-    .replace("staged AS", "published AS", 1)
-    + ",\n"
-    "single AS (SELECT outlet_id, series, obs_date, COALESCE(ANY_VALUE(change), 0) AS recomputed_change\n"
-    "  FROM fact GROUP BY ALL HAVING COUNT(*) = 1)\n"
-    "SELECT p.outlet_id, p.series, p.obs_date, p.value AS published_change,\n"
-    "  CAST(s.recomputed_change AS DECIMAL(10,4)) AS recomputed_change\n"
-    "FROM published p JOIN single s USING (outlet_id, series, obs_date) WHERE p.value <> s.recomputed_change"
-)
 
 LATEST_CHECK_STATUS_SQL = (
     "WITH newest AS (SELECT dataset, max(run_at) AS run_at FROM check_history GROUP BY ALL)\n"
@@ -416,19 +186,3 @@ SERIES_COVERAGE_SQL = (
     "  COUNT(DISTINCT obs_date) AS n_dates, MIN(obs_date) AS first_date, MAX(obs_date) AS last_date\n"
     "FROM staged GROUP BY ALL"
 )
-
-NATIONAL_CHANGE_CONSISTENCY_SQL = (
-    f"WITH {_NATIONAL_FACT},\n"
-    + staged_sql(_NEWEST_SNAPSHOT, (), _NATIONAL_MEASURES)
-    .replace("series_type = 'level'", "series_type = 'change'")
-    .replace("src AS", "csrc AS", 1)
-    .replace("FROM src", "FROM csrc")
-    .replace("cells AS", "ccells AS", 1)
-    .replace("FROM cells", "FROM ccells")
-    .replace("staged AS", "published AS", 1)
-    + ",\n"
-    "single AS (SELECT series, obs_date, COALESCE(ANY_VALUE(change), 0) AS recomputed_change\n"
-    "  FROM fact GROUP BY ALL HAVING COUNT(*) = 1)\n"
-    "SELECT p.series, p.obs_date, p.value AS published_change, CAST(s.recomputed_change AS DECIMAL(10,4)) AS recomputed_change\n"
-    "FROM published p JOIN single s USING (series, obs_date) WHERE p.value <> s.recomputed_change"
-)

@@ -115,13 +115,14 @@ def publish(
 def publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the gated dashboard datasets for the newest snapshot, checked as of its landing day.
 
-    The recorded national history is carried into the job's own history before the
-    run is appended.
+    The first run carries the recorded national history into the job's own history;
+    every run is appended to it.
     """
     day, models = national_models(spark, data_dir)
     root = job_workspace(spark, data_dir, "national", "publish")
     history_path = table_path(root, "history")
-    write_table(national_history(read_source(spark, source_path(data_dir, CHECK_HISTORY))), history_path)
+    if not snapshots.path_exists(spark, history_path):
+        write_table(national_history(read_source(spark, source_path(data_dir, CHECK_HISTORY))), history_path)
     return publish(
         spark,
         models,

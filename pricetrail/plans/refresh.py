@@ -35,8 +35,8 @@ def weekly_refresh(
 ) -> DataFrame:
     """Run every step for landing day ``day`` and return one ``(step, status, detail)`` row per step.
 
-    The checks run as of ``day``. Report data is written on every run; the
-    dashboard feeds only when no error check failed.
+    The checks run as of ``day``. Report data and dashboard feeds are written only
+    when no error check failed, or when ``fail_on_error`` is off.
     """
     steps = []
     landed = land_snapshot(spark, read_source(spark, source_path), store, day, origin or source_path)
@@ -56,13 +56,12 @@ def weekly_refresh(
         fail_on_error,
     )
     published = [r for r in written.collect() if r["published"]]
-    history = read_source(spark, history_path)
-    report = report_sections(models, read_manifest(spark, store.manifest_path), history)
-    feeds.export_feeds(report, table_path(out_root, "report"))
     steps.append(("check", "blocked" if not published else "passed", history_path))
-    steps.append(("report", "written", ", ".join(sorted(report))))
     if published:
+        report = report_sections(models, read_manifest(spark, store.manifest_path), read_source(spark, history_path))
+        feeds.export_feeds(report, table_path(out_root, "report"))
+        steps.append(("report", "written", ", ".join(sorted(report))))
         steps.append(("publish", "published", ", ".join(f"{r['section']}={r['rows']}" for r in published)))
     else:
-        steps.append(("publish", "blocked", "an error check failed"))
+        steps += [(step, "blocked", "an error check failed") for step in ("report", "publish")]
     return spark.createDataFrame(steps, STEP_SCHEMA)

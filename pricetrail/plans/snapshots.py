@@ -31,10 +31,11 @@ def snapshot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations added or removed between consecutive landed snapshots."""
+    landed = _snapshots(spark, data_dir)
     staged = stage_series(
-        _snapshots(spark, data_dir), keys=[snap.SNAPSHOT_COLUMN], exclude=("date", "series_type")
+        landed, keys=[snap.SNAPSHOT_COLUMN], exclude=("date", "series_type")
     )
-    return snap.snapshot_revisions(staged)
+    return snap.snapshot_revisions(staged, landed)
 
 
 def manifest_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,3 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_day(spark: SparkSession, data_dir: str) -> str:
     return _snapshots(spark, data_dir).agg(F.max(snap.SNAPSHOT_COLUMN)).first()[0]
 
-
-def source_file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Byte-level SHA-256 of the national source and snapshot files, to tell whether they changed."""
-    return snap.file_fingerprint(spark, data_dir, "grade_price*.parquet")

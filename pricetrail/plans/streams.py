@@ -7,16 +7,22 @@ so rerunning a job resumes from its checkpoint and leaves the result unchanged.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.plans.outlet import OUTLET_KEYS, feed_as_of, outlet_feed
-from pricetrail.plans.tables import OUTLET_PRICES, job_workspace
+from pricetrail.plans.tables import OUTLET_PRICES, job_workspace, source_path
 from pricetrail.streaming import feed as streams
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's files as they arrive; the table is one file or a folder of part files."""
     schema = outlet_feed(spark, data_dir).schema
-    return streams.read_feed_stream(spark, data_dir, schema, file_pattern=f"{OUTLET_PRICES}.parquet", max_files_per_trigger=1)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_path(data_dir, OUTLET_PRICES))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return streams.read_feed_stream(spark, source_path(data_dir, OUTLET_PRICES), schema)
+    return streams.read_feed_stream(spark, data_dir, schema, file_pattern=f"{OUTLET_PRICES}.parquet")
 
 
 def stream_stage_outlet_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +41,12 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_latest(spark, f"{root}/latest")
 
 
-def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running row-level check counts over the streamed staged feed, as of the feed's newest load."""
-    root = job_workspace(spark, data_dir, "outlet", "stream_quality")
-    as_of = feed_as_of(outlet_feed(spark, data_dir))
+def stream_quality_counts(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Row-level check counts over the streamed staged feed on day ``as_of``, by default that of its newest load."""
+    root = job_workspace(spark, data_dir, "outlet", "stream_quality_by_date")
     q = streams.start_quality_counts(
-        _feed_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint", as_of, OUTLET_KEYS
+        _feed_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint", OUTLET_KEYS
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/counts")
+    as_of = as_of or feed_as_of(outlet_feed(spark, data_dir))
+    return streams.quality_rows(spark.read.parquet(f"{root}/counts"), as_of)

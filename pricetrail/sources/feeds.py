@@ -14,7 +14,22 @@ class ReadOnlyQueryError(ValueError):
     """Raised when ad hoc SQL is not a single read-only query."""
 
 
-_READ_ONLY_STARTS = ("select", "with", "values", "table", "from")
+def _is_query(plan) -> bool:
+    """Whether a parsed statement and all its parts only read."""
+    kinds = {c.getSimpleName() for c in _classes(plan.getClass())}
+    children = plan.children()
+    return not kinds & {"Command", "ParsedStatement", "InsertIntoDir"} and all(
+        _is_query(children.apply(i)) for i in range(children.size())
+    )
+
+
+def _classes(kind):
+    """A Java class with all that it extends and implements."""
+    while kind is not None:
+        yield kind
+        for face in kind.getInterfaces():
+            yield from _classes(face)
+        kind = kind.getSuperclass()
 
 
 def export_feeds(sections: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
@@ -28,6 +43,7 @@ def export_feeds(sections: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
         spark = df.sparkSession
         path = f"{out_dir.rstrip('/')}/{name}"
         ensure_replaceable(spark, path)
+        mark(spark, path)
         (
             df.write.mode("overwrite")
             .option("ignoreNullFields", "false")
@@ -35,7 +51,6 @@ def export_feeds(sections: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ssXXX")
             .json(path)
         )
-        mark(spark, path)
         written.append((name, spark.read.text(path).count(), path))
     if spark is None:
         raise ValueError("no sections to export")
@@ -63,7 +78,7 @@ def query_models(spark: SparkSession, tables: Mapping[str, str], sql: str) -> Da
     are refused, since Spark runs DDL and DML eagerly.
     """
     text = sql.strip().rstrip(";").strip()
-    if ";" in text or not text.lower().startswith(_READ_ONLY_STARTS):
+    if not _is_query(spark._jsparkSession.sessionState().sqlParser().parsePlan(text)):
         raise ReadOnlyQueryError("only a single SELECT or WITH query is allowed")
     for name, path in tables.items():
         spark.read.parquet(path).createOrReplaceTempView(name)

@@ -301,6 +301,15 @@ class SnapshotStore:
         return latest_snapshot(spark, self.data_path)
 
 
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds files of a write that came to its end."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+    return "_temporary" not in names and any(not n.startswith(("_", ".")) for n in names)
+
+
 def needs_landing(current: DataFrame, snapshot_date: str, origin: str, force: bool) -> bool:
     """Land when forced, when the day has no entry, or when a live origin replaces a sample."""
     if force:
@@ -322,12 +331,14 @@ def land_snapshot(
 ) -> bool:
     """Land ``source`` as the full copy for ``snapshot_date``; return whether it was landed.
 
-    A finished same-day landing is skipped unless forced or replaced by a live
+    A finished same-day landing, one with both an entry and all its data, is skipped unless forced or replaced by a live
     origin. An empty source is refused with :class:`EmptySourceError` before anything
     is written. Data is written first, the manifest entry last.
     """
     _dt.date.fromisoformat(snapshot_date)
-    if not needs_landing(store.manifest(spark), snapshot_date, origin, force):
+    if has_data(spark, store.partition_path(snapshot_date)) and not needs_landing(
+        store.manifest(spark), snapshot_date, origin, force
+    ):
         return False
     if source.isEmpty():
         raise EmptySourceError(f"refusing to land an empty source as {snapshot_date}")
@@ -341,15 +352,16 @@ def land_snapshot(
     return True
 
 
-def snapshot_revisions(staged: DataFrame) -> DataFrame:
+def snapshot_revisions(staged: DataFrame, days: DataFrame) -> DataFrame:
     """Observations added or removed between consecutive snapshots.
 
-    ``staged`` holds ``(snapshot_date, series, obs_date, value)``. Every row is sent
+    ``staged`` holds ``(snapshot_date, series, obs_date, value)`` and ``days`` every
+    landed ``snapshot_date``, also of a snapshot without observations. Every row is sent
     to its own snapshot's pair (as the later side) and to the next snapshot's pair
     (as the earlier side); one aggregation then keeps rows seen on one side only.
     The list of snapshot days is small, so it is broadcast.
     """
-    days = staged.select(SNAPSHOT_COLUMN).distinct()
+    days = days.select(SNAPSHOT_COLUMN).distinct()
     order = Window.orderBy(SNAPSHOT_COLUMN)
     pairs = days.select(
         SNAPSHOT_COLUMN,
@@ -385,7 +397,7 @@ def compact_manifest(spark: SparkSession, log: DataFrame, path: str) -> DataFram
     """Store the current form of a manifest log at ``path``, rewriting only days whose entry changed.
 
     Entries already stored unchanged are left alone; new or replaced days are
-    written with dynamic partition overwrite. Returns the stored manifest.
+    written with dynamic partition overwrite. Returns the stored entries of the log's days.
     """
     current = manifest_current(log)
     if path_exists(spark, path):
@@ -393,17 +405,5 @@ def compact_manifest(spark: SparkSession, log: DataFrame, path: str) -> DataFram
     else:
         changed = current
     manifest_upsert(path, changed)
-    return read_manifest(spark, path)
+    return read_manifest(spark, path).join(current.select("snapshot_date"), "snapshot_date", "left_semi")
 
-
-def file_fingerprint(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
-    """SHA-256 and size of each source file's bytes under ``path``, to tell whether a landed file changed.
-
-    Each file is read whole by one task, so this suits source files rather than
-    large tables; for those, :func:`content_digest` is layout-independent.
-    """
-    reader = spark.read.format("binaryFile")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(path)
-    return files.select("path", F.col("length").alias("bytes"), F.sha2(F.col("content"), 256).alias("sha256"))

@@ -1,7 +1,8 @@
 """Reading sources and writing model tables.
 
 Tables are replaced in full on every run, but only tables this library wrote:
-each written folder gets a marker file, and a folder without one is never
+each written folder gets a marker file beside it, set before the first write, so
+a run that was stopped midway can simply be repeated. A folder without one is never
 overwritten. A path that holds someone else's data raises
 :class:`ForeignPathError` instead of being deleted.
 """
@@ -23,6 +24,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _marker(spark: SparkSession, folder):
+    """The marker's path: a hidden file in the parent folder, which replacing the table leaves alone."""
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder.getParent(), f"{MARKER}.{folder.getName()}")
+
+
 def ensure_replaceable(spark: SparkSession, path: str) -> None:
     """Allow replacing ``path`` only if it is absent, empty, or marked as written by this library."""
     fs, p = _fs(spark, path)
@@ -31,16 +37,16 @@ def ensure_replaceable(spark: SparkSession, path: str) -> None:
     if fs.getFileStatus(p).isDirectory():
         if len(fs.listStatus(p)) == 0:
             return
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, MARKER)
-        if fs.exists(marker):
+        inside = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, MARKER)
+        if fs.exists(_marker(spark, p)) or fs.exists(inside):
             return
     raise ForeignPathError(f"refusing to replace {path}: it was not written by pricetrail")
 
 
 def mark(spark: SparkSession, path: str) -> None:
-    """Record that the folder at ``path`` holds a table written by this library."""
+    """Record that the folder at ``path`` belongs to this library; it need not exist yet."""
     fs, p = _fs(spark, path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, MARKER)
+    marker = _marker(spark, p)
     if not fs.exists(marker):
         fs.create(marker, True).close()
 
@@ -57,13 +63,13 @@ def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = N
     """
     spark = df.sparkSession
     ensure_replaceable(spark, path)
+    mark(spark, path)
     writer = df.write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    mark(spark, path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

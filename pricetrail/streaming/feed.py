@@ -88,6 +88,7 @@ def upsert_latest(batch: DataFrame, table_path: str, key: Sequence[str]) -> None
     the files it replaces.
     """
     spark = batch.sparkSession
+    batch = batch.checkpoint()  # it is used three times below
     key = list(key)
     ensure_replaceable(spark, table_path)
     if path_exists(spark, table_path):
@@ -133,20 +134,24 @@ def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).drop("_bucket")
 
 
-def quality_state(feed: DataFrame, as_of: _dt.date, keys: Sequence[str] = ("outlet_id",), limits: Limits = Limits()) -> DataFrame:
-    """Running row-level check counts over the de-duplicated staged stream."""
-    v, d = F.col("value"), F.col("obs_date")
+def quality_state(feed: DataFrame, keys: Sequence[str] = ("outlet_id",), limits: Limits = Limits()) -> DataFrame:
+    """Running counts per date over the de-duplicated staged stream; they do not depend on the day of the check."""
+    v = F.col("value")
     low, high = F.lit(limits.low).cast("decimal(10,4)"), F.lit(limits.high).cast("decimal(10,4)")
-    return staged_stream(feed, keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if((v < low) | (v > high)).alias("out_of_band"),
-        F.count_if(d > F.lit(as_of)).alias("future"),
-        F.max(d).alias("newest"),
+    return staged_stream(feed, keys).groupBy("obs_date").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if((v < low) | (v > high)).alias("out_of_band")
     )
 
 
-def quality_rows(state: DataFrame, as_of: _dt.date, limits: Limits = Limits()) -> DataFrame:
-    """The running counts as ``(check_name, failing_rows, passed)`` rows."""
+def quality_rows(by_date: DataFrame, as_of: _dt.date, limits: Limits = Limits()) -> DataFrame:
+    """The running counts per date as ``(check_name, failing_rows, passed)`` rows of a check on day ``as_of``."""
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    state = by_date.agg(
+        total("n").alias("n"),
+        total("out_of_band").alias("out_of_band"),
+        total(F.when(F.col("obs_date") > F.lit(as_of), F.col("n"))).alias("future"),
+        F.max("obs_date").alias("newest"),
+    )
     stale = F.when(
         F.col("newest").isNotNull() & (F.datediff(F.lit(as_of), F.col("newest")) > limits.max_age_days), 1
     ).otherwise(0)
@@ -164,18 +169,17 @@ def start_quality_counts(
     feed: DataFrame,
     table_path: str,
     checkpoint_path: str,
-    as_of: _dt.date,
     keys: Sequence[str] = ("outlet_id",),
     limits: Limits = Limits(),
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Rewrite the check-count table at ``table_path`` after each micro-batch."""
+    """Rewrite the table of counts per date at ``table_path`` after each micro-batch; see ``quality_rows``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_parquet(quality_rows(batch, as_of, limits), table_path)
+        replace_parquet(batch, table_path)
 
     writer = (
-        quality_state(feed, as_of, keys, limits)
+        quality_state(feed, keys, limits)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(publish)
@@ -183,14 +187,5 @@ def start_quality_counts(
     return _trigger(writer, available_now).start()
 
 
-def empty_quality_rows(spark: SparkSession) -> DataFrame:
-    """Check counts of a stream that has seen no rows yet."""
-    return spark.createDataFrame(
-        [("price_within_plausible_range", 0, True), ("chronological_integrity", 0, True),
-         ("non_empty_fact", 1, False), ("source_freshness", 0, True)],
-        "check_name string, failing_rows bigint, passed boolean",
-    )
-
-
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -74,8 +74,3 @@ def test_single_checks_agree_with_run(models):
     assert got == run
     gate = quality.quality_gate(quality.run_checks(models.staging, models.fact, KEY, as_of)).first()
     assert gate.blocked == quality.is_blocked(quality.run_checks(models.staging, models.fact, KEY, as_of))
-
-
-def test_file_fingerprint(spark, data_root):
-    rows = snapshots.file_fingerprint(spark, os.path.join(data_root, "sf0.001"), "grade_prices.parquet").collect()
-    assert len(rows) == 1 and len(rows[0].sha256) == 64 and rows[0].bytes > 0

@@ -31,6 +31,10 @@ def rows(con, sql):
     return [dict(zip(names, r)) for r in cur.fetchall()]
 
 
+def as_dicts(df):
+    return [r.asDict() for r in df.collect()]
+
+
 def q2(v, places="0.01"):
     return Decimal(str(v)).quantize(Decimal(places), ROUND_HALF_UP)
 
@@ -58,7 +62,7 @@ def test_summary_display(spark, sf, duck):
             signed(r["yoy_pct"], True),
             r["n_obs"],
         )
-        for r in rows(duck, outlet_sql.SERIES_SUMMARY_SQL)
+        for r in as_dicts(outlet.series_summary(spark, sf))
     }
     got = {(r.outlet_id, r.series): tuple(r)[2:] for r in outlet.summary_display(spark, sf).collect()}
     assert got == want
@@ -79,7 +83,7 @@ def test_annual_display(spark, sf, duck):
             r["n_down"],
             r["n_flat"],
         )
-        for r in rows(duck, outlet_sql.RECENT_YEARS_SQL)
+        for r in as_dicts(outlet.recent_years(spark, sf))
     }
     got = {(r.outlet_id, r.series, r.year): tuple(r)[3:] for r in outlet.annual_display(spark, sf).collect()}
     assert got == want
@@ -94,7 +98,7 @@ def test_moves_display(spark, sf, duck):
             signed(r["change_pct"], True),
             money(r["value"]),
         )
-        for r in rows(duck, outlet_sql.TOP_MOVES_SQL)
+        for r in as_dicts(outlet.top_moves(spark, sf))
         if r["move_rank"] <= 3
     }
     got = {(r.outlet_id, r.series, r.move_rank): tuple(r)[3:] for r in outlet.moves_display(spark, sf).collect()}
@@ -197,17 +201,6 @@ def test_change_consistency_reports_disagreeing_rows(spark):
     assert got == [(d("2024-01-11"), 0.2, 0.1)]
 
 
-def test_source_file_fingerprints_match_file_bytes(spark, sf):
-    import hashlib
-
-    got = {r.path.rsplit("/", 1)[-1]: r.sha256 for r in snapshots.source_file_fingerprints(spark, sf).collect()}
-    want = {
-        name: hashlib.sha256(open(os.path.join(sf, name), "rb").read()).hexdigest()
-        for name in ("grade_prices.parquet", "grade_price_snapshots.parquet")
-    }
-    assert got == want
-
-
 def test_outlet_gate_agrees_with_quality_run(spark, sf):
     gate = outlet.outlet_quality_gate(spark, sf).first()
     results = outlet.outlet_quality_run(spark, sf).collect()

@@ -22,12 +22,12 @@ def test_pivot_and_aligned_series(spark):
     assert aligned["a"][0] == aligned["b"][0]
 
 
-def test_reshapes_refuse_duplicate_grain(spark):
-    obs = obs_frame(spark, [("a", "2024-01-04", 2.0), ("a", "2024-01-04", 2.1)])
-    with pytest.raises(reporting.DuplicateGrainError):
-        reporting.pivot_series(obs, ["a"])
-    with pytest.raises(reporting.DuplicateGrainError):
-        reporting.aligned_series(obs)
+def test_reshapes_take_the_greatest_value_and_name_conflicts(spark):
+    obs = obs_frame(spark, [("a", "2024-01-04", 2.0), ("a", "2024-01-04", 2.1), ("b", "2024-01-04", 3.0), ("b", "2024-01-11", 3.0)])
+    wide = [(r.a, r.b, r.conflicts) for r in reporting.pivot_series(obs, ["b", "a"]).orderBy("obs_date").collect()]
+    assert wide == [(p(2.1), p(3.0), ["a"]), (None, p(3.0), [])]
+    aligned = {r.series: (r["values"], r.conflict_dates) for r in reporting.aligned_series(obs).collect()}
+    assert aligned == {"a": ([p(2.1), None], [d("2024-01-04")]), "b": ([p(3.0), p(3.0)], [])}
 
 
 def test_range_position_and_flat_range(spark):
@@ -100,6 +100,14 @@ def test_query_models_is_read_only(spark, scratch):
     assert feeds.query_models(spark, {"t": scratch + "/t"}, "SELECT sum(x) AS s FROM t").first().s == 1
     with pytest.raises(feeds.ReadOnlyQueryError):
         feeds.query_models(spark, {"t": scratch + "/t"}, "DROP TABLE t")
+    for sql in (
+        f"FROM t INSERT OVERWRITE DIRECTORY '{scratch}/stolen' USING parquet SELECT x",
+        "WITH u AS (SELECT 1 AS x) INSERT INTO t SELECT x FROM u",
+        "CREATE TABLE u AS SELECT 1 AS x",
+    ):
+        with pytest.raises(feeds.ReadOnlyQueryError):
+            feeds.query_models(spark, {"t": scratch + "/t"}, sql)
+    assert feeds.query_models(spark, {"t": scratch + "/t"}, "WITH u AS (SELECT x FROM t) SELECT max(x) AS m FROM u").first().m == 1
 
 
 def test_aligned_series_per_outlet_axis(spark):

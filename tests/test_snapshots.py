@@ -110,7 +110,7 @@ def test_revisions_between_consecutive_snapshots(spark):
     staged = spark.createDataFrame(rows, "snapshot_date string, series string, obs_date date, value double").withColumn(
         "value", F.col("value").cast("decimal(10,4)")
     )
-    got = sorted((r.snapshot_date, r.prev_snapshot_date, str(r.obs_date), float(r.value), r.change_kind) for r in snap.snapshot_revisions(staged).collect())
+    got = sorted((r.snapshot_date, r.prev_snapshot_date, str(r.obs_date), float(r.value), r.change_kind) for r in snap.snapshot_revisions(staged, staged).collect())
     assert got == [
         ("2024-01-08", "2024-01-01", "2024-01-04", 2.0, "removed"),
         ("2024-01-08", "2024-01-01", "2024-01-04", 2.1, "added"),

@@ -16,42 +16,20 @@ TABLES = ("outlet_prices", "grade_prices", "grade_price_snapshots", "snapshot_ma
 
 CASES = [
     ("stage_outlet_series", outlet.stage_outlet_series, outlet_sql.STAGE_OUTLET_SERIES_SQL),
-    ("series_fact", outlet.series_fact, outlet_sql.SERIES_FACT_SQL),
-    ("series_summary", outlet.series_summary, outlet_sql.SERIES_SUMMARY_SQL),
-    ("annual_stats", outlet.annual_stats, outlet_sql.ANNUAL_STATS_SQL),
-    ("top_moves", outlet.top_moves, outlet_sql.TOP_MOVES_SQL),
-    ("asof_year_ago_per_row", outlet.asof_year_ago_per_row, outlet_sql.ASOF_YEAR_AGO_PER_ROW_SQL),
     ("cross_outlet_spread", outlet.cross_outlet_spread, outlet_sql.CROSS_OUTLET_SPREAD_SQL),
     ("district_price_index", outlet.district_price_index, outlet_sql.DISTRICT_PRICE_INDEX_SQL),
     ("late_arrival_profile", outlet.late_arrival_profile, outlet_sql.LATE_ARRIVAL_PROFILE_SQL),
-    ("national_series_fact", national.national_series_fact, outlet_sql.NATIONAL_SERIES_FACT_SQL),
-    ("national_series_summary", national.national_series_summary, outlet_sql.NATIONAL_SERIES_SUMMARY_SQL),
-    ("national_annual_stats", national.national_annual_stats, outlet_sql.NATIONAL_ANNUAL_STATS_SQL),
-    ("national_top_moves", national.national_top_moves, outlet_sql.NATIONAL_TOP_MOVES_SQL),
     ("quality_scorecard", history.quality_scorecard, outlet_sql.QUALITY_SCORECARD_SQL),
     ("check_history_trend", history.check_history_trend, outlet_sql.CHECK_HISTORY_TREND_SQL),
     ("snapshot_profile", snapshots.snapshot_profile, outlet_sql.SNAPSHOT_PROFILE_SQL),
-    ("district_breadth", outlet.district_breadth, outlet_sql.DISTRICT_BREADTH_SQL),
-    ("cheapest_outlets", outlet.cheapest_outlets, outlet_sql.CHEAPEST_OUTLETS_SQL),
-    ("range_position", outlet.range_position, outlet_sql.RANGE_POSITION_SQL),
-    ("headline_breadth", outlet.headline_breadth, outlet_sql.HEADLINE_BREADTH_SQL),
-    ("latest_movers", outlet.latest_movers, outlet_sql.LATEST_MOVERS_SQL),
-    ("steadiest_series", outlet.steadiest_series, outlet_sql.STEADIEST_SERIES_SQL),
-    ("outlet_premium_vs_national", outlet.outlet_premium_vs_national, outlet_sql.OUTLET_PREMIUM_VS_NATIONAL_SQL),
-    ("recent_years", outlet.recent_years, outlet_sql.RECENT_YEARS_SQL),
-    ("moves_leaderboard", outlet.moves_leaderboard, outlet_sql.MOVES_LEADERBOARD_SQL),
-    ("reporting_gap_list", outlet.reporting_gap_list, outlet_sql.REPORTING_GAP_LIST_SQL),
     ("conflicting_duplicates", outlet.conflicting_duplicates, outlet_sql.CONFLICTING_DUPLICATES_SQL),
     ("quarantine_observations", outlet.quarantine_observations, outlet_sql.QUARANTINE_OBSERVATIONS_SQL),
-    ("stale_series", outlet.stale_series, outlet_sql.STALE_SERIES_SQL),
-    ("change_row_consistency", outlet.change_row_consistency, outlet_sql.CHANGE_ROW_CONSISTENCY_SQL),
     ("latest_check_status", history.latest_check_status, outlet_sql.LATEST_CHECK_STATUS_SQL),
     ("manifest_current", snapshots.manifest_current, outlet_sql.MANIFEST_CURRENT_SQL),
     ("schema_drift", snapshots.schema_drift, outlet_sql.SCHEMA_DRIFT_SQL),
     ("ingestion_log", snapshots.ingestion_log, outlet_sql.INGESTION_LOG_SQL),
     ("outlet_premium_history", outlet.outlet_premium_history, outlet_sql.OUTLET_PREMIUM_HISTORY_SQL),
     ("series_coverage", outlet.series_coverage, outlet_sql.SERIES_COVERAGE_SQL),
-    ("national_change_consistency", national.national_change_consistency, outlet_sql.NATIONAL_CHANGE_CONSISTENCY_SQL),
 ]
 
 

@@ -37,13 +37,13 @@ def test_streams_end_equal_to_batch_and_resume(spark, scratch):
     streams.start_staging(feed(spark, src, schema), scratch + "/staged", scratch + "/ck1").awaitTermination()
     streams.start_latest_prices(feed(spark, src, schema), scratch + "/latest", scratch + "/ck2").awaitTermination()
     as_of = d("2024-01-20")
-    streams.start_quality_counts(feed(spark, src, schema), scratch + "/q", scratch + "/ck3", as_of).awaitTermination()
+    streams.start_quality_counts(feed(spark, src, schema), scratch + "/q", scratch + "/ck3").awaitTermination()
     # stop here, more files arrive, and the queries resume from their checkpoints
     for i, b in enumerate(batches()[2:], start=2):
         write_batch(spark, src, i, b)
     streams.start_staging(feed(spark, src, schema), scratch + "/staged", scratch + "/ck1").awaitTermination()
     streams.start_latest_prices(feed(spark, src, schema), scratch + "/latest", scratch + "/ck2").awaitTermination()
-    streams.start_quality_counts(feed(spark, src, schema), scratch + "/q", scratch + "/ck3", as_of).awaitTermination()
+    streams.start_quality_counts(feed(spark, src, schema), scratch + "/q", scratch + "/ck3").awaitTermination()
 
     batch = stage_series(spark.createDataFrame(all_rows, SCHEMA), keys=["outlet_id"])
     streamed = spark.read.parquet(scratch + "/staged")
@@ -53,11 +53,13 @@ def test_streams_end_equal_to_batch_and_resume(spark, scratch):
     latest = {(r.outlet_id, r.series): (r.latest_date, float(r.latest_value)) for r in streams.read_latest(spark, scratch + "/latest").collect()}
     assert latest == {(1, "ron95"): (d("2024-01-11"), 2.3), (2, "ron95"): (d("2024-01-04"), 2.1)}
 
-    counts = {r.check_name: r.failing_rows for r in spark.read.parquet(scratch + "/q").collect()}
+    counts = {r.check_name: r.failing_rows for r in streams.quality_rows(spark.read.parquet(scratch + "/q"), as_of).collect()}
     assert counts == {
         "price_within_plausible_range": 0,
         "chronological_integrity": 0,
         "non_empty_fact": 0,
         "source_freshness": 0,
     }
+    earlier = {r.check_name: r.failing_rows for r in streams.quality_rows(spark.read.parquet(scratch + "/q"), d("2024-01-05")).collect()}
+    assert earlier["chronological_integrity"] == batch.where(F.col("obs_date") > d("2024-01-05")).count()
     assert spark.read.parquet(scratch + "/staged").where(F.col("obs_date") == d("2023-12-28")).count() == 1
