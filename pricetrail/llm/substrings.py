@@ -267,7 +267,7 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_chunks(batch):
-                texts, spans = part.column("text").to_pylist(), part.column("removed").to_pylist()
+                texts, spans = part.column("text").to_pylist(), part.column("_passages").to_pylist()
                 for k in [k for k, s in enumerate(spans) if s]:
                     words = split_words(part.column("text").slice(k, 1))
                     edges = np.append(words.start, len(words.data))
@@ -281,5 +281,5 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 out = part.select(columns).set_column(columns.index("text"), "text", pa.array(texts, pa.string()))
                 yield out.filter(rows)
 
-    found = passages.where("size(removed) > 0").select("doc_id", "removed")
-    return docs.join(found, "doc_id", "left").select(*columns, "removed").mapInArrow(cut, docs.schema)
+    found = passages.where("size(removed) > 0").select("doc_id", F.col("removed").alias("_passages"))
+    return docs.join(found, "doc_id", "left").select(*columns, "_passages").mapInArrow(cut, docs.schema)
