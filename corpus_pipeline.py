@@ -46,7 +46,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     taken = mix_sources(docs)[0].where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).alias("times"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     copies = F.explode(F.array_repeat(F.lit(True), F.floor(F.col("times") + chance).cast("int")))
-    return docs.join(taken.select("doc_id", copies.alias("copy")), "doc_id").select(*docs.columns)
+    return docs.join(taken.select("doc_id", copies.alias("_copy")), "doc_id").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
