@@ -8,7 +8,8 @@ also knows the stretch of words that alone decided it.
 Every window of words picks one symbol among those whose stretch it holds. Copies of a window pick the
 same one, so texts can share a window only where they share a picked stretch. Neighbouring windows with
 the same pick form a group. Where all texts with a stretch agree on the words of the whole group, the
-group is settled as one; only where they differ, as at the ends of a repeat, are single windows compared.
+group is settled as one; where they differ, as at the ends of a repeat, single windows are compared, and only between the
+earliest texts of each wording.
 """
 
 from __future__ import annotations
@@ -81,6 +82,7 @@ class Symbols:
         name[at] = mix64(name[at] * _PAIR[0] + name[at + 1] * _PAIR[1])
         self.name, self.doc, self.left, self.right = name[~tail], self.doc[~tail], left[~tail], right[~tail]
 
+
 def covered(n: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Which of n places lie in one of the closed ranges."""
     return np.cumsum(np.bincount(low, minlength=n + 1) - np.bincount(high + 1, minlength=n + 1))[:n] > 0
@@ -179,21 +181,27 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                         pick = may_hold(bits, key.view(np.int64))
                         key, begin, end = key[pick], begin[pick], end[pick]
                     owner = words.doc[begin]
-                    row = {"key": key.view(np.int64), "doc_id": part.column("doc_id").to_numpy()[owner]}
-                    if bits is None:
-                        row["whole"] = Stretches(hashes, 1)(begin, end + WINDOW).view(np.int64)
-                    else:
+                    whole = Stretches(hashes, 1)(begin, end + WINDOW).view(np.int64)
+                    row = {"key": key.view(np.int64), "doc_id": part.column("doc_id").to_numpy()[owner], "whole": whole}
+                    if bits is not None:
                         base = words.first[owner]
                         row |= {"begin": pa.array(begin - base, pa.int32()), "end": pa.array(end - base, pa.int32())}
                     yield pa.RecordBatch.from_pydict(row)
 
-        return docs.mapInArrow(read, "key long, doc_id long, " + ("whole long" if bits is None else "begin int, end int"))
+        return docs.mapInArrow(read, "key long, doc_id long, whole long" + ("" if bits is None else ", begin int, end int"))
 
     ends = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("whole").alias("least"), F.max("whole").alias("most")]
     shared = groups(None).groupBy("key").agg(*ends).where("low < high")
     shared = stored(shared.select("key", "low", F.expr("least = most").alias("settled")), "shared")
+    repeated = groups(bitmap(shared.select("key"))).join(shared, "key").where("not settled or doc_id > low")
+    repeated = stored(repeated.drop("low"), "groups")
+    # Of the texts that word a group alike, only the earliest can hold a window that no earlier text has.
+    varied = repeated.where("not settled").drop("settled")
+    wordings = varied.groupBy("key", "whole").agg(F.min("doc_id").alias("low"))
+    varied = varied.join(wordings, ["key", "whole"]).withColumn("settled", F.expr("doc_id > low"))
+    columns = ["doc_id", "begin", "end", "settled"]
     span = F.struct("begin", "end")
-    found = groups(bitmap(shared.select("key"))).join(shared, "key").where("not settled or doc_id > low").groupBy("doc_id")
+    found = repeated.where("settled").select(*columns).union(varied.select(*columns)).groupBy("doc_id")
     found = found.agg(F.collect_list(F.when(F.col("settled"), span)).alias("settled"), F.collect_list(F.when(~F.col("settled"), span)).alias("open"))
     found = stored(found.join(texts.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi"), "found")
     suspects = stored(rows_among(docs, bitmap(found.select("doc_id"))).join(found, "doc_id"), "suspects")
