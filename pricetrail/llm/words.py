@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 #: The same class for Spark SQL and Python patterns.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Bytes of text handled at once; numpy needs about 40 bytes of memory per byte of text.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
