@@ -254,9 +254,8 @@ def quality_scorecard(history: DataFrame) -> DataFrame:
 def latest_check_status(history: DataFrame) -> DataFrame:
     """Every check's result from each dataset's newest run.
 
-    Copies are collapsed first (map-side), the newest run per dataset is a partial
-    aggregation, and the join back is on (dataset, run_at), so neither a dataset
-    holding many runs nor a run logged many times lands whole in one task.
+    The newest run per dataset is a partial aggregation, and only its rows go on to
+    have their copies collapsed.
     """
     rows = latest_run_results(history)
     return rows.select("dataset", "check_name", "run_at", "severity", "failing_rows", "passed")
@@ -264,9 +263,8 @@ def latest_check_status(history: DataFrame) -> DataFrame:
 
 def latest_run_results(history: DataFrame) -> DataFrame:
     """All columns of each dataset's newest run, one row per check."""
-    results = distinct_results(history)
-    newest = results.groupBy("dataset").agg(F.max("run_at").alias("run_at"))
-    return results.join(newest, ["dataset", "run_at"], "left_semi")
+    newest = history.groupBy("dataset").agg(F.max("run_at").alias("run_at"))
+    return distinct_results(history.join(newest, ["dataset", "run_at"], "left_semi"))
 
 
 def check_history_trend(history: DataFrame) -> DataFrame:

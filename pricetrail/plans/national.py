@@ -10,7 +10,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators import diagnostics
-from pricetrail.operators.quality import append_history, is_blocked, run_checks
+from pricetrail.operators.quality import Limits, append_history, is_blocked, run_checks
 from pricetrail.plans.models import SeriesModels
 from pricetrail.plans.tables import GRADE_PRICE_SNAPSHOTS, source_path, job_workspace
 from pricetrail.sources.snapshots import newest_snapshot
@@ -65,26 +65,30 @@ def run_national_checks(
     history_path: str,
     as_of: _dt.date,
     run_at: _dt.datetime | None = None,
+    limits: Limits = Limits(),
+    dataset: str = NATIONAL_DATASET,
 ) -> tuple[DataFrame, bool]:
     """Run the eight checks on stored national models, append them to the history and decide the gate."""
     models.store_fact(root)
-    results = write_table(run_checks(models.staging, models.fact, ["series"], as_of), table_path(root, "quality"))
-    append_history(results, history_path, NATIONAL_DATASET, run_at)
+    results = write_table(run_checks(models.staging, models.fact, ["series"], as_of, limits), table_path(root, "quality"))
+    append_history(results, history_path, dataset, run_at)
     return results, is_blocked(results)
 
 
-def quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight checks on the national models as of the newest snapshot's landing day.
+def quality_run(
+    spark: SparkSession, data_dir: str, as_of: _dt.date | None = None, limits: Limits = Limits(), fail_on_error: bool = True
+) -> DataFrame:
+    """The eight checks on the national models as of ``as_of``, by default the newest snapshot's landing day.
 
     The results are appended to the job's check history and the gate verdict is
     written next to them.
     """
     day, models = national_models(spark, data_dir)
+    as_of = as_of or _dt.date.fromisoformat(day)
     root = job_workspace(spark, data_dir, "national", "quality_run")
-    results, blocked = run_national_checks(
-        spark, models, root, table_path(root, "history"), _dt.date.fromisoformat(day)
-    )
-    replace_parquet(spark.createDataFrame([(day, blocked)], "as_of string, blocked boolean"), table_path(root, "gate"))
+    results, blocked = run_national_checks(spark, models, root, table_path(root, "history"), as_of, limits=limits)
+    gate = [(as_of.isoformat(), blocked and fail_on_error)]
+    replace_parquet(spark.createDataFrame(gate, "as_of string, blocked boolean"), table_path(root, "gate"))
     return results
 
 

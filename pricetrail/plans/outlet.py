@@ -16,6 +16,7 @@ from pricetrail.functions.schema import series_name
 from pricetrail.functions.timeutil import utc_date
 from pricetrail.operators import asof, diagnostics, outlets, reporting
 from pricetrail.operators.quality import Limits, append_history, is_blocked, quality_gate, run_checks
+from pricetrail.operators.staging import stage_series
 from pricetrail.plans.models import SeriesModels
 from pricetrail.plans.tables import GRADE_PRICES, source_path, job_workspace
 from pricetrail.sources.tables import read_source, replace_parquet, table_path, write_table
@@ -211,8 +212,9 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_series_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct outlet grade series and outlets per district."""
-    return outlets.approx_series_count(outlet_models(spark, data_dir).staging, _districts(spark, data_dir))
+    """Distinct outlet grade series and outlets per district."""
+    cells = stage_series(outlet_feed(spark, data_dir), OUTLET_KEYS, dedupe=False)
+    return outlets.approx_series_count(cells, _districts(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,5 +340,7 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: whether the outlet feed's checks block publication, with failed error and warning counts."""
     models = outlet_models(spark, data_dir)
-    results = run_checks(models.staging, models.fact, OUTLET_KEY, feed_as_of(models.raw))
-    return quality_gate(results).select(F.lit(feed_as_of(models.raw)).alias("as_of"), "*")
+    as_of = feed_as_of(models.raw)
+    models.store_fact(job_workspace(spark, data_dir, "outlet", "quality_gate"))
+    results = run_checks(models.staging, models.fact, OUTLET_KEY, as_of)
+    return quality_gate(results).select(F.lit(as_of).alias("as_of"), "*")

@@ -8,11 +8,13 @@ only when the gate is open.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators import quality, reporting
+from pricetrail.operators.quality import Limits
 from pricetrail.plans.models import SeriesModels
 from pricetrail.plans.national import NATIONAL_DATASET, national_models, run_national_checks
 from pricetrail.plans.outlet import outlet_models
@@ -50,8 +52,23 @@ def report_sections(
     }
 
 
+@dataclass(frozen=True)
+class SourceDetails:
+    """Where a source comes from, as the dashboard states it; unknown details are null."""
+
+    publisher: str | None = None
+    catalogue_page: str | None = None
+    url: str | None = None
+    licence: str | None = None
+    cadence: str | None = None
+
+
 def dashboard_sections(
-    models: SeriesModels, manifest_log: DataFrame, results: DataFrame, generated_at: _dt.datetime
+    models: SeriesModels,
+    manifest_log: DataFrame,
+    results: DataFrame,
+    generated_at: _dt.datetime,
+    details: SourceDetails = SourceDetails(),
 ) -> dict[str, DataFrame]:
     """The dashboard's datasets: meta, grades, aligned series, summary, annual, moves and quality."""
     summary = models.summary
@@ -61,6 +78,7 @@ def dashboard_sections(
         F.col("n_snapshots").alias("snapshots"),
         "snapshot_date",
         "is_sample",
+        *[F.lit(text).cast("string").alias(name) for name, text in asdict(details).items()],
     )
     grades = summary.select(F.col("series").alias("key"), F.upper(F.translate("series", "_", " ")).alias("label"))
     positions = reporting.range_position(summary)
@@ -97,17 +115,20 @@ def publish(
     as_of: _dt.date,
     history_path: str,
     fail_on_error: bool = True,
+    limits: Limits = Limits(),
+    details: SourceDetails = SourceDetails(),
+    dataset: str = NATIONAL_DATASET,
 ) -> DataFrame:
     """Check the models, record the run, and export the dashboard sections only if the gate is open.
 
     Returns ``(section, rows, path, published)``; a blocked run writes no section.
     """
-    results, blocked = run_national_checks(spark, models, root, history_path, as_of)
+    results, blocked = run_national_checks(spark, models, root, history_path, as_of, limits=limits, dataset=dataset)
     blocked = blocked and fail_on_error
     names = ("meta", "grades", "series", "summary", "annual", "moves", "quality")
     if blocked:
         return spark.createDataFrame([(n, 0, None, False) for n in names], FEED_SCHEMA)
-    sections = dashboard_sections(models, manifest_log, results, _dt.datetime.now(_dt.timezone.utc))
+    sections = dashboard_sections(models, manifest_log, results, _dt.datetime.now(_dt.timezone.utc), details)
     written = feeds.export_feeds(sections, table_path(root, "feeds"))
     return written.withColumn("published", F.lit(True))
 
