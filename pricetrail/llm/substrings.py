@@ -28,6 +28,8 @@ from pricetrail.llm.words import Stretches, Words, mix64, per_doc, split_words,
 
 WINDOW = 50
 ROUNDS = 5
+#: Tasks over which the rows of a very common wording are dealt.
+SPLITS = 64
 
 _PAIR = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
@@ -170,39 +172,54 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     firsts = texts.groupBy(*content).agg(F.min("doc_id").alias("first_id"))
     texts = stored(texts.join(firsts, content).select("doc_id", "n_words", "sha", "first_id"), "texts")
 
-    def groups(bits: np.ndarray | None) -> DataFrame:
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in text_chunks(batch):
-                    words = split_words(part.column("text"))
-                    hashes = words.hashes()
-                    key, begin, end = window_groups(words, hashes)
-                    if bits is not None:
-                        pick = may_hold(bits, key.view(np.int64))
-                        key, begin, end = key[pick], begin[pick], end[pick]
-                    owner = words.doc[begin]
-                    whole = Stretches(hashes, 1)(begin, end + WINDOW).view(np.int64)
-                    row = {"key": key.view(np.int64), "doc_id": part.column("doc_id").to_numpy()[owner], "whole": whole}
-                    if bits is not None:
-                        base = words.first[owner]
-                        row |= {"begin": pa.array(begin - base, pa.int32()), "end": pa.array(end - base, pa.int32())}
-                    yield pa.RecordBatch.from_pydict(row)
-
-        return docs.mapInArrow(read, "key long, doc_id long, whole long" + ("" if bits is None else ", begin int, end int"))
+    def keyed(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None = None) -> Iterator[tuple[pa.Array, Words, list[np.ndarray]]]:
+        """Per piece of text its doc_ids, its words, and key, first and last window and wording of its groups."""
+        for batch in batches:
+            for part in text_chunks(batch):
+                words = split_words(part.column("text"))
+                hashes = words.hashes()
+                key, begin, end = window_groups(words, hashes)
+                if bits is not None:
+                    pick = may_hold(bits, key.view(np.int64))
+                    key, begin, end = key[pick], begin[pick], end[pick]
+                whole = Stretches(hashes, 1)(begin, end + WINDOW)
+                yield part.column("doc_id"), words, [key.view(np.int64), begin, end, whole.view(np.int64)]
+
+    def keys_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, words, (key, begin, _, whole) in keyed(batches):
+            yield pa.RecordBatch.from_pydict({"key": key, "doc_id": doc_ids.to_numpy()[words.doc[begin]], "whole": whole})
 
     ends = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("whole").alias("least"), F.max("whole").alias("most")]
-    shared = groups(None).groupBy("key").agg(*ends).where("low < high")
-    shared = stored(shared.select("key", "low", F.expr("least = most").alias("settled")), "shared")
-    repeated = groups(bitmap(shared.select("key"))).join(shared, "key").where("not settled or doc_id > low")
-    repeated = stored(repeated.drop("low"), "groups")
+    shared = docs.mapInArrow(keys_only, "key long, doc_id long, whole long").groupBy("key").agg(*ends).where("low < high")
+    shared = stored(shared.select("key", F.expr("least = most").alias("agreed")), "shared")
+    bits = bitmap(shared.select("key"))
+
+    def with_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each wording in a text, however often the text repeats it."""
+        for doc_ids, words, (key, begin, end, whole) in keyed(batches, bits):
+            owner = words.doc[begin]
+            order = np.lexsort((whole, key, owner))
+            alike = [(x[order][1:] == x[order][:-1]) for x in (owner, key, whole)]
+            first = np.flatnonzero(np.append(True, ~np.logical_and.reduce(alike))[: len(order)])
+            row, base = order[first], words.first[owner]
+            spans = pa.StructArray.from_arrays([pa.array((x - base)[order], pa.int32()) for x in (begin, end)], ["begin", "end"])
+            spans = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), spans)
+            yield pa.RecordBatch.from_pydict({"key": key[row], "doc_id": doc_ids.to_numpy()[owner[row]], "whole": whole[row], "spans": spans})
+
+    repeated = docs.mapInArrow(with_places, "key long, doc_id long, whole long, spans array<struct<begin: int, end: int>>")
+    repeated = stored(repeated, "groups")
     # Of the texts that word a group alike, only the earliest can hold a window that no earlier text has.
-    varied = repeated.where("not settled").drop("settled")
-    wordings = varied.groupBy("key", "whole").agg(F.min("doc_id").alias("low"))
-    varied = varied.join(wordings, ["key", "whole"]).withColumn("settled", F.expr("doc_id > low"))
-    columns = ["doc_id", "begin", "end", "settled"]
-    span = F.struct("begin", "end")
-    found = repeated.where("settled").select(*columns).union(varied.select(*columns)).groupBy("doc_id")
-    found = found.agg(F.collect_list(F.when(F.col("settled"), span)).alias("settled"), F.collect_list(F.when(~F.col("settled"), span)).alias("open"))
+    wordings = repeated.groupBy("key", "whole").agg(F.min("doc_id").alias("low"), F.count("*").alias("n"))
+    wordings = stored(wordings.join(shared, "key"), "wordings")
+    # Wordings that fill more than a SPLITS-th of the rows, fewer than SPLITS of them, are dealt over as many tasks.
+    total = wordings.agg(F.sum("n")).first()[0] or 0
+    hot = [r.whole for r in wordings.where(F.col("n") > total / SPLITS).select("whole").collect()]
+    tasks = F.when(F.col("whole").isin(hot), SPLITS).otherwise(1)
+    lows = wordings.select("key", "whole", "low", "agreed", F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task"))
+    found = repeated.withColumn("task", F.pmod(F.xxhash64("doc_id"), tasks).cast("int")).join(lows, ["key", "whole", "task"])
+    found = found.where("not agreed or doc_id > low").groupBy("doc_id")
+    spans = lambda which: F.flatten(F.collect_list(F.when(which, F.col("spans"))))
+    found = found.agg(spans(F.expr("doc_id > low")).alias("settled"), spans(F.expr("doc_id <= low")).alias("open"))
     found = stored(found.join(texts.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi"), "found")
     suspects = stored(rows_among(docs, bitmap(found.select("doc_id"))).join(found, "doc_id"), "suspects")
 
