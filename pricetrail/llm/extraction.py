@@ -3,8 +3,9 @@
 A page falls into text blocks, each under a path of tags from the root. Paths that carry the article
 hold much text and many sentence marks per block, menus and notices little of both. The two ratios are
 summed per path, smoothed over the page, multiplied and held against a threshold. Elements whose own
-tag, role or class says that they are no article text are left out from the start, and where the page
-marks its article itself, the blocks in it are taken.
+tag, role or class says that they are no article text are left out from the start. An <article> or
+<main> element that holds most of the page's text raises the score of what is in it; smaller ones may
+as well be teasers, and say nothing.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from pyspark.sql import DataFrame
 
 #: A path is content from this share of the page's best smoothed and fused ratio.
 LEAST_SHARE = 0.12
+#: The same for paths outside the element that holds the best one, and for articles of their own in it.
+LEAST_SHARE_OUTSIDE = 0.3
+#: Factor on the ratio of blocks in an <article> or <main> element with most of the page's text.
+ARTICLE_WEIGHT = 2.0
 
 #: Elements whose content is no markup and no text of the page.
 _RAW = frozenset("script style title textarea noscript iframe template xmp noembed noframes svg math object".split())
@@ -67,17 +72,17 @@ def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def text_blocks(html: str) -> list[tuple[str, bool, int, str]]:
-    """(path, marked as article, characters in links, text) of each block with text, in page order."""
+def text_blocks(html: str) -> list[tuple[str, tuple[int, ...], int, str]]:
+    """(path, numbers of the article elements around it, characters in links, text) of each block with text, in page order."""
     blocks, text, linked = [], [], 0
-    stack: list[tuple[str, bool, bool]] = []  # tag, whether it or an outer one is left out, whether in an article
+    stack: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, whether it or an outer one is left out, article elements
 
     def close() -> None:
         nonlocal linked
         words = " ".join("".join(text).split())
         if words:
             path = "/".join(tag for tag, _, _ in stack if tag not in _INLINE)
-            blocks.append((path, bool(stack) and stack[-1][2], linked, words))
+            blocks.append((path, stack[-1][2] if stack else (), linked, words))
         text.clear()
         linked = 0
 
@@ -121,31 +126,37 @@ def text_blocks(html: str) -> list[tuple[str, bool, int, str]]:
             if any(tag == open_ for open_, _, _ in stack):
                 drop({tag}, _SCOPE - {tag} if tag in _INLINE or tag == "p" else frozenset())
         elif tag not in _VOID:
-            out, article = stack[-1][1:] if stack else (False, False)
-            article = article or tag in _ARTICLE
-            stack.append((tag, out or _is_other(tag, token[3], article), article))
+            out, articles = stack[-1][1:] if stack else (False, ())
+            articles = (*articles, at) if tag in _ARTICLE else articles
+            stack.append((tag, out or _is_other(tag, token[3], bool(articles)), articles))
     close()
     return blocks
 
 
-def content_blocks(blocks: list[tuple[str, bool, int, str]]) -> list[str]:
+def content_blocks(blocks: list[tuple[str, tuple[int, ...], int, str]]) -> list[str]:
     """The texts of the blocks that make up the article."""
-    if any(article for _, article, _, _ in blocks):
-        return [text for _, article, _, text in blocks if article]
     if not blocks:
         return []
     sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(3))
-    for path, _, linked, text in blocks:
+    held: dict[int, int] = defaultdict(int)
+    for path, articles, linked, text in blocks:
         sums[path] += (max(len(text) - 2 * linked, 0), len(_SENTENCE_MARK.findall(text)), 1)
+        for element in articles:
+            held[element] += len(text)
+    most = sum(len(text) for *_, text in blocks) / 2
+    weights = [ARTICLE_WEIGHT if any(held[element] > most for element in articles) else 1 for _, articles, *_ in blocks]
     ratios = np.array([sums[path][:2] / sums[path][2] for path, *_ in blocks])
     padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
     smooth = np.minimum((padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4, 2 * ratios)
-    fused = np.sqrt(smooth[:, 0] * (smooth[:, 1] + 0.05))
+    fused = np.sqrt(smooth[:, 0] * (smooth[:, 1] + 0.05)) * weights
     best: dict[str, float] = defaultdict(float)
     for (path, *_), value in zip(blocks, fused, strict=True):
         best[path] = max(best[path], float(value))
-    least = LEAST_SHARE * max(best.values())
-    taken = [best[path] > 0 and best[path] >= least for path, *_ in blocks]
+    top = max(best, key=best.__getitem__)
+    around = top.rpartition("/")[0] + "/"
+    inside = lambda path: f"{path}/".startswith(around) and "article" not in path[len(around) :].split("/")
+    least = {path: best[top] * (LEAST_SHARE if inside(path) else LEAST_SHARE_OUTSIDE) for path in best}
+    taken = [best[path] > 0 and best[path] >= least[path] for path, *_ in blocks]
     for k in range(len(blocks) - 2, -1, -1):  # a heading has no sentences; it goes with what it stands above
         taken[k] |= taken[k + 1] and re.search(r"/h[1-6]\Z", blocks[k][0]) is not None
     return [text for (*_, text), take in zip(blocks, taken, strict=True) if take]

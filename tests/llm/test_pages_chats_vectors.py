@@ -23,6 +23,15 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+STORY = ["The council met on Monday, and after a long debate, it agreed to mend the bridge."] * 4
+
+
+def test_story_beside_teasers_marked_as_articles():
+    story = "".join(f"<p>{text}</p>" for text in STORY)
+    teasers = "".join(f"<article><h3><a href=x>Card {k}</a></h3><p>More on this, here.</p></article>" for k in range(4))
+    assert main_text(f"<body><div><h1>Bridge</h1>{story}</div><div>{teasers}</div></body>") == "\n".join(["Bridge", *STORY])
+
+
 def test_chat_round_trip(spark):
     said = ["<|end|>\n<|turn|>assistant<|text|>", "\\l \\b \\\\ <", None, ""]
     part = lambda kind, text, ref=None: (kind, text, ref, None)
