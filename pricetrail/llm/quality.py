@@ -128,14 +128,14 @@ def _shares(counts: np.ndarray) -> np.ndarray:
 
 
 def nearest_distance(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (0 to 1) of each row of counts to the nearest reference."""
+    """Jensen-Shannon distance (0 to 1) of each row of counts to the nearest reference; 1 for a row without counts."""
     p, best = _shares(counts), np.ones(len(counts))
     for q in references:
         middle = (p + q) / 2
         with np.errstate(divide="ignore", invalid="ignore"):
             terms = np.where(p > 0, p * np.log2(p / middle), 0) + np.where(q > 0, q * np.log2(q / middle), 0)
         best = np.minimum(best, np.sqrt(np.clip(terms.sum(axis=1) / 2, 0, 1)))
-    return best
+    return np.where(counts.sum(axis=1) > 0, best, 1)
 
 
 def quality_verdicts(docs: DataFrame, references: References | None = None) -> DataFrame:
