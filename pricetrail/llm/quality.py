@@ -30,8 +30,6 @@ _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
 
 COMMON_WORDS = 40
-#: A word of this share of all of a language's words has it in at least one piece of text as well.
-COMMON_SHARE = 0.004
 MIN_WORDS = 50
 MAX_CLASS_DISTANCE = 0.28
 MAX_WORD_DISTANCE = 0.75
@@ -85,9 +83,8 @@ class References:
 def language_references(docs: DataFrame) -> References:
     """Counts character classes and the most common words of every language over all documents.
 
-    Each piece of text first sums its own words, and passes on those that make up COMMON_SHARE of a
-    language's words there: a word that common overall reaches the share in some piece. What comes to
-    the driver is one row per language and common word.
+    Each piece of text first sums its own words, and Spark adds up these sums, so the result does not
+    depend on how texts fall into pieces. What comes to the driver is one row per language and common word.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,11 +96,10 @@ def language_references(docs: DataFrame) -> References:
                 for k, lang in enumerate(coded.dictionary.to_pylist()):
                     own = code == k
                     found, count = np.unique(hashes[own[doc]], return_counts=True)
-                    common = count >= COMMON_SHARE * count.sum()
-                    keys = np.concatenate([np.arange(CLASSES), found[common].view(np.int64)])
-                    values = np.concatenate([classes[own].sum(axis=0), count[common]])
+                    keys = np.concatenate([np.arange(CLASSES), found.view(np.int64)])
+                    values = np.concatenate([classes[own].sum(axis=0), count])
                     kinds = np.arange(len(keys)) >= CLASSES
-                    yield pa.RecordBatch.from_pydict({"lang": [lang] * len(keys), "is_word": kinds, "key": keys, "n": values})
+                    yield pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(keys)), "is_word": kinds, "key": keys, "n": values})
 
     labelled = docs.select("lang", "text").where("lang is not null and text is not null")
     counted = (
