@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
@@ -33,6 +34,11 @@ GROUPS = 256
 SMALL = SEQUENCE_TOKENS // 16
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CONTROL = {"<|endoftext|>": 50256}
+#: White space beyond ASCII, and control tokens: white space next to these is not cut.
+_JOINT = re.compile(
+    rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80|" + b"|".join(re.escape(x.encode()) for x in _CONTROL)
+)
 #: Units whose tokens a process keeps; then it starts afresh.
 CACHED_UNITS = 2_000_000
 
@@ -43,7 +49,7 @@ class UnitTokens:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=_CONTROL)
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.clear()
@@ -52,13 +58,14 @@ class UnitTokens:
         self.keys, self.place = np.zeros(0, np.uint64), np.zeros((0, 2), np.int64)
         self.tokens = np.zeros(0, np.uint32)
 
-    def encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    def encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, joint: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Tokens of the units data[start:end], how many each has, and the units' order in the tokens.
 
         Words with a space before them do not touch each other's tokens, so they are encoded as one text.
+        `joint` marks units with other white space or control tokens, which stay alone.
         """
         second = data[np.minimum(start + 1, len(data) - 1)]
-        spaced = (data[start] == 32) & (end - start > 1) & (second != 32) & ((second < 9) | (second > 13))
+        spaced = ~joint & (data[start] == 32) & (end - start > 1) & (second != 32) & ((second < 9) | (second > 13))
         order = np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)])
         size = (end - start)[spaced]
         stop = np.cumsum(size)
@@ -66,13 +73,13 @@ class UnitTokens:
         tokens = [np.array(self.encoding.encode_ordinary(joined), np.uint32)]
         count = np.diff(np.searchsorted(np.cumsum(self.sizes[tokens[0]]), stop) + 1, prepend=0).tolist()
         for k in order[len(size) :].tolist():
-            tokens.append(np.array(self.encoding.encode_ordinary(data[start[k] : end[k]].tobytes().decode()), np.uint32))
+            tokens.append(np.array(self.encoding.encode(data[start[k] : end[k]].tobytes().decode(), allowed_special="all"), np.uint32))
             count.append(len(tokens[-1]))
         out = np.empty(len(start), np.int64)
         out[order] = count
         return tokens, out, order
 
-    def look_up(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def look_up(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray, joint: np.ndarray) -> np.ndarray:
         """First token in `tokens` and number of tokens of each unit; `keys` are sorted."""
         if len(self.keys) > CACHED_UNITS:
             self.clear()
@@ -81,7 +88,7 @@ class UnitTokens:
         inside = at < len(self.keys)
         new[inside] = self.keys[at[inside]] != keys[inside]
         if new.any():
-            tokens, count, order = self.encode(data, start[new], end[new])
+            tokens, count, order = self.encode(data, start[new], end[new], joint[new])
             begin = np.empty(len(count), np.int64)
             begin[order] = len(self.tokens) + np.cumsum(count[order]) - count[order]
             self.place = np.insert(self.place, at[new], np.stack([begin, count], axis=1), axis=0)
@@ -95,11 +102,24 @@ class UnitTokens:
 load_units = lru_cache(maxsize=2)(UnitTokens)
 
 
+def _keep_whole(cut: np.ndarray, space: np.ndarray, joints: np.ndarray) -> None:
+    """Takes back the cuts in and around stretches of white space that hold one of `joints` (start, end)."""
+    white = space.copy()
+    for a, b in joints:
+        white[a:b] = True
+    edge = np.flatnonzero(np.diff(np.concatenate([[False], white, [False]]).astype(np.int8)))
+    run = np.unique(np.searchsorted(edge[::2], joints[:, 0], "right") - 1)
+    for a, b in zip(edge[::2][run], edge[1::2][run], strict=True):
+        cut[a : b + 1] = False
+
+
 def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts end to end, each text closed by END_OF_TEXT, and where each text's begin.
 
     The tokenizer never joins a word with what follows the next white space, so texts fall into units:
     a word with one space before it, and any other white space. Each different unit is encoded once.
+    White space that touches other than ASCII white space or a control token stays in one unit with the
+    words around it, as there the tokenizer divides it otherwise.
     """
     units = load_units(path)
     data, at = text_bytes(texts)
@@ -116,11 +136,17 @@ def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     cut[lead[data[lead - 1] != 32]] = True
     gap = space & np.append(True, ~space[:-1])[: len(data)]
     cut[:-1] |= gap
+    joints = np.array([m.span() for m in _JOINT.finditer(data)], np.int64).reshape(-1, 2)
+    if len(joints):
+        _keep_whole(cut, space, joints)
+        cut[at] = True
     start = np.flatnonzero(cut[:-1])
     end = np.append(start[1:], len(data))[: len(start)]
     owner = np.searchsorted(at, start, "right") - 1
     keys, sample, unit = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
-    begin, size = units.look_up(keys, data, start[sample], end[sample])[unit].T
+    joint = np.zeros(len(start), bool)
+    joint[np.searchsorted(start, joints[:, 0], "right") - 1] = True
+    begin, size = units.look_up(keys, data, start[sample], end[sample], joint[sample])[unit].T
 
     per_text = np.bincount(owner, size, len(texts)).astype(np.int64) + 1
     first = np.append(0, np.cumsum(per_text))
