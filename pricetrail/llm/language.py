@@ -22,9 +22,14 @@ WIDTH = 2048
 #: Labelled texts that the centroids are fitted on, in equal parts for all languages.
 SAMPLE_TEXTS = 4000
 CENTROIDS = 4
-#: Cosine to the nearest centroid below which a text is rejected.
-LEAST_COSINE = 0.05
-#: Trigrams without which a text is too short to be called far from every language.
+#: A text is rejected below this share of the cosine that all but LOWEST of its language's texts with as many different trigrams reach.
+LEAST_SHARE = 0.75
+LOWEST = 0.01
+#: Texts of a language that its limits are taken from, and the least number for a length to have a limit of its own.
+LIMIT_TEXTS, LIMIT_LEAST = 400, 20
+#: Limits for texts of LEAST_TRIGRAMS different trigrams or more, of twice as many, and so on.
+LENGTHS = 7
+#: Different trigrams without which a text is too short to be called far from every language.
 LEAST_TRIGRAMS = 20
 UNKNOWN = "und"
 
@@ -62,11 +67,15 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids of length one with the language of each, and the weight of each trigram."""
+    """Centroids of length one with the language of each, the weight of each trigram, and the least cosines.
+
+    `limits` has a row for each centroid and a column for each of LENGTHS lengths.
+    """
 
     langs: list[str]
     centroids: np.ndarray
     weights: np.ndarray
+    limits: np.ndarray
 
     def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest centroid's number and cosine for each row of counts."""
@@ -86,12 +95,37 @@ def cluster(rows: np.ndarray, k: int, turns: int = 10) -> np.ndarray:
     return centroids
 
 
+def length_class(counts: np.ndarray) -> np.ndarray:
+    """The column of `limits` for each row of counts; -1 for very short texts."""
+    distinct = (counts > 0).sum(axis=1)
+    return np.floor(np.log2(np.maximum(distinct, LEAST_TRIGRAMS / 2) / LEAST_TRIGRAMS)).astype(int).clip(max=LENGTHS - 1)
+
+
+def least_cosines(counts: np.ndarray, centroids: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each length the cosine below which a text is far from its language, whose texts have these counts.
+
+    Shorter texts have lower cosines; they are made from longer ones by leaving out trigrams at random.
+    """
+    rng, counts = np.random.default_rng(3), counts[:LIMIT_TEXTS].astype(np.int64)
+    size, rows, length = counts.sum(axis=1), [counts], LEAST_TRIGRAMS
+    while (size > length).any():
+        long = counts[size > length]
+        rows.append(rng.binomial(long, length / long.sum(axis=1, keepdims=True)))
+        length *= 2
+    cosine = np.concatenate([(_unit(np.log1p(x, dtype=np.float32) * weights) @ centroids.T).max(axis=1) for x in rows])
+    column, limits = np.concatenate([length_class(x) for x in rows]), np.zeros(LENGTHS)
+    for k in range(LENGTHS):
+        own = cosine[column == k]
+        limits[k] = LEAST_SHARE * np.quantile(own, LOWEST) if len(own) >= LIMIT_LEAST else limits[max(k - 1, 0)]
+    return limits
+
+
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Fits centroids on about SAMPLE_TEXTS rows of `labelled` (doc_id, text, lang), picked by a hash of doc_id."""
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((0, WIDTH), np.float32), np.ones(WIDTH, np.float32))
+        return LanguageModel([], np.zeros((0, WIDTH), np.float32), np.ones(WIDTH, np.float32), np.zeros((0, LENGTHS)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, SAMPLE_TEXTS / len(sizes) / n)])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * share[F.col("lang")]
 
@@ -106,7 +140,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     weights = (np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     scaled, lang = _unit(np.log1p(counts, dtype=np.float32) * weights), np.array([r.lang for r in rows])
     groups = {name: cluster(scaled[lang == name], CENTROIDS) for name in sorted(set(lang.tolist()))}
-    return LanguageModel([name for name, c in groups.items() for _ in c], np.concatenate(list(groups.values())), weights)
+    limits = [np.tile(least_cosines(counts[lang == name], c, weights), (len(c), 1)) for name, c in groups.items()]
+    return LanguageModel([name for name, c in groups.items() for _ in c], np.concatenate(list(groups.values())), weights, np.concatenate(limits))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -127,7 +162,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 if known.any():
                     counts = trigram_counts(texts.filter(pa.array(known)))
                     best[known], score[known] = model.nearest(counts)
-                    rejected[known] = (score[known] < LEAST_COSINE) & (counts.sum(axis=1) >= LEAST_TRIGRAMS)
+                    length = length_class(counts)
+                    rejected[known] = (score[known] < model.limits[best[known], length]) & (length >= 0)
                 added = [langs.take(pa.array(best)), pa.array(score), pa.array(rejected)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], names=[*names, "lang_pred", "score", "rejected"])
 
