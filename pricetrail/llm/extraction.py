@@ -3,9 +3,10 @@
 A page falls into text blocks, each under a path of tags from the root. Paths that carry the article
 hold much text and many sentence marks per block, menus and notices little of both. The two ratios are
 summed per path, smoothed over the page, multiplied and held against a threshold. Elements whose own
-tag, role or class says that they are no article text are left out from the start. An <article> or
-<main> element that holds most of the page's text raises the score of what is in it; smaller ones may
-as well be teasers, and say nothing.
+tag or role says that they are no article text are left out from the start. An <article> or <main>
+element that holds most of the page's text raises the score of what is in it; smaller ones may as well
+be teasers, and say nothing. Classes and ids that name other parts of a page lower the score, unless
+their element holds most of the text with its headings: then they speak of the layout around it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ LEAST_SHARE = 0.12
 LEAST_SHARE_OUTSIDE = 0.3
 #: Factor on the ratio of blocks in an <article> or <main> element with most of the page's text.
 ARTICLE_WEIGHT = 2.0
+#: Factor on the ratio of blocks in an element whose class or id names a part other than the article.
+MARKED_WEIGHT = 0.05
 
 #: Elements whose content is no markup and no text of the page.
 _RAW = frozenset("script style title textarea noscript iframe template xmp noembed noframes svg math object".split())
@@ -44,6 +47,8 @@ _MARKS = frozenset(
     "aside widget footer masthead comment comments disqus respond replies related recommended share sharing social "
     "newsletter subscribe signup login search toolbar skip".split()
 )
+#: First words of names that tell what an element has beside its text, as in has-sidebar.
+_LAYOUT = frozenset("has no with without".split())
 #: An open element that the start of one of the others ends, as its own end tag may be missing.
 _ENDS = {"body": {"head"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPE = frozenset("ul ol dl table body html article main section div td th blockquote".split())
@@ -52,6 +57,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_HEADING = re.compile(r"/h[1-6]\Z")
 _SENTENCE_MARK = re.compile(r"[.,;:!?、。，！？؟،।]")
 
 
@@ -63,8 +69,6 @@ def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     for m in _ATTRIBUTE.finditer(attributes):
         name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
-        if name in ("class", "id") and not _MARKS.isdisjoint(re.split(r"[\s_-]+", value)):
-            return True
         if (name == "role" and value in _ROLES) or name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
         if name == "style" and re.search(r"display\s*:\s*none", value):
@@ -72,10 +76,23 @@ def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _is_marked(tag: str, attributes: str) -> bool:
+    """Whether an element's class or id names a part other than the article."""
+    if not attributes or tag in ("html", "body", "article", "main"):
+        return False
+    named = (m for m in _ATTRIBUTE.finditer(attributes) if m[1].lower() in ("class", "id"))
+    names = [re.split("[_-]+", name) for m in named for name in (m[2] or m[3] or m[4] or "").lower().split()]
+    return any(words[0] not in _LAYOUT and not _MARKS.isdisjoint(words) for words in names)
+
+
 def text_blocks(html: str) -> list[tuple[str, tuple[int, ...], int, str]]:
-    """(path, numbers of the article elements around it, characters in links, text) of each block with text, in page order."""
+    """(path, telling elements around it, characters in links, text) of each block with text, in page order.
+
+    Telling elements are known by where they begin: <article> and <main> by positive numbers, those with
+    the class or id of another part by negative ones.
+    """
     blocks, text, linked = [], [], 0
-    stack: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, whether it or an outer one is left out, article elements
+    stack: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, whether it or an outer one is left out, telling elements
 
     def close() -> None:
         nonlocal linked
@@ -126,9 +143,12 @@ def text_blocks(html: str) -> list[tuple[str, tuple[int, ...], int, str]]:
             if any(tag == open_ for open_, _, _ in stack):
                 drop({tag}, _SCOPE - {tag} if tag in _INLINE or tag == "p" else frozenset())
         elif tag not in _VOID:
-            out, articles = stack[-1][1:] if stack else (False, ())
-            articles = (*articles, at) if tag in _ARTICLE else articles
-            stack.append((tag, out or _is_other(tag, token[3], bool(articles)), articles))
+            out, telling = stack[-1][1:] if stack else (False, ())
+            marked = _is_marked(tag, token[3])
+            if tag in _ARTICLE or marked:
+                telling = (*telling, at if tag in _ARTICLE else -at)
+            out = out or (marked and tag in _INLINE) or _is_other(tag, token[3], any(x > 0 for x in telling))
+            stack.append((tag, out, telling))
     close()
     return blocks
 
@@ -137,28 +157,36 @@ def content_blocks(blocks: list[tuple[str, tuple[int, ...], int, str]]) -> list[
     """The texts of the blocks that make up the article."""
     if not blocks:
         return []
-    sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(3))
     held: dict[int, int] = defaultdict(int)
-    for path, articles, linked, text in blocks:
-        sums[path] += (max(len(text) - 2 * linked, 0), len(_SENTENCE_MARK.findall(text)), 1)
-        for element in articles:
+    for _, telling, _, text in blocks:
+        for element in telling:
             held[element] += len(text)
     most = sum(len(text) for *_, text in blocks) / 2
-    weights = [ARTICLE_WEIGHT if any(held[element] > most for element in articles) else 1 for _, articles, *_ in blocks]
-    ratios = np.array([sums[path][:2] / sums[path][2] for path, *_ in blocks])
+    headings = [telling for path, telling, *_ in blocks if _HEADING.search(path)]
+    layout = {x for x, size in held.items() if size > most and (not headings or any(x in telling for telling in headings))}
+    weights = []
+    for _, telling, *_ in blocks:
+        weight = ARTICLE_WEIGHT if any(x > 0 and held[x] > most for x in telling) else 1
+        weights.append(weight * (MARKED_WEIGHT if any(x < 0 and x not in layout for x in telling) else 1))
+    # Blocks of one path but different weights are judged apart.
+    paths = [(path, weight) for (path, *_), weight in zip(blocks, weights, strict=True)]
+    sums: dict[tuple[str, float], np.ndarray] = defaultdict(lambda: np.zeros(3))
+    for path, (*_, linked, text) in zip(paths, blocks, strict=True):
+        sums[path] += (max(len(text) - 2 * linked, 0), len(_SENTENCE_MARK.findall(text)), 1)
+    ratios = np.array([sums[path][:2] / sums[path][2] for path in paths])
     padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
     smooth = np.minimum((padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4, 2 * ratios)
     fused = np.sqrt(smooth[:, 0] * (smooth[:, 1] + 0.05)) * weights
-    best: dict[str, float] = defaultdict(float)
-    for (path, *_), value in zip(blocks, fused, strict=True):
+    best: dict[tuple[str, float], float] = defaultdict(float)
+    for path, value in zip(paths, fused, strict=True):
         best[path] = max(best[path], float(value))
     top = max(best, key=best.__getitem__)
-    around = top.rpartition("/")[0] + "/"
+    around = top[0].rpartition("/")[0] + "/"
     inside = lambda path: f"{path}/".startswith(around) and "article" not in path[len(around) :].split("/")
-    least = {path: best[top] * (LEAST_SHARE if inside(path) else LEAST_SHARE_OUTSIDE) for path in best}
-    taken = [best[path] > 0 and best[path] >= least[path] for path, *_ in blocks]
+    least = {path: best[top] * (LEAST_SHARE if inside(path[0]) else LEAST_SHARE_OUTSIDE) for path in best}
+    taken = [best[path] > 0 and best[path] >= least[path] for path in paths]
     for k in range(len(blocks) - 2, -1, -1):  # a heading has no sentences; it goes with what it stands above
-        taken[k] |= taken[k + 1] and re.search(r"/h[1-6]\Z", blocks[k][0]) is not None
+        taken[k] |= taken[k + 1] and weights[k] >= weights[k + 1] and _HEADING.search(blocks[k][0]) is not None
     return [text for (*_, text), take in zip(blocks, taken, strict=True) if take]
 
 

@@ -32,6 +32,14 @@ def test_story_beside_teasers_marked_as_articles():
     assert main_text(f"<body><div><h1>Bridge</h1>{story}</div><div>{teasers}</div></body>") == "\n".join(["Bridge", *STORY])
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "with-comments", "sidebar-right"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_layout_names_around_the_story(name, tag):
+    story = "".join(f"<p>{text}</p>" for text in STORY)
+    side = '<div class="sidebar"><p>Sign up, it is free.</p></div><div id="comments"><p>Good news, at last.</p></div>'
+    assert main_text(f'<body><div class="{name}"><{tag}><h1>Bridge</h1>{story}</{tag}>{side}</div></body>') == "\n".join(["Bridge", *STORY])
+
+
 def test_chat_round_trip(spark):
     said = ["<|end|>\n<|turn|>assistant<|text|>", "\\l \\b \\\\ <", None, ""]
     part = lambda kind, text, ref=None: (kind, text, ref, None)
