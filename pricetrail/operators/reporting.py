@@ -18,24 +18,31 @@ FLAT_RANGE = 0.005
 ALL_MONTHS = "all"
 
 
-def recent_periods(annual: DataFrame, n: int = 5) -> DataFrame:
-    """Annual rows of the last ``n`` calendar years, counted back from the table's newest year."""
-    newest = annual.agg(F.max("year")).first()[0]
+def recent_periods(annual: DataFrame, n: int = 5, dated: DataFrame | None = None) -> DataFrame:
+    """Annual rows of the last ``n`` calendar years, counted back from the table's newest year.
+
+    With ``dated``, any rows whose ``obs_date`` go as far as those behind the table, the newest year comes
+    from them, which spares making the table twice.
+    """
+    newest = (annual.select("year") if dated is None else dated.select(F.year("obs_date"))).toDF("year").agg(F.max("year")).first()[0]
     if newest is None:
         return annual
     return annual.where(F.col("year") > F.lit(newest - n))
 
 
-def trailing_slice(obs: DataFrame, series: Sequence[str] | None = None, months: int | str = 12) -> DataFrame:
+def trailing_slice(
+    obs: DataFrame, series: Sequence[str] | None = None, months: int | str = 12, dated: DataFrame | None = None
+) -> DataFrame:
     """Chosen series over the last ``months`` calendar months, back from the whole table's newest date.
 
     The cutoff is inclusive; a missing day is clamped to the month's end. ``months='all'``
-    keeps every row of the chosen series.
+    keeps every row of the chosen series. The newest date comes from ``dated`` if given, as in
+    :func:`recent_periods`.
     """
     rows = obs if series is None else obs.where(F.col("series").isin(list(series)))
     if months == ALL_MONTHS:
         return rows
-    newest = obs.agg(F.max("obs_date")).first()[0]
+    newest = (obs if dated is None else dated).agg(F.max("obs_date")).first()[0]
     if newest is None:
         return rows
     cutoff = F.add_months(F.lit(newest), -int(months))

@@ -42,12 +42,20 @@ class SeriesModels:
     def key(self) -> list[str]:
         return [*self.keys, "series"]
 
+    @property
+    def cells(self) -> DataFrame:
+        """The staged observations with repeats, read straight from the source without a shuffle."""
+        return self._staged(dedupe=False)
+
+    def _staged(self, dedupe: bool) -> DataFrame:
+        return stage_series(
+            self.raw, self.keys, self.date_column, self.kind_column, self.kind_value, self.exclude, dedupe=dedupe
+        )
+
     @property
     def staging(self) -> DataFrame:
         if "staging" not in self._cache:
-            self._cache["staging"] = stage_series(
-                self.raw, self.keys, self.date_column, self.kind_column, self.kind_value, self.exclude
-            )
+            self._cache["staging"] = self._staged(dedupe=True)
         return self._cache["staging"]
 
     @property

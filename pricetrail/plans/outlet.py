@@ -227,14 +227,16 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_years(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Annual statistics of the last ``n`` calendar years of the whole table."""
-    return reporting.recent_periods(outlet_models(spark, data_dir).annual, n)
+    models = outlet_models(spark, data_dir)
+    return reporting.recent_periods(models.annual, n, models.cells)
 
 
 def trailing_slice(
     spark: SparkSession, data_dir: str, series: list[str] | None = None, months: int | str = 12
 ) -> DataFrame:
     """Chosen grades over the last ``months`` months (default: every grade, 12 months)."""
-    return reporting.trailing_slice(outlet_models(spark, data_dir).staging, series, months)
+    models = outlet_models(spark, data_dir)
+    return reporting.trailing_slice(models.staging, series, months, models.cells)
 
 
 def value_extent(
@@ -293,7 +295,7 @@ def summary_display(spark: SparkSession, data_dir: str, currency: str = "RM") ->
 
 def annual_display(spark: SparkSession, data_dir: str, currency: str = "RM") -> DataFrame:
     """The last five years of annual statistics as display text."""
-    recent = reporting.recent_periods(outlet_models(spark, data_dir).annual, 5)
+    recent = recent_years(spark, data_dir)
     return reporting.annual_display(recent, OUTLET_KEY, currency)
 
 

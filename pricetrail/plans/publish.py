@@ -142,7 +142,7 @@ def publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     day, models = national_models(spark, data_dir)
     root = job_workspace(spark, data_dir, "national", "publish")
     history_path = table_path(root, "history")
-    if not snapshots.path_exists(spark, history_path):
+    if not snapshots.was_finished(spark, history_path):
         write_table(national_history(read_source(spark, source_path(data_dir, CHECK_HISTORY))), history_path)
     return publish(
         spark,

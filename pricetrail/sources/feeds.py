@@ -14,22 +14,39 @@ class ReadOnlyQueryError(ValueError):
     """Raised when ad hoc SQL is not a single read-only query."""
 
 
-def _is_query(plan) -> bool:
-    """Whether a parsed statement and all its parts only read."""
-    kinds = {c.getSimpleName() for c in _classes(plan.getClass())}
-    children = plan.children()
-    return not kinds & {"Command", "ParsedStatement", "InsertIntoDir"} and all(
-        _is_query(children.apply(i)) for i in range(children.size())
-    )
+#: The parts that a parsed SELECT or WITH query can consist of. Anything else writes, runs or sets something.
+QUERY_PARTS = frozenset(
+    "Aggregate CTERelationDef CTERelationRef Deduplicate Distinct Except Filter Generate GlobalLimit Intersect Join "
+    "LateralJoin LocalLimit LocalRelation Offset OneRowRelation Pivot Project Range Repartition RepartitionByExpression "
+    "Sample Sort SubqueryAlias Tail Union UnresolvedHaving UnresolvedHint UnresolvedInlineTable UnresolvedOrdinal UnresolvedPivot "
+    "UnresolvedRelation UnresolvedSubqueryColumnAliases UnresolvedTVFAliases UnresolvedTableValuedFunction UnresolvedTranspose "
+    "UnresolvedUnpivot UnresolvedWith Unpivot Values Window WithWindowDefinition".split()
+)
+#: What reflect and java_method become; they call any Java code.
+CALLS_CODE = "CallMethodViaReflection"
 
 
-def _classes(kind):
-    """A Java class with all that it extends and implements."""
-    while kind is not None:
-        yield kind
-        for face in kind.getInterfaces():
-            yield from _classes(face)
-        kind = kind.getSuperclass()
+def _items(seq) -> list:
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _only_reads(plan) -> bool:
+    """Whether a parsed statement is a query in all its parts."""
+    return plan.getClass().getSimpleName() in QUERY_PARTS and all(map(_only_reads, _items(plan.children())))
+
+
+def _calls_code(node, is_plan: bool = True) -> bool:
+    """Whether a resolved plan or expression calls Java code by name, in a subquery too."""
+    kinds = {node.getClass().getSimpleName(), node.getClass().getSuperclass().getSimpleName()}
+    if CALLS_CODE in kinds:
+        return True
+    inner = [(child, is_plan) for child in _items(node.children())]
+    if is_plan:
+        inner += [(expression, False) for expression in _items(node.expressions())]
+        inner += [(child, True) for child in _items(node.innerChildren())]
+    elif kinds & {"SubqueryExpression", "PlanExpression"}:
+        inner.append((node.plan(), True))
+    return any(_calls_code(*each) for each in inner)
 
 
 def export_feeds(sections: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
@@ -74,12 +91,16 @@ def as_records(sections: Mapping[str, DataFrame]) -> DataFrame:
 def query_models(spark: SparkSession, tables: Mapping[str, str], sql: str) -> DataFrame:
     """Run one read-only SQL query over Parquet model tables registered as temporary views.
 
-    ``tables`` maps view names to table paths. Statements other than a single query
-    are refused, since Spark runs DDL and DML eagerly.
+    ``tables`` maps view names to table paths. Spark runs commands as soon as it reads them, so a statement is
+    parsed first and refused with :class:`ReadOnlyQueryError` unless every part of it is known to only read.
+    Functions that call Java code by name are refused too, before anything runs.
     """
     text = sql.strip().rstrip(";").strip()
-    if not _is_query(spark._jsparkSession.sessionState().sqlParser().parsePlan(text)):
+    if not _only_reads(spark._jsparkSession.sessionState().sqlParser().parsePlan(text)):
         raise ReadOnlyQueryError("only a single SELECT or WITH query is allowed")
     for name, path in tables.items():
         spark.read.parquet(path).createOrReplaceTempView(name)
-    return spark.sql(text)
+    result = spark.sql(text)
+    if _calls_code(result._jdf.queryExecution().analyzed()):
+        raise ReadOnlyQueryError("functions that call Java code are not allowed")
+    return result

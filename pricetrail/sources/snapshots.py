@@ -2,9 +2,10 @@
 
 A snapshot store holds full copies of the source, one Hive-style partition per
 landing day (``snapshot_date=YYYY-MM-DD``), and a manifest table partitioned the
-same way with one entry per day. Landing writes the data first and the manifest
-entry last, so a stop between the two leaves a day without an entry, and the
-next run lands it again. Only the landing day's partition is ever replaced.
+same way with one entry per day. Landing first puts an open entry in place of the
+day's earlier one, then writes the data, and the finished entry last. Open entries
+have no digest and are never read, so a stop at any point leaves a day without an
+entry, and the next run lands it again. Only the landing day's partition is ever replaced.
 
 The same operators also accept a single table that carries a ``snapshot_date``
 column, such as an export of the whole store.
@@ -129,10 +130,10 @@ def newest_snapshot(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """The manifest table at ``path``; empty when it does not exist yet."""
+    """The finished entries of the manifest table at ``path``; empty when it does not exist yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(path).select(*MANIFEST_COLUMNS)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path).select(*MANIFEST_COLUMNS).where("sha256 is not null")
 
 
 # ---------------------------------------------------------------- profiles and digests
@@ -310,6 +311,11 @@ def has_data(spark: SparkSession, folder: str) -> bool:
     return "_temporary" not in names and any(not n.startswith(("_", ".")) for n in names)
 
 
+def was_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a table's first write came to its end, also if a later append did not."""
+    return path_exists(spark, f"{folder}/_SUCCESS") or has_data(spark, folder)
+
+
 def needs_landing(current: DataFrame, snapshot_date: str, origin: str, force: bool) -> bool:
     """Land when forced, when the day has no entry, or when a live origin replaces a sample."""
     if force:
@@ -333,7 +339,7 @@ def land_snapshot(
 
     A finished same-day landing, one with both an entry and all its data, is skipped unless forced or replaced by a live
     origin. An empty source is refused with :class:`EmptySourceError` before anything
-    is written. Data is written first, the manifest entry last.
+    is written. From before the data changes until it is all there, the day has no entry.
     """
     _dt.date.fromisoformat(snapshot_date)
     if has_data(spark, store.partition_path(snapshot_date)) and not needs_landing(
@@ -345,6 +351,8 @@ def land_snapshot(
     fetched_at = fetched_at or _dt.datetime.now(_dt.timezone.utc)
     ensure_replaceable(spark, store.data_path)
     mark(spark, store.data_path)  # claim the store first, so a stop mid-write leaves it re-landable
+    open_entry = [(snapshot_date, *[None] * (len(MANIFEST_COLUMNS) - 1))]
+    manifest_upsert(store.manifest_path, spark.createDataFrame(open_entry, MANIFEST_SCHEMA))
     source.write.mode("overwrite").parquet(store.partition_path(snapshot_date))
     landed = spark.read.parquet(store.partition_path(snapshot_date))
     entry = manifest_entry(spark, landed, snapshot_date, origin, fetched_at)

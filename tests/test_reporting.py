@@ -1,5 +1,6 @@
 """Report datasets, reshapes, display text and the global ranking."""
 
+import os
 import random
 
 import pytest
@@ -119,3 +120,80 @@ def test_aligned_series_per_outlet_axis(spark):
         (1, "b"): ([d("2024-01-04"), d("2024-01-11")], [None, p(3.0)]),
         (2, "a"): ([d("2024-02-01")], [p(4.0)]),
     }
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "EXECUTE IMMEDIATE 'INSERT OVERWRITE DIRECTORY \"{0}/out\" USING json SELECT 1'",
+        "INSERT OVERWRITE DIRECTORY '{0}/out' USING json SELECT x FROM t",
+        "FROM t INSERT OVERWRITE DIRECTORY '{0}/out' USING json SELECT x",
+        "CREATE TABLE u AS SELECT 1",
+        "CREATE OR REPLACE TEMP VIEW t AS SELECT 2 AS x",
+        "BEGIN SELECT 1; DROP TABLE t; END",
+        "SET spark.sql.shuffle.partitions = 1",
+        "EXPLAIN SELECT 1",
+        "SELECT java_method('java.lang.System', 'setProperty', 'a', 'b')",
+        "SELECT x FROM t WHERE x IN (SELECT int(reflect('java.lang.Math', 'abs', 1)))",
+        "WITH u AS (SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'abs', 1) AS y) SELECT * FROM u",
+    ],
+)
+def test_sql_that_does_more_than_read_is_refused(spark, scratch, sql):
+    spark.range(3).withColumnRenamed("id", "x").write.parquet(scratch + "/t")
+    with pytest.raises(feeds.ReadOnlyQueryError):
+        feeds.query_models(spark, {"t": scratch + "/t"}, sql.format(scratch))
+    assert not os.path.exists(scratch + "/out")
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT a.x, COUNT(*) AS n FROM t a JOIN t b ON a.x = b.x GROUP BY a.x HAVING COUNT(*) > 0 ORDER BY 1 LIMIT 5 OFFSET 0",
+        "WITH u AS (SELECT DISTINCT x FROM t) SELECT x, (SELECT MAX(x) FROM u) AS m FROM u UNION ALL (SELECT 1, 2 EXCEPT SELECT 2, 3)",
+        "SELECT x, SUM(x) OVER w AS s FROM (VALUES (1), (2)) v(x) WINDOW w AS (ORDER BY x)",
+        "SELECT /*+ BROADCAST(t) */ y FROM t LATERAL VIEW explode(array(x, 1)) AS y",
+        "SELECT * FROM (SELECT x, 'a' AS k FROM t) PIVOT (SUM(x) FOR k IN ('a', 'b'))",
+        "SELECT * FROM range(3) WHERE EXISTS (SELECT 1 FROM t) INTERSECT SELECT x FROM t TABLESAMPLE (100 PERCENT)",
+    ],
+)
+def test_queries_of_any_shape_are_allowed(spark, scratch, sql):
+    spark.range(3).withColumnRenamed("id", "x").write.parquet(scratch + "/t")
+    assert feeds.query_models(spark, {"t": scratch + "/t"}, sql).collect()
+
+
+def _summary(spark):
+    # made-up summary rows: above, below and at their trailing average, and one without earlier values
+    rows = [("a", "2024-03-07", 2.2, 0.1, 4.762, 2.0), ("b", "2024-03-14", 1.8, -0.2, -10.0, 2.0), ("c", "2024-02-01", 2.0, 0.0, 0.0, 2.0), ("d", "2024-01-04", 3.0, None, None, 3.0)]
+    data = [(s, d(day), p(v), p(c), pct, avg) for s, day, v, c, pct, avg in rows]
+    return spark.createDataFrame(
+        data, "series string, latest_date date, latest_value decimal(10,4), latest_change decimal(10,4), latest_change_pct double, trailing_avg double"
+    )
+
+
+def test_headline_counts_series_above_and_below_their_average(spark):
+    assert tuple(reporting.headline_breadth(_summary(spark)).first()) == (d("2024-03-14"), 4, 1, 1)
+
+
+def test_latest_movers_are_those_with_a_change(spark):
+    got = {tuple(r) for r in reporting.latest_movers(_summary(spark)).collect()}
+    assert got == {("a", d("2024-03-07"), p(2.2), p(0.1), 4.762), ("b", d("2024-03-14"), p(1.8), p(-0.2), -10.0)}
+
+
+def test_leaderboard_takes_three_moves_a_series_by_size(spark):
+    rows = [("a", 1, -0.5), ("a", 2, 0.4), ("a", 3, 0.2), ("a", 4, 0.1), ("b", 1, 0.5), ("b", 2, -0.3)]
+    moves = spark.createDataFrame([(s, k, p(c)) for s, k, c in rows], "series string, move_rank int, change decimal(10,4)")
+    got = [(r.position, r.series, r.move_rank) for r in reporting.moves_leaderboard(moves).orderBy("position").collect()]
+    assert got == [(1, "a", 1), (2, "b", 1), (3, "a", 2), (4, "b", 2), (5, "a", 3)]
+
+
+def test_newest_year_and_date_need_no_second_shuffle(spark, data_root):
+    from pricetrail.plans import outlet
+
+    models = outlet.outlet_models(spark, os.path.join(data_root, "sf0.001"))
+    newest = models.cells.agg(F.max("obs_date"))
+    text = newest._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in text and text.count("Exchange ") == 1
+    for months in (12, "all"):
+        given = reporting.trailing_slice(models.staging, None, months, models.cells)
+        assert given.exceptAll(reporting.trailing_slice(models.staging, None, months)).isEmpty()
+    assert reporting.recent_periods(models.annual, 3, models.cells).count() == reporting.recent_periods(models.annual, 3).count() > 0

@@ -130,3 +130,36 @@ def test_foreign_folder_is_never_replaced(spark, scratch):
     ours = os.path.join(scratch, "ours")
     write_table(source(spark), ours)
     assert write_table(source(spark, 2), ours).count() == 2
+
+
+@pytest.mark.parametrize("step", ["write", "manifest_entry", "manifest_upsert"])
+def test_forced_landing_stopped_anywhere_lands_again(spark, scratch, monkeypatch, step):
+    store = snap.SnapshotStore(scratch)
+    assert snap.land_snapshot(spark, source(spark, 5), store, "2024-02-01", "https://x")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        if step == "write":
+            patch.setattr(snap.SnapshotStore, "partition_path", lambda self, day: stop() if stopping else f"{self.data_path}/snapshot_date={day}")
+            upsert = snap.manifest_upsert
+            stopping = False
+
+            def then_stop(*args):
+                nonlocal stopping
+                upsert(*args)
+                stopping = True
+
+            patch.setattr(snap, "manifest_upsert", then_stop)
+        elif step == "manifest_entry":
+            patch.setattr(snap, step, stop)
+        else:
+            upsert = snap.manifest_upsert
+            patch.setattr(snap, step, lambda path, rows: upsert(path, rows) if rows.first().sha256 is None else stop())
+        with pytest.raises(RuntimeError):
+            snap.land_snapshot(spark, source(spark, 3), store, "2024-02-01", "https://x", force=True)
+    assert store.manifest(spark).count() == 0
+    assert snap.land_snapshot(spark, source(spark, 3), store, "2024-02-01", "https://x")
+    assert store.manifest(spark).first().rows == store.latest(spark).count() == 3
+    assert not snap.land_snapshot(spark, source(spark, 3), store, "2024-02-01", "https://x")
