@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.staging import stage_series
 from pricetrail.plans.tables import GRADE_PRICE_SNAPSHOTS, SNAPSHOT_MANIFEST, source_path, job_workspace
+from pricetrail.sources import archive
 from pricetrail.sources import snapshots as snap
 from pricetrail.sources.tables import read_source
 
@@ -57,3 +58,10 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_day(spark: SparkSession, data_dir: str) -> str:
     return _snapshots(spark, data_dir).agg(F.max(snap.SNAPSHOT_COLUMN)).first()[0]
 
+
+def snapshot_store_compaction(spark: SparkSession, data_dir: str, keep_days: int = archive.KEEP_DAYS) -> DataFrame:
+    """Archive the landed snapshots older than the retention window, data and manifest entries together."""
+    tables = {archive.DATA: GRADE_PRICE_SNAPSHOTS, archive.MANIFEST: SNAPSHOT_MANIFEST}
+    given = {table: source_path(data_dir, name) for table, name in tables.items()}
+    store = archive.adopt(spark, job_workspace(spark, data_dir, "stores", "compaction"), given)
+    return archive.compact(spark, store, keep_days)

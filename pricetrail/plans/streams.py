@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetrail.operators.spells import reporting_spells
 from pricetrail.plans.outlet import OUTLET_KEYS, feed_as_of, outlet_feed
 from pricetrail.plans.tables import OUTLET_PRICES, job_workspace, source_path
 from pricetrail.streaming import feed as streams
@@ -38,7 +39,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_workspace(spark, data_dir, "outlet", "stream_latest_upsert")
     q = streams.start_latest_prices(_feed_stream(spark, data_dir), f"{root}/latest", f"{root}/checkpoint", OUTLET_KEYS)
     q.awaitTermination()
-    return streams.read_latest(spark, f"{root}/latest")
+    return streams.read_current(spark, f"{root}/latest")
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None) -> DataFrame:
@@ -50,3 +51,11 @@ def stream_quality_counts(spark: SparkSession, data_dir: str, as_of: _dt.date |
     q.awaitTermination()
     as_of = as_of or feed_as_of(outlet_feed(spark, data_dir))
     return streams.quality_rows(spark.read.parquet(f"{root}/counts"), as_of)
+
+
+def outlet_reporting_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which each outlet reported without a long break, kept current as the feed streams in."""
+    root = job_workspace(spark, data_dir, "outlet", "stream_spells")
+    q = streams.start_reported_dates(_feed_stream(spark, data_dir), f"{root}/dates", f"{root}/checkpoint")
+    q.awaitTermination()
+    return reporting_spells(streams.read_current(spark, f"{root}/dates"))

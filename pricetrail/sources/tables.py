@@ -10,6 +10,7 @@ overwritten. A path that holds someone else's data raises
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_pricetrail_table"
 
@@ -82,5 +83,43 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+BUCKET = "_bucket"
+
+
+def with_bucket(df: DataFrame, key: list[str], buckets: int) -> DataFrame:
+    """``df`` with the number of the bucket that each row's ``key`` falls into."""
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def finish_upsert(spark: SparkSession, path: str) -> None:
+    """Bring the table at ``path`` to the end of its last upsert, in case that was stopped."""
+    if _exists(spark, f"{path}.next/_SUCCESS"):
+        replace_parquet(spark.read.parquet(f"{path}.next"), path, partition_by=[BUCKET], dynamic=True)
+
+
+def upsert(changed: DataFrame, path: str, key: list[str]) -> None:
+    """Replace the rows whose ``key`` is in ``changed`` in the bucketed table at ``path``, and add new ones.
+
+    Only the buckets of changed rows are read and rewritten. Their new content is first written in full beside
+    the table. If the run is stopped while it goes into the table, :func:`finish_upsert` repeats that step, so
+    call it before the first upsert of a run; before that step the table is as it was.
+    """
+    spark = changed.sparkSession
+    ensure_replaceable(spark, path)
+    if changed.isEmpty():
+        return
+    if _exists(spark, path):
+        current = spark.read.parquet(path)
+        touched = current.join(F.broadcast(changed.select(BUCKET).distinct()), BUCKET, "left_semi")
+        changed = touched.join(changed.select(*key).distinct(), key, "left_anti").unionByName(changed.select(*current.columns))
+    replace_parquet(changed, f"{path}.next", partition_by=[BUCKET])
+    finish_upsert(spark, path)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"

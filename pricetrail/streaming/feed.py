@@ -8,6 +8,7 @@
   streaming aggregation state (one row per series) and upserts the series that
   changed into a bucketed latest-price table after every micro-batch; a late row
   wins only if it is later in (obs_date, value) order.
+* :func:`start_reported_dates` keeps each outlet's reported dates in the same way.
 * :func:`start_quality_counts` keeps running counts of the row-level checks over
   the de-duplicated staged stream.
 
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pricetrail.operators.curation import accepted, price_candidates
 from pricetrail.operators.quality import Limits
 from pricetrail.operators.staging import stage_series
-from pricetrail.sources.snapshots import path_exists
-from pricetrail.sources.tables import ensure_replaceable, replace_parquet
+from pricetrail.sources.tables import BUCKET, finish_upsert, replace_parquet, upsert, with_bucket
 
 LATEST_COLUMNS = ("latest_date", "latest_value")
 
@@ -80,27 +81,6 @@ def latest_state(feed: DataFrame, keys: Sequence[str] = ("outlet_id",)) -> DataF
 LATEST_BUCKETS = 64
 
 
-def upsert_latest(batch: DataFrame, table_path: str, key: Sequence[str]) -> None:
-    """Replace the rows of the series in ``batch`` in the bucketed latest-price table at ``table_path``.
-
-    Only the buckets the batch touches are read and rewritten (dynamic partition
-    overwrite); the merged rows are checkpointed first so the rewrite never reads
-    the files it replaces.
-    """
-    spark = batch.sparkSession
-    batch = batch.checkpoint()  # it is used three times below
-    key = list(key)
-    ensure_replaceable(spark, table_path)
-    if path_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
-        touched = batch.select("_bucket").distinct()
-        kept = current.join(F.broadcast(touched), "_bucket", "left_semi").join(batch.select(*key), key, "left_anti")
-        merged = kept.unionByName(batch.select(*current.columns)).checkpoint()
-    else:
-        merged = batch
-    replace_parquet(merged, table_path, partition_by=["_bucket"], dynamic=True)
-
-
 def start_latest_prices(
     feed: DataFrame,
     table_path: str,
@@ -116,22 +96,42 @@ def start_latest_prices(
     series key. Replaying a batch after a restart writes the same rows again.
     """
     key = [*keys, "series"]
-    state = latest_state(feed, keys).withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+    return _keep_current(latest_state(feed, keys), table_path, checkpoint_path, key, available_now, buckets)
+
+
+def _keep_current(
+    state: DataFrame, table_path: str, checkpoint_path: str, key: Sequence[str], available_now: bool, buckets: int
+) -> StreamingQuery:
+    """Upsert the rows of a streaming aggregation into the table at ``table_path`` as they change."""
+    finish_upsert(state.sparkSession, table_path)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, table_path, key)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch.checkpoint(), table_path, list(key))  # the batch is used more than once
 
     writer = (
-        state.writeStream.outputMode("update")
+        with_bucket(state, list(key), buckets)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(upsert)
+        .foreachBatch(merge)
     )
     return _trigger(writer, available_now).start()
 
 
-def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest-price table without its bucket column."""
-    return spark.read.parquet(table_path).drop("_bucket")
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """A table that a stream keeps current, without its bucket column."""
+    return spark.read.parquet(table_path).drop(BUCKET)
+
+
+def reported_dates(feed: DataFrame) -> DataFrame:
+    """Per outlet, all dates with a trusted price of any grade seen so far; at most one entry a day."""
+    return accepted(price_candidates(feed)).groupBy("outlet_id").agg(F.collect_set("obs_date").alias("dates"))
+
+
+def start_reported_dates(
+    feed: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True, buckets: int = LATEST_BUCKETS
+) -> StreamingQuery:
+    """Keep the table of each outlet's reported dates current, however late its rows come."""
+    return _keep_current(reported_dates(feed), table_path, checkpoint_path, ["outlet_id"], available_now, buckets)
 
 
 def quality_state(feed: DataFrame, keys: Sequence[str] = ("outlet_id",), limits: Limits = Limits()) -> DataFrame:

@@ -50,7 +50,7 @@ def test_streams_end_equal_to_batch_and_resume(spark, scratch):
     assert streamed.count() == batch.count() == 5
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
-    latest = {(r.outlet_id, r.series): (r.latest_date, float(r.latest_value)) for r in streams.read_latest(spark, scratch + "/latest").collect()}
+    latest = {(r.outlet_id, r.series): (r.latest_date, float(r.latest_value)) for r in streams.read_current(spark, scratch + "/latest").collect()}
     assert latest == {(1, "ron95"): (d("2024-01-11"), 2.3), (2, "ron95"): (d("2024-01-04"), 2.1)}
 
     counts = {r.check_name: r.failing_rows for r in streams.quality_rows(spark.read.parquet(scratch + "/q"), as_of).collect()}
