@@ -2,7 +2,8 @@
 
 A page falls into text blocks, each under a path of tags from the root. Paths that carry the article
 hold much text and many sentence marks per block, menus and notices little of both. The two ratios are
-summed per path, smoothed over the page, multiplied and held against a threshold. Elements whose own
+summed per path, smoothed over the page, multiplied and held against a threshold. The chosen paths show where
+the article is; the lists, tables and titles in the same element belong to it too. Elements whose own
 tag or role says that they are no article text are left out from the start. An <article> or <main>
 element that holds most of the page's text raises the score of what is in it; smaller ones may as well
 be teasers, and say nothing. Classes and ids that name other parts of a page lower the score, unless
@@ -29,6 +30,9 @@ ARTICLE_WEIGHT = 2.0
 #: Factor on the ratio of blocks in an element whose class or id names a part other than the article.
 MARKED_WEIGHT = 0.05
 
+#: The article's element holds at least this share of the text that the ratios chose.
+LEAST_IN_REGION = 0.8
+
 #: Elements whose content is no markup and no text of the page.
 _RAW = frozenset("script style title textarea noscript iframe template xmp noembed noframes svg math object".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,10 +55,15 @@ _MARKS = frozenset(
 _LAYOUT = frozenset("has no with without".split())
 #: An open element that the start of one of the others ends, as its own end tag may be missing.
 _ENDS = {"body": {"head"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements open at once; what opens beyond them counts as part of the innermost.
+DEEPEST = 256
 _SCOPE = frozenset("ul ol dl table body html article main section div td th blockquote".split())
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    # A quote that is never closed ends with the tag. A tag that is never closed takes the rest of the page.
+    r"|<(/?)([A-Za-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?:[\"'][^>]*+)?)(?:>|\Z)",
+    re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _HEADING = re.compile(r"/h[1-6]\Z")
@@ -85,21 +94,22 @@ def _is_marked(tag: str, attributes: str) -> bool:
     return any(words[0] not in _LAYOUT and not _MARKS.isdisjoint(words) for words in names)
 
 
-def text_blocks(html: str) -> list[tuple[str, tuple[int, ...], int, str]]:
-    """(path, telling elements around it, characters in links, text) of each block with text, in page order.
+def text_blocks(html: str) -> list[tuple[str, tuple[int, ...], tuple[int, ...], int, str]]:
+    """(path, elements around it, telling ones of them, characters in links, text) of each block, in page order.
 
-    Telling elements are known by where they begin: <article> and <main> by positive numbers, those with
-    the class or id of another part by negative ones.
+    Elements are known by where their content begins. Telling ones are <article> and <main>, and with negative
+    numbers those with the class or id of another part.
     """
     blocks, text, linked = [], [], 0
-    stack: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, whether it or an outer one is left out, telling elements
+    # Tag, whether it or an outer one is left out, telling elements, whether in a link, path, elements.
+    stack: list[tuple[str, bool, tuple[int, ...], bool, str, tuple[int, ...]]] = []
 
     def close() -> None:
         nonlocal linked
         words = " ".join("".join(text).split())
         if words:
-            path = "/".join(tag for tag, _, _ in stack if tag not in _INLINE)
-            blocks.append((path, stack[-1][2] if stack else (), linked, words))
+            _, _, telling, _, path, elements = stack[-1] if stack else ("", False, (), False, "", ())
+            blocks.append((path, elements, telling, linked, words))
         text.clear()
         linked = 0
 
@@ -118,7 +128,7 @@ def text_blocks(html: str) -> list[tuple[str, tuple[int, ...], int, str]]:
         if at < (stop := token.start() if token else end) and not (stack and stack[-1][1]):
             piece = unescape(html[at:stop])
             text.append(piece)
-            linked += len(piece.strip()) if any(tag == "a" for tag, _, _ in stack) else 0
+            linked += len(piece.strip()) if stack and stack[-1][3] else 0
         if not token:
             break
         at = token.end()
@@ -138,34 +148,67 @@ def text_blocks(html: str) -> list[tuple[str, tuple[int, ...], int, str]]:
             close()
             if not token[1]:
                 drop({"p"}, _SCOPE)
-                drop(_ENDS.get(tag, frozenset()), _SCOPE - {tag})
+                if tag in _ENDS:
+                    drop(_ENDS[tag], _SCOPE - {tag})
         if token[1]:
-            if any(tag == open_ for open_, _, _ in stack):
+            if any(tag == open_ for open_, *_ in stack):
                 drop({tag}, _SCOPE - {tag} if tag in _INLINE or tag == "p" else frozenset())
-        elif tag not in _VOID:
-            out, telling = stack[-1][1:] if stack else (False, ())
+        elif tag not in _VOID and len(stack) < DEEPEST:
+            out, telling, in_link, path, elements = stack[-1][1:] if stack else (False, (), False, "", ())
             marked = _is_marked(tag, token[3])
             if tag in _ARTICLE or marked:
                 telling = (*telling, at if tag in _ARTICLE else -at)
             out = out or (marked and tag in _INLINE) or _is_other(tag, token[3], any(x > 0 for x in telling))
-            stack.append((tag, out, telling))
+            if tag not in _INLINE:
+                path, elements = f"{path}/{tag}".lstrip("/"), (*elements, at)
+            stack.append((tag, out, telling, in_link or tag == "a", path, elements))
     close()
     return blocks
 
 
-def content_blocks(blocks: list[tuple[str, tuple[int, ...], int, str]]) -> list[str]:
+def _complete(taken: list[bool], blocks: list[tuple], weights: list[float], articles: set[int]) -> None:
+    """Adds the rest of the article to the blocks that the ratios chose: lists, code, tables, quotes and titles.
+
+    The article is the innermost element with most of the chosen text, or an <article> or <main> element around
+    it with most of the page's. Parts with the class or id of something else stay out, and so do elements of
+    their own kind in it, such as reader comments. Outside <article> and <main>, so do blocks that are mostly links.
+    """
+    around: dict[tuple[int, ...], int] = defaultdict(int)
+    for (_, elements, _, _, text), take in zip(blocks, taken, strict=True):
+        around[elements] += len(text) if take else 0
+    chosen: dict[int, int] = defaultdict(int)
+    for elements, size in around.items():
+        for element in elements:
+            chosen[element] += size
+    whole = sum(around.values())
+    region = max((x for x, size in chosen.items() if whole and size >= LEAST_IN_REGION * whole), default=None)
+    if region is None:
+        return
+    outer = next(elements for elements in around if region in elements)
+    own = [x for x in outer[: outer.index(region) + 1] if x in articles]
+    region = own[-1] if own else region
+    depth = outer.index(region) + 1
+    tags = {elements: path.split("/") for path, elements, *_ in blocks if region in elements}
+    if any(names[depth - 1] in ("html", "body") for names in tags.values()):
+        return
+    for k, (_, elements, _, linked, text) in enumerate(blocks):
+        if elements in tags and weights[k] >= 1:
+            taken[k] |= "article" not in tags[elements][depth:] and (bool(own) or 2 * linked <= len(text))
+
+
+def content_blocks(blocks: list[tuple[str, tuple[int, ...], tuple[int, ...], int, str]]) -> list[str]:
     """The texts of the blocks that make up the article."""
     if not blocks:
         return []
     held: dict[int, int] = defaultdict(int)
-    for _, telling, _, text in blocks:
+    for _, _, telling, _, text in blocks:
         for element in telling:
             held[element] += len(text)
     most = sum(len(text) for *_, text in blocks) / 2
-    headings = [telling for path, telling, *_ in blocks if _HEADING.search(path)]
+    headings = [telling for path, _, telling, *_ in blocks if _HEADING.search(path)]
     layout = {x for x, size in held.items() if size > most and (not headings or any(x in telling for telling in headings))}
     weights = []
-    for _, telling, *_ in blocks:
+    for _, _, telling, *_ in blocks:
         weight = ARTICLE_WEIGHT if any(x > 0 and held[x] > most for x in telling) else 1
         weights.append(weight * (MARKED_WEIGHT if any(x < 0 and x not in layout for x in telling) else 1))
     # Blocks of one path but different weights are judged apart.
@@ -185,6 +228,7 @@ def content_blocks(blocks: list[tuple[str, tuple[int, ...], int, str]]) -> list[
     inside = lambda path: f"{path}/".startswith(around) and "article" not in path[len(around) :].split("/")
     least = {path: best[top] * (LEAST_SHARE if inside(path[0]) else LEAST_SHARE_OUTSIDE) for path in best}
     taken = [best[path] > 0 and best[path] >= least[path] for path in paths]
+    _complete(taken, blocks, weights, {x for x, size in held.items() if x > 0 and size > most})
     for k in range(len(blocks) - 2, -1, -1):  # a heading has no sentences; it goes with what it stands above
         taken[k] |= taken[k + 1] and weights[k] >= weights[k + 1] and _HEADING.search(blocks[k][0]) is not None
     return [text for (*_, text), take in zip(blocks, taken, strict=True) if take]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 LARGE_SHARE = 0.001
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str = "group_size") -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str | list[str], size: str = "group_size") -> DataFrame:
     """`rows` with the columns of their group's one row in `groups`, which says in `size` how many rows it has.
 
     Rows of large groups stay where they are, as those groups' few facts go to every task. Only the others are

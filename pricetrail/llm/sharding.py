@@ -8,15 +8,19 @@ size, large ones first, so that small ones settle the last differences.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.llm.groups import join_groups
 from pricetrail.llm.numbering import running_total
 from pricetrail.llm.storage import stored
 
 ROW_BYTES = 16
-TURNS = 5
+#: Turns without fewer groups that want to move, after which the shards leave them no room.
+PATIENCE = 5
 #: Share of an even shard that linked documents may take.
 QUOTA = 0.97
 #: Sizes, as shares of all filling bytes held by larger documents, at which the next filling step begins.
@@ -39,9 +43,10 @@ def _loads(rows: DataFrame, shards: int) -> np.ndarray:
 
 
 def propagate(linked: DataFrame, shards: int, quota: float) -> DataFrame:
-    """`linked` (doc_id, size, group, shard) after TURNS turns of moving towards the neighbours."""
+    """`linked` (doc_id, size, group, shard) once no group moves towards its neighbours any more."""
     columns = [c for c in linked.columns if c != "shard"]
-    for turn in range(TURNS):
+    fewest, best_turn = float("inf"), 0
+    for turn in count():
         loads = _loads(linked, shards)
         votes = linked.groupBy("group", "shard").agg(F.sum("size").alias("weight"))
         free = _by_shard(shards, np.maximum(quota - loads, 0), F.col("shard"))
@@ -50,9 +55,13 @@ def propagate(linked: DataFrame, shards: int, quota: float) -> DataFrame:
         asked = votes.join(best, "group").withColumn("moves", F.col("to").isNotNull() & (F.col("to") != F.col("shard")) & (F.col("most") >= F.col("weight")))
         asked = stored(asked, "moves")
         wanted = np.zeros(shards)
-        for r in asked.where("moves").groupBy("to").agg(F.sum("weight").alias("weight")).collect():
+        waiting = 0
+        for r in asked.where("moves").groupBy("to").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")).collect():
             wanted[r.to] = r.weight
-        if not wanted.any():
+            waiting += r.n
+        if waiting < fewest:
+            fewest, best_turn = waiting, turn
+        if not waiting or turn - best_turn == PATIENCE:
             break
         share = np.minimum(1, np.maximum(quota - loads, 0) / np.maximum(wanted, 1))
         # Members of a group move together, unless it is so large that it must be split.
@@ -96,10 +105,11 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(ROW_BYTES)
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    group = F.when(F.col("text").isNotNull(), F.concat_ws("-", F.xxhash64("text"), checksum, size))
+    group = F.when(F.col("text").isNull(), "").otherwise(F.concat_ws("-", F.xxhash64("text"), checksum, size))
     rows = stored(docs.select("doc_id", size.cast("long").alias("size"), checksum.alias("text_crc32"), group.alias("group")), "sizes")
-    groups = rows.where("group is not null").groupBy("group").count().where("count > 1").select("group", F.lit(True).alias("linked"))
-    rows = stored(rows.join(groups, "group", "left").select("doc_id", "size", "text_crc32", "group", F.coalesce("linked", F.lit(False)).alias("linked")), "links")
+    groups = stored(rows.groupBy("group").agg(F.count("*").alias("group_size")), "groups")
+    linked = (F.col("group_size") > 1) & (F.col("group") != "")
+    rows = stored(join_groups(rows, groups, "group").withColumn("linked", linked).drop("group_size"), "links")
     even = (rows.agg(F.sum("size")).first()[0] or 0) / shards
     linked = rows.where("linked").drop("linked").withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
     linked = stored(linked, "linked")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.bitmaps import bitmap, may_hold, rows_among
+from pricetrail.llm.groups import join_groups
 from pricetrail.llm.storage import stored
 from pricetrail.llm.words import Stretches, Words, mix64, per_doc, split_words, text_chunks, window_starts
 
@@ -169,8 +170,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Whole copies are told apart first, so that only one text of each kind takes part in what follows.
     texts = stored(docs.mapInArrow(summarise, "doc_id long, n_words long, key1 long, key2 long, sha string"), "texts")
     content = ["key1", "key2", "n_words"]
-    firsts = texts.groupBy(*content).agg(F.min("doc_id").alias("first_id"))
-    texts = stored(texts.join(firsts, content).select("doc_id", "n_words", "sha", "first_id"), "texts")
+    firsts = stored(texts.groupBy(*content).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size")), "firsts")
+    texts = stored(join_groups(texts, firsts, content).select("doc_id", "n_words", "sha", "first_id"), "texts")
 
     def keyed(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None = None) -> Iterator[tuple[pa.Array, Words, list[np.ndarray]]]:
         """Per piece of text its doc_ids, its words, and key, first and last window and wording of its groups."""

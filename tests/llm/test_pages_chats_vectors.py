@@ -62,3 +62,26 @@ def test_top_matches(spark):
         best = sorted((-sum(a * b for a, b in zip(codes[q], c)), k) for k, c in codes.items() if k != q)[:5]
         want |= {(q, n, k, -s) for n, (s, k) in enumerate(best, 1)}
     assert {tuple(r) for r in got} == want
+
+
+PARTS_OF_A_STORY = (
+    "<header><h1>Bridge</h1><p>By A. Writer</p></header>" + "".join(f"<p>{text}</p>" for text in STORY)
+    + "<h2>What it takes</h2><ul><li>wood</li><li><a href=x>nails</a></li></ul><pre>x = 1</pre><blockquote>At last</blockquote>"
+    "<table><tr><td>cost</td><td>low</td></tr></table><div class=comments><p>First reader, who agrees with it all.</p></div>"
+)
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main><article>{}</article></main>"])
+def test_all_parts_of_the_article_are_kept(around):
+    page = f"<nav><a href=/>Home</a></nav>{around.format(PARTS_OF_A_STORY)}<div class=sidebar><p>Other news, of today.</p></div>"
+    rest = ["What it takes", "wood", "nails", "x = 1", "At last", "cost", "low"]
+    assert main_text(page).split("\n") == ["Bridge", "By A. Writer", *STORY, *rest]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<b>x", '<a "', "<!x", "<div class='"])
+def test_markup_that_never_closes_takes_little_time(piece):
+    import time
+
+    begin = time.process_time()
+    main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - begin < 10
