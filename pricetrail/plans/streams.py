@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators.spells import reporting_spells
-from pricetrail.plans.outlet import OUTLET_KEYS, feed_as_of, outlet_feed
+from pricetrail.plans.outlet import OUTLET_KEYS, feed_as_of, outlet_feed, outlet_models
 from pricetrail.plans.tables import OUTLET_PRICES, job_workspace, source_path
 from pricetrail.streaming import feed as streams
 
@@ -28,10 +28,10 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stage_outlet_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the feed as a stream; the appended table ends equal to the batch staging."""
-    root = job_workspace(spark, data_dir, "outlet", "stream_stage")
+    root = job_workspace(spark, data_dir, "outlet", "stream_stage_by_month")
     q = streams.start_staging(_feed_stream(spark, data_dir), f"{root}/staging", f"{root}/checkpoint", OUTLET_KEYS)
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/staging")
+    return streams.read_staged(spark, f"{root}/staging", outlet_models(spark, data_dir).staging.schema)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +44,13 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_counts(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Row-level check counts over the streamed staged feed on day ``as_of``, by default that of its newest load."""
-    root = job_workspace(spark, data_dir, "outlet", "stream_quality_by_date")
+    root = job_workspace(spark, data_dir, "outlet", "stream_quality_by_month")
     q = streams.start_quality_counts(
         _feed_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint", OUTLET_KEYS
     )
     q.awaitTermination()
     as_of = as_of or feed_as_of(outlet_feed(spark, data_dir))
-    return streams.quality_rows(spark.read.parquet(f"{root}/counts"), as_of)
+    return streams.quality_rows(streams.read_counts(spark, f"{root}/counts"), as_of)
 
 
 def outlet_reporting_spells(spark: SparkSession, data_dir: str) -> DataFrame:

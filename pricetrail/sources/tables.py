@@ -9,6 +9,8 @@ overwritten. A path that holds someone else's data raises
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +85,23 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_keyed_table(df: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Like :func:`write_table`, with the rows stored by a hash of ``key``.
+
+    Windows and aggregations by ``key`` over the returned rows need no shuffle. Spark keeps that layout in its
+    catalog only, so the table is entered there for as long as it takes to read it back; the files stay.
+    """
+    spark = df.sparkSession
+    ensure_replaceable(spark, path)
+    mark(spark, path)
+    name = f"pricetrail_{uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.mode("overwrite").format("parquet").bucketBy(buckets, *key).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 BUCKET = "_bucket"
 
 
@@ -121,5 +140,25 @@ def upsert(changed: DataFrame, path: str, key: list[str]) -> None:
     finish_upsert(spark, path)
 
 
+def append_new(rows: DataFrame, path: str, partition: str) -> list:
+    """Append the distinct rows that the table at ``path`` does not hold yet, and return the partitions looked at.
+
+    Only partitions with a value of ``rows`` are read, and none is rewritten. Repeating a stopped call adds what is
+    still missing. Use a partition column with few values, such as a month.
+    """
+    spark = rows.sparkSession
+    ensure_replaceable(spark, path)
+    mark(spark, path)
+    distinct = rows.distinct().persist()
+    values = [r[0] for r in distinct.select(partition).distinct().collect()]
+    new = distinct
+    if _exists(spark, path):
+        held = spark.read.schema(rows.schema).parquet(path).where(F.col(partition).isin(values))
+        new = distinct.subtract(held.select(*rows.columns))
+    new.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)  # few files each
+    distinct.unpersist()
+    return values
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"

@@ -1,19 +1,18 @@
 """Structured Streaming over a wide feed that arrives as Parquet files.
 
-* :func:`start_staging` appends staged observations to a Parquet table. Replays and
-  late repeats are removed by streaming de-duplication on the full observation,
-  with no watermark: a row may arrive months late and is still accepted, so the
-  de-duplication state holds one entry per distinct observation.
+* :func:`start_staging` appends staged observations to a table laid out by month. Replays and
+  late repeats are found in the table itself, by reading only the months that a batch touches, so a
+  row may arrive months late and no state grows with the feed.
 * :func:`start_latest_prices` keeps the latest (obs_date, value) per series in
   streaming aggregation state (one row per series) and upserts the series that
   changed into a bucketed latest-price table after every micro-batch; a late row
   wins only if it is later in (obs_date, value) order.
 * :func:`start_reported_dates` keeps each outlet's reported dates in the same way.
-* :func:`start_quality_counts` keeps running counts of the row-level checks over
-  the de-duplicated staged stream.
+* :func:`start_quality_counts` keeps counts of the row-level checks per date, recounting the months
+  that a batch touches.
 
-Every query runs under a checkpoint, so a restart resumes where it stopped
-without losing or repeating rows; the file sink commits each batch exactly once.
+Every query runs under a checkpoint, so a restart resumes where it stopped. A batch
+that is repeated after a stop changes nothing that it had already done.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from pyspark.sql.types import StructType
 from pricetrail.operators.curation import accepted, price_candidates
 from pricetrail.operators.quality import Limits
 from pricetrail.operators.staging import stage_series
-from pricetrail.sources.tables import BUCKET, finish_upsert, replace_parquet, upsert, with_bucket
+from pricetrail.sources.tables import BUCKET, append_new, finish_upsert, replace_parquet, upsert, with_bucket
 
 LATEST_COLUMNS = ("latest_date", "latest_value")
 
@@ -50,25 +49,31 @@ def read_feed_stream(
     return reader.parquet(folder)
 
 
-def staged_stream(feed: DataFrame, keys: Sequence[str] = ("outlet_id",)) -> DataFrame:
-    """Staged observations of a streaming feed, each distinct observation emitted once."""
-    return stage_series(feed, keys=keys)
+MONTH = "_month"
+
+
+def _with_month(staged: DataFrame) -> DataFrame:
+    return staged.withColumn(MONTH, F.year("obs_date") * 100 + F.month("obs_date"))
 
 
 def start_staging(
-    feed: DataFrame, sink_path: str, checkpoint_path: str, keys: Sequence[str] = ("outlet_id",), available_now: bool = True
+    feed: DataFrame, table_path: str, checkpoint_path: str, keys: Sequence[str] = ("outlet_id",), available_now: bool = True
 ) -> StreamingQuery:
-    """Append staged observations to the Parquet table at ``sink_path``."""
-    writer = (
-        staged_stream(feed, keys)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    """Append each distinct staged observation to the table at ``table_path`` once; see :func:`read_staged`."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_new(batch, table_path, MONTH)
+
+    staged = _with_month(stage_series(feed, keys=keys, dedupe=False))
+    writer = staged.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add)
     return _trigger(writer, available_now).start()
 
 
+def read_staged(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The observations that a staging stream has appended so far, with the columns of ``schema``."""
+    return spark.read.schema(schema).parquet(table_path).select(*schema.names)
+
+
 def latest_state(feed: DataFrame, keys: Sequence[str] = ("outlet_id",)) -> DataFrame:
     """Per series, the last observation in (obs_date, value) order seen so far."""
     obs = stage_series(feed, keys=keys, dedupe=False)
@@ -134,15 +139,23 @@ def start_reported_dates(
     return _keep_current(reported_dates(feed), table_path, checkpoint_path, ["outlet_id"], available_now, buckets)
 
 
-def quality_state(feed: DataFrame, keys: Sequence[str] = ("outlet_id",), limits: Limits = Limits()) -> DataFrame:
-    """Running counts per date over the de-duplicated staged stream; they do not depend on the day of the check."""
+def quality_by_date(staged: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Counts per date over staged observations; they do not depend on the day of the check."""
     v = F.col("value")
     low, high = F.lit(limits.low).cast("decimal(10,4)"), F.lit(limits.high).cast("decimal(10,4)")
-    return staged_stream(feed, keys).groupBy("obs_date").agg(
+    return staged.groupBy(MONTH, "obs_date").agg(
         F.count(F.lit(1)).alias("n"), F.count_if((v < low) | (v > high)).alias("out_of_band")
     )
 
 
+COUNTS_SCHEMA = f"obs_date date, n long, out_of_band long, {MONTH} int"
+
+
+def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The counts per date that :func:`start_quality_counts` keeps."""
+    return spark.read.schema(COUNTS_SCHEMA).parquet(table_path)
+
+
 def quality_rows(by_date: DataFrame, as_of: _dt.date, limits: Limits = Limits()) -> DataFrame:
     """The running counts per date as ``(check_name, failing_rows, passed)`` rows of a check on day ``as_of``."""
     total = lambda c: F.coalesce(F.sum(c), F.lit(0))
@@ -173,17 +186,20 @@ def start_quality_counts(
     limits: Limits = Limits(),
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Rewrite the table of counts per date at ``table_path`` after each micro-batch; see ``quality_rows``."""
+    """Keep the table of counts per date at ``table_path`` current; see ``read_counts`` and ``quality_rows``.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_parquet(batch, table_path)
+    The observations themselves are kept beside it, in ``<table_path>.rows``.
+    """
+    rows_path = f"{table_path}.rows"
 
-    writer = (
-        quality_state(feed, keys, limits)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(publish)
-    )
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        months = append_new(batch, rows_path, MONTH)
+        rows = read_staged(batch.sparkSession, rows_path, batch.schema)
+        counts = quality_by_date(rows.where(F.col(MONTH).isin(months)), limits)
+        replace_parquet(counts, table_path, partition_by=[MONTH], dynamic=True)
+
+    staged = _with_month(stage_series(feed, keys=keys, dedupe=False))
+    writer = staged.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(recount)
     return _trigger(writer, available_now).start()
 
 

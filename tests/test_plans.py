@@ -29,15 +29,17 @@ def test_fact_is_two_exchanges_with_pushed_filters(models):
     assert "Python" not in text and "NestedLoop" not in text
 
 
-def test_marts_from_stored_fact_are_one_exchange(models, spark, scratch):
-    models.store("fact", scratch)
+def test_marts_from_stored_fact_need_no_exchange(models, spark, scratch):
+    fact = models.fact
+    stored = models.store("fact", scratch)
+    assert stored.exceptAll(fact).isEmpty() and stored.count() == fact.count()
     for name in ("summary", "annual", "moves"):
         text = plan_text(getattr(models, name))
-        assert exchanges(text) == 1, name
+        assert exchanges(text) == 0, name
         assert "Python" not in text and "NestedLoop" not in text and "CartesianProduct" not in text
 
 
-def test_top_moves_limits_before_the_exchange(models, scratch):
+def test_top_moves_keeps_the_largest_while_sorting(models, scratch):
     models.store("fact", scratch)
     text = plan_text(models.moves)
     assert "WindowGroupLimit" in text
