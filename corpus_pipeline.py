@@ -27,9 +27,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Of rows with the same id and text one stays; only ids that come more than once are dealt out to find them.
+    """
+    kept = near_duplicate_groups(docs).where("kept").groupBy("doc_id").agg(F.count("*").alias("_rows"))
+    kept = stored(kept, "kept")
+    if kept.where("_rows > 1").isEmpty():
+        return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    rows = docs.join(kept, "doc_id")
+    again = rows.where("_rows > 1").dropDuplicates(["doc_id", "text"])
+    return rows.where("_rows = 1").unionByName(again).select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

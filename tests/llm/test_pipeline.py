@@ -53,6 +53,11 @@ def test_one_of_each_group_stays(spark, docs):
     assert ids(kept) == [*range(300), *ODD]
 
 
+def test_one_of_rows_that_come_twice_stays(spark, docs):
+    twice = docs.union(docs.where("doc_id % 10 = 0 or text is null"))
+    assert ids(pipeline.keep_one_of_near_duplicates(spark, twice, "")) == [*range(300), *ODD]
+
+
 def test_only_repeated_passages_are_cut(spark, docs):
     single = docs.where(F.col("doc_id") < 300)
     cut = pipeline.remove_repeated_passages(spark, single, "")
