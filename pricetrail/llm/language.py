@@ -147,8 +147,9 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`docs` with lang_pred, score (cosine to the nearest centroid) and rejected added.
 
-    Only `text` is looked at. A text far from all centroids is rejected unless it is very short. One that is null or has no letter gets UNKNOWN, score 0, and is
-    rejected, as does every text when the model is empty. Columns of these names are replaced.
+    Only `text` is looked at. A text far from all centroids is rejected unless it is very short. One that
+    is null or has no letter gets UNKNOWN, score 0, and is rejected, as does every text when the model is
+    empty. Columns of these names are replaced. Every row is judged by itself, also one that comes twice.
     """
     names = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
 

@@ -62,7 +62,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> tuple[Data
 
     The first has doc_id, source, size (words), source_size, target and taken (words, repeats counted)
     for every row of `docs` (doc_id, text, source); null texts have no words and a null source is a
-    source of its own. The second has shard, slot, source and block, one row for each slot.
+    source of its own. Rows that come twice count as two documents. The second has shard, slot, source and block, one row for each slot.
     """
     key = F.coalesce(F.concat(F.lit("a"), "source"), F.lit("b"))
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

@@ -258,7 +258,7 @@ def pack_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     A text's tokens are closed by END_OF_TEXT; a null text is empty. A longer document is cut into
     full pieces, of which the first takes the rest. Returns doc_id, piece, start (tokens before the
     piece), length, ids_crc32 (of the ids as little-endian 32-bit numbers), sequence_id and offset.
-    `ranks_path` names the tokenizer's rank file, which every executor must be able to open.
+    Rows that come twice take two places. `ranks_path` names the tokenizer's rank file, which every executor must be able to open.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -139,7 +139,8 @@ def quality_verdicts(docs: DataFrame, references: References | None = None) -> D
 
     `base_failed` marks fewer than 10 words, or more than a fifth of the words in repeated 5-word
     windows. `kept` also needs both distances within their limits, unless the text has fewer than
-    MIN_WORDS words or there is no reference. A null text counts as empty and fails.
+    MIN_WORDS words or there is no reference. A null text counts as empty and fails. Rows that come twice
+    count twice in the references and get the same verdict.
     """
     refs = references or language_references(docs)
 

@@ -101,7 +101,8 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """Shard and slot of every document (doc_id, text) for `shards` shards of near equal bytes.
 
     A document weighs its text's UTF-8 bytes and ROW_BYTES more; a null text has none. Returns doc_id,
-    size, text_crc32, shard and slot, numbered from 0 in each shard. Null texts are not linked.
+    size, text_crc32, shard and slot, numbered from 0 in each shard. Null texts are not linked. Rows that
+    come twice are two documents with equal texts and take a slot each.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(ROW_BYTES)
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))

@@ -153,7 +153,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     A word goes if one of the windows of WINDOW words around it also starts in a document with a
     smaller doc_id. Returns doc_id, n_words, n_removed, kept_sha256 and `removed`, the ranges of word
-    numbers to take out. Null and short texts lose nothing.
+    numbers to take out. Null and short texts lose nothing. Rows that come twice both stay, with the same result.
     """
     docs = docs.select("doc_id", "text")
 
