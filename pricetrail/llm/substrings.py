@@ -307,5 +307,5 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 out = part.select(columns).set_column(columns.index("text"), "text", pa.array(texts, pa.string()))
                 yield out.filter(rows)
 
-    found = passages.where("size(removed) > 0").select("doc_id", F.col("removed").alias("_passages"))
+    found = passages.where("size(removed) > 0").select("doc_id", F.col("removed").alias("_passages")).dropDuplicates(["doc_id"])
     return docs.join(found, "doc_id", "left").select(*columns, "_passages").mapInArrow(cut, docs.schema)

@@ -18,7 +18,7 @@ from pricetrail.llm.packing import END_OF_TEXT, SEQUENCE_TOKENS, pack_documents
 from pricetrail.llm.quality import quality_verdicts
 from pricetrail.llm.search import top_matches
 from pricetrail.llm.sharding import shard_documents
-from pricetrail.llm.substrings import repeated_passages
+from pricetrail.llm.substrings import repeated_passages, without_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 LONG, STEP = 80_000, 100
@@ -99,6 +99,12 @@ def test_rows_that_come_twice_count_twice(spark, job):
     assert got == Counter(r[0] for r in twice)
 
 
+def test_passages_are_cut_from_rows_that_come_twice(spark, long_docs):
+    twice = long_docs.union(long_docs)
+    left = Counter((r.doc_id, len(r.text.split())) for r in without_passages(twice, repeated_passages(twice)).collect())
+    assert left == {(0, LONG): 2, (1, LONG // STEP): 2} | {(k, 30): 2 for k in range(2, 12)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert languages(docs).isEmpty() and pack_documents(docs, ranks()).isEmpty()
