@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from pricetrail.functions.numeric import PRICE_TYPE
 from pricetrail.functions.schema import detect_measures, series_name
+from pricetrail.sources.tables import partitions_for
 
 DATE_COLUMN = "date"
 KIND_COLUMN = "series_type"
@@ -46,44 +47,28 @@ def clean_cell(wide: DataFrame, name: str) -> Column:
     return c.cast(PRICE_TYPE)
 
 
-def unpivot_measures(
-    wide: DataFrame,
-    ids: Sequence[str],
-    measures: Sequence[str],
-    date_column: str = DATE_COLUMN,
-) -> DataFrame:
-    """Wide to long: one row per id tuple, date and measure, NULL cells included.
-
-    The series name is the trimmed, lower-cased column name.
-    """
-    aliases = [f"_m{i}" for i in range(len(measures))]
-    cells = wide.select(
+def measure_cells(wide: DataFrame, ids: Sequence[str], measures: Sequence[str], date_column: str = DATE_COLUMN) -> DataFrame:
+    """The id columns, ``obs_date`` and every measure as a price, the measures named by their place."""
+    return wide.select(
         *[_quoted(k).alias(k) for k in ids],
         _quoted(date_column).cast("date").alias("obs_date"),
-        *[clean_cell(wide, m).alias(a) for m, a in zip(measures, aliases)],
+        *[clean_cell(wide, m).alias(f"_m{i}") for i, m in enumerate(measures)],
     )
-    long = cells.unpivot([*ids, "obs_date"], aliases, "_measure", "value")
-    names = F.create_map(*[x for a, m in zip(aliases, measures) for x in (F.lit(a), F.lit(series_name(m)))])
-    return long.select(*ids, names[F.col("_measure")].alias("series"), "obs_date", "value")
 
 
-def clean_observations(long: DataFrame) -> DataFrame:
-    """Drop observations without a date or value."""
-    return long.where(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+def unpivot_measures(cells: DataFrame, ids: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Wide to long: one row per row of :func:`measure_cells` and measure, NULL cells included.
 
+    The series name is the trimmed, lower-cased column name. Rows stay in their partitions, so a following
+    window or aggregation can use how the wide rows were dealt out.
+    """
+    each = [F.struct(F.lit(series_name(m)).alias("series"), F.col(f"_m{i}").alias("value")) for i, m in enumerate(measures)]
+    return cells.select(*ids, "obs_date", F.inline(F.array(*each))).select(*ids, "series", "obs_date", "value")
 
-def dedupe_observations(obs: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Remove rows equal in every column.
 
-    By default the de-duplication aggregates partially before its exchange, so a
-    flood of replayed copies collapses map-side and no group of copies lands whole
-    in one task. With ``partition_by`` the rows are instead hash-partitioned on the
-    series key first, which lets a following per-series window reuse the exchange;
-    use it only where copies cannot pile up.
-    """
-    if partition_by:
-        obs = obs.repartition(*partition_by)
-    return obs.distinct()
+def clean_observations(long: DataFrame) -> DataFrame:
+    """Drop observations without a date or value."""
+    return long.where(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
 
 
 def stage_series(
@@ -94,22 +79,30 @@ def stage_series(
     kind_value: str | None = LEVEL_KIND,
     exclude: Sequence[str] = (DATE_COLUMN, KIND_COLUMN),
     measures: Sequence[str] | None = None,
-    partition: bool = False,
     dedupe: bool = True,
+    deal_by: Sequence[str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The staged observations ``(keys..., series, obs_date, value)`` of a wide source.
 
     ``keys`` are extra grain columns such as an outlet id; they are never measures.
-    With ``partition`` the rows are hash-partitioned on the series key before the
-    de-duplication (see :func:`dedupe_observations`); with ``dedupe`` off, repeated
-    observations are kept (for consumers that are insensitive to repeats).
+    With ``dedupe`` off, repeated observations are kept (for consumers that are
+    insensitive to repeats).
+
+    Repeats are removed from the wide rows first, where a flood of replayed copies
+    collapses before it is shuffled. The rest is dealt out by ``deal_by``, by default
+    the ``keys``, in partitions that stay the same size however large the source is;
+    per-series windows and aggregations work on them as they are. Name more columns
+    where a key can hold a large share of all rows.
     """
     keys = list(keys)
     if measures is None:
         measures = detect_measures(wide.schema, [*exclude, *keys])
     kept = filter_series_kind(wide, kind_column, kind_value)
-    kept = kept.where(_quoted(date_column).isNotNull())
-    obs = clean_observations(unpivot_measures(kept, keys, measures, date_column))
-    if not dedupe:
-        return obs
-    return dedupe_observations(obs, [*keys, "series"] if partition else None)
+    cells = measure_cells(kept.where(_quoted(date_column).isNotNull()), keys, measures, date_column)
+    if dedupe:
+        cells = cells.distinct()
+        if deal_by or keys:
+            cells = cells.repartition(partitions or partitions_for(wide), *(deal_by or keys))
+    obs = clean_observations(unpivot_measures(cells, keys, measures))
+    return obs.distinct() if dedupe else obs

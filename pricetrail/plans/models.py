@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pricetrail.operators.marts import annual_stats, series_summary, top_moves
 from pricetrail.operators.series import series_fact
 from pricetrail.operators.staging import stage_series
-from pricetrail.sources.tables import table_path, write_keyed_table, write_table
+from pricetrail.sources.tables import partitions_for, table_path, write_keyed_table, write_table
 
 MODEL_NAMES = ("raw", "staging", "fact", "summary", "annual", "moves")
 
@@ -83,9 +83,12 @@ class SeriesModels:
         return self._cache["moves"]
 
     def store(self, name: str, root: str) -> DataFrame:
-        """Write one model under ``root`` and use the stored copy from now on; the fact is stored by series."""
+        """Write one model under ``root`` and use the stored copy from now on; the fact is stored by its keys."""
         model, path = getattr(self, name), table_path(root, name)
-        stored = write_keyed_table(model, path, self.key) if name == "fact" else write_table(model, path)
+        if name == "fact":
+            stored = write_keyed_table(model, path, list(self.keys) or self.key, partitions_for(self.raw))
+        else:
+            stored = write_table(model, path)
         self._cache[name] = stored
         return stored
 

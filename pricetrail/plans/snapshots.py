@@ -34,7 +34,7 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations added or removed between consecutive landed snapshots."""
     landed = _snapshots(spark, data_dir)
     staged = stage_series(
-        landed, keys=[snap.SNAPSHOT_COLUMN], exclude=("date", "series_type")
+        landed, keys=[snap.SNAPSHOT_COLUMN], exclude=("date", "series_type"), deal_by=[snap.SNAPSHOT_COLUMN, "obs_date"]
     )
     return snap.snapshot_revisions(staged, landed)
 

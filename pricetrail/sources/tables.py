@@ -9,6 +9,7 @@ overwritten. A path that holds someone else's data raises
 
 from __future__ import annotations
 
+import math
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,24 @@ def read_source(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+#: Source bytes and source rows for each partition: about a million observations.
+PARTITION_BYTES, PARTITION_ROWS = 8 << 20, 600_000
+
+
+def partitions_for(df: DataFrame, rows: int | None = None) -> int:
+    """Over how many partitions to deal the rows of a source; at least one per core.
+
+    The number follows the size of the files that ``df`` reads or, if given, its number of ``rows``.
+    """
+    spark = df.sparkSession
+    if rows is None:
+        files = [_fs(spark, file) for file in df.inputFiles()]
+        wanted = sum(fs.getFileStatus(path).getLen() for fs, path in files) / PARTITION_BYTES
+    else:
+        wanted = rows / PARTITION_ROWS
+    return max(spark.sparkContext.defaultParallelism, math.ceil(wanted))
+
+
 def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
     """Write ``df`` as Parquet at ``path``, replacing a table this library wrote there before.
 
@@ -85,8 +104,8 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_keyed_table(df: DataFrame, path: str, key: list[str]) -> DataFrame:
-    """Like :func:`write_table`, with the rows stored by a hash of ``key``.
+def write_keyed_table(df: DataFrame, path: str, key: list[str], buckets: int) -> DataFrame:
+    """Like :func:`write_table`, with the rows stored by a hash of ``key`` in as many ``buckets``.
 
     Windows and aggregations by ``key`` over the returned rows need no shuffle. Spark keeps that layout in its
     catalog only, so the table is entered there for as long as it takes to read it back; the files stay.
@@ -95,8 +114,7 @@ def write_keyed_table(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     ensure_replaceable(spark, path)
     mark(spark, path)
     name = f"pricetrail_{uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.mode("overwrite").format("parquet").bucketBy(buckets, *key).option("path", path).saveAsTable(name)
+    df.repartition(buckets, *key).write.mode("overwrite").format("parquet").bucketBy(buckets, *key).option("path", path).saveAsTable(name)
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return table

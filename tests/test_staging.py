@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.schema import NoMeasuresError, detect_measures
 from pricetrail.operators.staging import filter_series_kind, stage_series
+from pricetrail.sources import tables
 
 
 def test_metadata_columns_are_not_measures(spark):
@@ -78,3 +79,12 @@ def test_outlet_key_is_kept_and_never_a_measure(spark):
     wide = spark.createDataFrame(rows, "outlet_id bigint, date date, series_type string, ron95 double")
     staged = stage_series(wide, keys=["outlet_id"])
     assert sorted(staged.select("outlet_id", F.col("value").cast("double")).collect()) == [(7, 2.0), (8, 2.5)]
+
+
+def test_partitions_follow_the_size_of_the_source(spark, scratch, monkeypatch):
+    rows = [(k, d("2024-01-04"), "level", 2.0 + k % 7) for k in range(2000)]
+    spark.createDataFrame(rows, "outlet_id bigint, date date, series_type string, ron95 double").coalesce(1).write.parquet(scratch + "/wide")
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 100)
+    staged = stage_series(spark.read.parquet(scratch + "/wide"), keys=["outlet_id"])
+    sizes = staged.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 2 * spark.sparkContext.defaultParallelism and sum(r["count"] for r in sizes) == 2000
