@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from pricetrail.operators.curation import accepted, price_candidates
 from pricetrail.operators.quality import Limits
 from pricetrail.operators.staging import stage_series
-from pricetrail.sources.tables import BUCKET, append_new, finish_upsert, replace_parquet, upsert, with_bucket
+from pricetrail.sources.tables import BUCKET, append_new, finish_upsert, partitions_for, replace_parquet, upsert, with_bucket
 
 LATEST_COLUMNS = ("latest_date", "latest_value")
 
@@ -56,16 +56,20 @@ def _with_month(staged: DataFrame) -> DataFrame:
     return staged.withColumn(MONTH, F.year("obs_date") * 100 + F.month("obs_date"))
 
 
+def _staged_batch(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct observations of a batch of feed rows; a batch doesn't tell which files it reads, so its rows are counted."""
+    return _with_month(stage_series(batch, keys=keys, partitions=partitions_for(batch, batch.count())))
+
+
 def start_staging(
     feed: DataFrame, table_path: str, checkpoint_path: str, keys: Sequence[str] = ("outlet_id",), available_now: bool = True
 ) -> StreamingQuery:
     """Append each distinct staged observation to the table at ``table_path`` once; see :func:`read_staged`."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch, table_path, MONTH)
+        append_new(_staged_batch(batch, keys), table_path, MONTH)
 
-    staged = _with_month(stage_series(feed, keys=keys, dedupe=False))
-    writer = staged.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add)
+    writer = feed.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add)
     return _trigger(writer, available_now).start()
 
 
@@ -193,13 +197,13 @@ def start_quality_counts(
     rows_path = f"{table_path}.rows"
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        months = append_new(batch, rows_path, MONTH)
-        rows = read_staged(batch.sparkSession, rows_path, batch.schema)
+        staged = _staged_batch(batch, keys)
+        months = append_new(staged, rows_path, MONTH)
+        rows = read_staged(batch.sparkSession, rows_path, staged.schema)
         counts = quality_by_date(rows.where(F.col(MONTH).isin(months)), limits)
         replace_parquet(counts, table_path, partition_by=[MONTH], dynamic=True)
 
-    staged = _with_month(stage_series(feed, keys=keys, dedupe=False))
-    writer = staged.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(recount)
+    writer = feed.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(recount)
     return _trigger(writer, available_now).start()
 
 
