@@ -235,6 +235,12 @@ def test_increment_ends_like_a_rebuild(spark, feed, scratch):
     assert again.count() == len(want) and read(fact) == read(whole)
 
 
+def test_increment_writes_few_files(spark, feed, scratch):
+    increment.store_fact(feed, scratch + "/fact", buckets=16)
+    increment.apply_load(feed.limit(50), scratch + "/fact", scratch + "/changes", buckets=16)
+    assert len(spark.read.parquet(scratch + "/fact").inputFiles()) <= 2 * 16
+
+
 def test_upsert_stopped_while_it_changes_the_table(spark, scratch, monkeypatch):
     from pricetrail.sources import tables
 
