@@ -2,11 +2,12 @@
 
 Every text has a MinHash signature. Each tree of the forest sorts all documents by another stretch of
 it, so texts with much in common come to stand side by side. Where few documents share a first value,
-that value alone makes neighbours; in crowded regions deeper values count. Candidates are the
-neighbours within REACH places, and in regions wider than that the region's most typical text, which finds
-the original of many copies. In such regions each text's best neighbours are compared first; the others
-follow where the first links leave both texts in different groups. Sorting deals out crowded regions over
-many tasks, and the number of candidates stays in proportion to the number of documents.
+all of them are compared; in crowded regions deeper values count. There the candidates are each text's best
+neighbours within REACH places and the region's most typical text, which finds the original of many copies.
+Sorting deals out crowded regions over many tasks.
+
+Neighbours alone can leave links of crowded regions unseen. An exact join finds the rest: two sets that share
+enough must meet in their rarest shingles, so only texts that do, and are not in one group yet, are compared.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.bitmaps import bitmap, may_hold
+from pricetrail.llm.bitmaps import bitmap, may_hold, rows_among
 from pricetrail.llm.components import connected_components
 from pricetrail.llm.groups import join_groups
 from pricetrail.llm.storage import stored
@@ -27,11 +28,11 @@ from pricetrail.llm.words import grouped, mix64, per_doc, split_words, text_chun
 SHINGLE = 5
 TREES, DEPTH = 8, 8
 REACH = 16
-#: The same for pairs in crowded regions that are not compared first.
-REACH_LATER = 4
 #: Share of equal signature values from which a pair is confirmed: five deviations below a similarity of 0.75.
 LEAST_ALIKE = 0.5
 MIN_PERCENT = 75
+#: Counters of how many texts hold a shingle; shingles may share one, which changes their order only.
+COUNTERS = 1 << 22
 
 _RNG = np.random.default_rng(11)
 _MASKS = _RNG.integers(1, 2**63, TREES * DEPTH, dtype=np.uint64)
@@ -102,8 +103,8 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(column.buffers()[1], np.uint8)[column.offset * width :].reshape(-1, width)[: len(column)]
 
 
-def region_pairs(tree: np.ndarray, keys: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Candidate pairs, as places in the sorted rows of a piece of the forest, and which to compare first."""
+def region_pairs(tree: np.ndarray, keys: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Candidate pairs, as places in the sorted rows of a piece of the forest."""
     n = len(tree)
     alike = lambda a, b: (marks[a] == marks[b]).mean(axis=1) >= LEAST_ALIKE if len(a) else np.zeros(0, bool)
     new = np.append(True, tree[1:] != tree[:-1])
@@ -122,31 +123,26 @@ def region_pairs(tree: np.ndarray, keys: np.ndarray, marks: np.ndarray) -> tuple
             others = others[alike(others, np.full(len(others), typical))]
             found_a.append(others)
             found_b.append(np.full(len(others), typical))
-    near_a, near_b, score, near = [], [], [], []
+    near_a, near_b, score = [], [], []
     for step in range(1, min(REACH, n - 1) + 1):
         a = np.flatnonzero(region[step:] == region[:-step])
         same = (marks[a] == marks[a + step]).mean(axis=1) if len(a) else np.zeros(0)
         a, same = a[same >= LEAST_ALIKE], same[same >= LEAST_ALIKE]
-        near_a.append(a), near_b.append(a + step), score.append(same), near.append(np.full(len(a), step <= REACH_LATER))
+        near_a.append(a), near_b.append(a + step), score.append(same)
     if near_a:
         a, b, same = map(np.concatenate, (near_a, near_b, score))
         best = np.zeros(n)
         np.maximum.at(best, a, same)
         np.maximum.at(best, b, same)
-        later = crowd[a] & (same < best[a]) & (same < best[b])
-        keep = ~later | np.concatenate(near)
-        later = later[keep]
+        keep = ~crowd[a] | (same >= best[a]) | (same >= best[b])
         found_a.append(a[keep]), found_b.append(b[keep])
     if not found_a:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
-    a, b, first = np.concatenate(found_a), np.concatenate(found_b), np.ones(sum(map(len, found_a)), bool)
-    if near_a:
-        first[len(first) - len(later) :] = ~later
-    return a, b, first
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(found_a), np.concatenate(found_b)
 
 
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of documents that stand close in some tree, and whether they are `first` to compare."""
+    """Distinct pairs (a, b), a < b, of documents that stand close in some tree."""
     rows = sketches.select("doc_id", "marks", "tree_keys", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     rows = rows.select("tree", F.expr(f"substring(tree_keys, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("key"), "doc_id", "marks")
     order = ["tree", "key", "doc_id"]
@@ -157,20 +153,96 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
             batch = batch if tail is None else pa.concat_batches([tail, batch])
             tail = batch.slice(max(0, batch.num_rows - REACH))
             keys = np.ascontiguousarray(_matrix(batch.column("key"), 4 * DEPTH)).view(">u4")
-            a, b, first = region_pairs(batch.column("tree").to_numpy(), keys, _matrix(batch.column("marks"), TREES * DEPTH))
+            a, b = region_pairs(batch.column("tree").to_numpy(), keys, _matrix(batch.column("marks"), TREES * DEPTH))
             ids = batch.column("doc_id").to_numpy()
-            pairs = np.unique(np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), first], axis=1), axis=0)
-            yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1], "first": pairs[:, 2].astype(bool)})
+            pairs = np.unique(np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])], axis=1), axis=0)
+            yield pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(scan, "a long, b long")
+    return found.distinct()
+
+
+def crowded_texts(sketches: DataFrame) -> DataFrame:
+    """The doc_id of every text in a region of the forest where not all texts are compared."""
+    trees = sketches.select("doc_id", "tree_keys", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    places = trees.select("doc_id", F.xxhash64("tree", F.expr(f"substring(tree_keys, tree * {4 * DEPTH} + 1, 4)")).alias("region"))
+    crowded = places.groupBy("region").count().where(F.col("count") > REACH + 1).select("region")
+    return rows_among(places, bitmap(crowded), "region").select("doc_id").distinct()
 
-    found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(scan, "a long, b long, first boolean")
-    return found.groupBy("a", "b").agg(F.bool_or("first").alias("first"))
 
+def _chosen_sets(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids and shingle sets of the documents whose id may be in the bitmap."""
+    for batch in batches:
+        batch = batch.filter(pa.array(may_hold(bits, batch.column("doc_id").to_numpy())))
+        for part in text_chunks(batch):
+            yield part.column("doc_id"), *shingle_sets(part.column("text"))
 
-def parted(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends are not in one of `groups` (node, component) yet."""
-    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-    both = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-    return both.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+
+def shingle_ranks(docs: DataFrame, bits: np.ndarray) -> np.ndarray:
+    """For each counter how common its shingles are among the chosen documents; 0 if one holds them at most."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(COUNTERS, np.int64)
+        for _, keys, _ in _chosen_sets(batches, bits):
+            np.add.at(held, (keys % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(held)
+        yield pa.RecordBatch.from_pydict({"counter": pa.array(used, pa.int32()), "held": held[used]})
+
+    rows = docs.select("doc_id", "text").mapInArrow(fold, "counter int, held long").groupBy("counter").agg(F.sum("held").alias("held"))
+    rank = F.least(F.ceil(4 * F.log2("held")), F.lit(127)).cast("byte").alias("rank")
+    rows = rows.where("held > 1").select("counter", rank).toArrow()
+    out = np.zeros(COUNTERS, np.uint8)
+    out[rows["counter"].to_numpy()] = rows["rank"].to_numpy()
+    return out
+
+
+def rarest_shingles(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+    """Of each chosen document the rarest shingles, with their places, one of which any partner must hold.
+
+    A partner shares MIN_PERCENT of the larger set or more, so it can't miss all of that many and one more.
+    Shingles that no other document holds are left out, but keep their places.
+    """
+    ranks = shingle_ranks(docs, bits)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, keys, first in _chosen_sets(batches, bits):
+            size = np.diff(first)
+            owner, rank = np.repeat(np.arange(len(size)), size), ranks[(keys % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((keys, rank, owner))
+            place = np.arange(len(keys)) - np.repeat(first[:-1], size)
+            keep = (place <= (size - -(-MIN_PERCENT * size // 100))[owner]) & (rank[order] > 0)
+            begins = pa.array(np.searchsorted(owner[keep], np.arange(len(size) + 1)), pa.int32())
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": ids,
+                    "size": pa.array(size, pa.int64()),
+                    "shingles": pa.ListArray.from_arrays(begins, pa.array(keys[order][keep].view(np.int64))),
+                    "places": pa.ListArray.from_arrays(begins, pa.array(place[keep], pa.int64())),
+                }
+            )
+
+    return docs.select("doc_id", "text").mapInArrow(pick, "doc_id long, size long, shingles array<long>, places array<long>")
+
+
+def remaining_pairs(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs (a, b), a < b, of `texts` (doc_id) that may be alike and are not in one of `groups` (node, component) yet.
+
+    Of two texts the one with the smaller set needs fewer of its rarest shingles, as it shares a larger part of
+    them. Texts first meet the other groups that hold a shingle, then those groups' texts, so a large group's texts
+    never meet each other.
+    """
+    texts = stored(texts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left"), "crowded")
+    rare = rarest_shingles(docs, bitmap(texts.select("doc_id"))).join(texts, "doc_id")
+    rare = stored(rare.withColumn("component", F.coalesce("component", "doc_id")), "rarest")
+    held = rare.select("doc_id", "size", "component", F.inline(F.arrays_zip(F.col("shingles").alias("shingle"), F.col("places").alias("place"))))
+    large = held.toDF("a", "size_a", "group_a", "shingle", "place_a")
+    small = held.toDF("b", "size_b", "group_b", "shingle", "place_b")
+    small = small.where(f"(size_b - place_b) * {100 + MIN_PERCENT} >= {2 * MIN_PERCENT} * size_b")
+    met = large.join(small.select("shingle", "group_b").distinct(), "shingle").where("group_a <> group_b")
+    met = met.join(small, ["shingle", "group_b"]).where("size_b < size_a or (size_b = size_a and b < a)")
+    # Behind the first shingle that both hold, enough others must be left.
+    met = met.where(f"least(size_a - place_a, size_b - place_b) * {100 + MIN_PERCENT} >= {MIN_PERCENT} * (size_a + size_b)")
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -180,12 +252,9 @@ def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     bits = bitmap(wanted)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(may_hold(bits, batch.column("doc_id").to_numpy())))
-            for part in text_chunks(batch):
-                keys, first = shingle_sets(part.column("text"))
-                lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(keys.view(np.int64)))
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "shingles": lists})
+        for ids, keys, first in _chosen_sets(batches, bits):
+            lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(keys.view(np.int64)))
+            yield pa.RecordBatch.from_pydict({"doc_id": ids, "shingles": lists})
 
     found = docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
     found = stored(found.join(wanted, "doc_id", "left_semi"), "shingles")
@@ -208,10 +277,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     first_id = F.when(F.col("n_shingles") > 0, F.col("first_id")).alias("first_id")
     members = stored(join_groups(sketches.select("doc_id", *same), classes, same).select("doc_id", "n_shingles", first_id), "members")
     texts = sketches.join(members.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
-    pairs = stored(candidate_pairs(texts), "pairs")
-    links = stored(confirmed(docs, pairs.where("first").select("a", "b")), "links")
+    links = stored(confirmed(docs, stored(candidate_pairs(texts), "pairs")), "links")
     groups = stored(connected_components(links), "components")
-    others = stored(parted(pairs.where("not first"), groups), "others")
+    others = stored(remaining_pairs(docs, crowded_texts(texts), groups), "others")
     if not others.isEmpty():
         groups = connected_components(links.union(confirmed(docs, others)))
     groups = groups.withColumnRenamed("node", "first_id")

@@ -219,6 +219,19 @@ def test_families_on_a_common_template_stay_whole(spark):
     assert all(group[k] // 4 == k // 4 for k in group)
 
 
+def test_every_link_on_a_common_template_is_found(spark):
+    rng = random.Random(5)
+    some = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    template, texts = some(300), []
+    for _ in range(1500):  # pairs are 0.77 alike, other texts 0.5
+        family = some(100)
+        texts += [" ".join(template + family + some(55)) for _ in range(2)]
+    rng.shuffle(ids := list(range(len(texts))))
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").repartition(8)
+    group = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
+    assert all(group[a] == group[b] == min(a, b) for a, b in zip(ids[::2], ids[1::2]))
+
+
 def test_copies_that_fit_are_never_parted(spark):
     texts = [f"t{k // 2} " + "x" * (k // 2 * 7919 % 400) for k in range(3600)] + [f"u{k} " + "y" * (k * 31 % 400) for k in range(400)]
     placed = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8), 10)
