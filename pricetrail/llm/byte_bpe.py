@@ -35,7 +35,9 @@ ONE_LETTER_ENDINGS, TWO_LETTER_ENDINGS = "stmd", ("re", "ve", "ll")
 #: Characters of a block that are scanned one after another, all blocks at once.
 BLOCK = 256
 #: Tokens of pieces that a process keeps; then it starts afresh.
-CACHED_TOKENS = 4_000_000
+CACHED_TOKENS = 1_500_000
+#: Up to so many bytes a piece's neighbours are looked through for every merge, which is quicker than a heap.
+SHORT_PIECE = 48
 
 
 def _step(state: int, kind: int) -> tuple[int, bool]:
@@ -153,6 +155,8 @@ class BytePairs(dict):
         if piece in ranks:
             return (ranks[piece],)
         size = len(piece)
+        if size <= SHORT_PIECE:
+            return self._merge_short(piece)
         end = list(range(1, size + 1))  # where the part that begins here ends; 0 once it is merged
         begin = list(range(-1, size))  # where the part that ends here begins
         begin[0] = -1
@@ -175,6 +179,19 @@ class BytePairs(dict):
             at = end[at]
         return tuple(out)
 
+    def _merge_short(self, piece: bytes) -> tuple[int, ...]:
+        rank, never = self.ranks.get, len(self.sizes)
+        cut = list(range(len(piece) + 1))
+        pairs = [rank(piece[k : k + 2], never) for k in range(len(piece) - 1)]
+        while pairs and (lowest := min(pairs)) < never:
+            k = pairs.index(lowest)
+            del cut[k + 1], pairs[k]
+            if k < len(pairs):
+                pairs[k] = rank(piece[cut[k] : cut[k + 2]], never)
+            if k:
+                pairs[k - 1] = rank(piece[cut[k - 1] : cut[k + 1]], never)
+        return tuple([self.ranks[piece[a:b]] for a, b in zip(cut, cut[1:])])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, where each token ends in the joined bytes, and each text's first token."""
         data, at = text_bytes(texts)

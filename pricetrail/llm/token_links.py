@@ -35,9 +35,9 @@ from pricetrail.llm.words import text_bytes, text_chunks
 BUCKETS = 1024
 #: A pair of ids is one number: A's id times this, plus B's id.
 B_IDS = 1 << 24
-#: Records that a task gathers before it merges them.
-GATHERED = 4_000_000
-CACHED_UNITS = 1_000_000
+#: Records that a task gathers before it merges them with those merged before.
+GATHERED = 2_000_000
+CACHED_UNITS = 400_000
 
 SPACE_MARK = "▁"
 
@@ -127,9 +127,11 @@ def _align(texts: pa.Array, a: dict, b: PieceUnits) -> tuple[dict[str, pa.Array]
     ids_a, ends_a, ids_b, ends_b = ids_a[keep_a].astype(np.int64), ends_a[keep_a], ids_b[keep_b], ends_b[keep_b]
 
     # Between two neighbouring ends of either side lies one token of each, and no two tokens meet twice.
-    edges = np.union1d(ends_a, ends_b)
-    pair = ids_a[np.searchsorted(ends_a, edges)] * B_IDS + ids_b[np.searchsorted(ends_b, edges)]
-    shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+    is_end = np.zeros((2, at[-1] + 1), bool)
+    is_end[0, ends_a] = is_end[1, ends_b] = True
+    edges, shared = np.flatnonzero(is_end[0] | is_end[1]), np.flatnonzero(is_end[0] & is_end[1])
+    before = lambda side: np.cumsum(is_end[side][edges]) - is_end[side][edges]
+    pair = ids_a[before(0)] * B_IDS + ids_b[before(1)]
     n = len(texts)
     count = lambda ends: np.bincount(owner(ends), minlength=n)
     groups, share = b"", np.zeros(0, np.int64)
@@ -191,7 +193,7 @@ def align_texts(docs: DataFrame, ranks_path: str, pieces_path: str) -> DataFrame
                 columns, found = _align(part.column("text"), a, b)
                 pairs.append(found)
                 held.append(np.ones(len(found), np.int64))
-                if sum(map(len, pairs)) > GATHERED:
+                if sum(map(len, pairs[1:])) > GATHERED:
                     pairs, held = ([x] for x in _summed(pairs, held))
                 n = part.num_rows
                 yield full(columns | {"run": pa.array(np.full(n, run)), "doc_id": part.column("doc_id").cast(pa.int64())}, n)
