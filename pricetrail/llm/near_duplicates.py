@@ -197,10 +197,9 @@ def shingle_ranks(docs: DataFrame, bits: np.ndarray) -> np.ndarray:
 
 
 def rarest_shingles(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """Of each chosen document the rarest shingles, with their places, one of which any partner must hold.
+    """Of each chosen document the rarest shingles, rarest first, one of which any partner must hold.
 
     A partner shares MIN_PERCENT of the larger set or more, so it can't miss all of that many and one more.
-    Shingles that no other document holds are left out, but keep their places.
     """
     ranks = shingle_ranks(docs, bits)
 
@@ -210,18 +209,28 @@ def rarest_shingles(docs: DataFrame, bits: np.ndarray) -> DataFrame:
             owner, rank = np.repeat(np.arange(len(size)), size), ranks[(keys % np.uint64(COUNTERS)).astype(np.int64)]
             order = np.lexsort((keys, rank, owner))
             place = np.arange(len(keys)) - np.repeat(first[:-1], size)
-            keep = (place <= (size - -(-MIN_PERCENT * size // 100))[owner]) & (rank[order] > 0)
+            keep = place <= (size - -(-MIN_PERCENT * size // 100))[owner]
             begins = pa.array(np.searchsorted(owner[keep], np.arange(len(size) + 1)), pa.int32())
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": ids,
                     "size": pa.array(size, pa.int64()),
                     "shingles": pa.ListArray.from_arrays(begins, pa.array(keys[order][keep].view(np.int64))),
-                    "places": pa.ListArray.from_arrays(begins, pa.array(place[keep], pa.int64())),
                 }
             )
 
-    return docs.select("doc_id", "text").mapInArrow(pick, "doc_id long, size long, shingles array<long>, places array<long>")
+    return docs.select("doc_id", "text").mapInArrow(pick, "doc_id long, size long, shingles array<long>")
+
+
+def shingles_between_groups(rare: DataFrame) -> DataFrame:
+    """One row (doc_id, size, component, shingle, place) for each of the texts' `shingles` that several components hold.
+
+    They are counted exactly: most texts' shingles are their own, however many texts there are. A few others may come too.
+    """
+    held = rare.select("doc_id", "size", "component", F.posexplode("shingles").alias("place", "shingle"))
+    ends = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    met = rows_among(held, bitmap(ends.where("low < high").select("shingle")), "shingle")
+    return met.select("doc_id", "size", "component", "shingle", "place")
 
 
 def remaining_pairs(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
@@ -234,7 +243,7 @@ def remaining_pairs(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> Dat
     texts = stored(texts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left"), "crowded")
     rare = rarest_shingles(docs, bitmap(texts.select("doc_id"))).join(texts, "doc_id")
     rare = stored(rare.withColumn("component", F.coalesce("component", "doc_id")), "rarest")
-    held = rare.select("doc_id", "size", "component", F.inline(F.arrays_zip(F.col("shingles").alias("shingle"), F.col("places").alias("place"))))
+    held = stored(shingles_between_groups(rare), "held")
     large = held.toDF("a", "size_a", "group_a", "shingle", "place_a")
     small = held.toDF("b", "size_b", "group_b", "shingle", "place_b")
     small = small.where(f"(size_b - place_b) * {100 + MIN_PERCENT} >= {2 * MIN_PERCENT} * size_b")

@@ -11,7 +11,7 @@ import pytest
 
 from pricetrail.llm.language import fit_languages, identify_languages
 from pricetrail.llm.mixing import mix_sources
-from pricetrail.llm.near_duplicates import near_duplicate_groups
+from pricetrail.llm.near_duplicates import near_duplicate_groups, shingles_between_groups
 from pricetrail.llm.packing import END_OF_TEXT, SEQUENCE_TOKENS, pack_documents, plan_packing, token_ids
 from pricetrail.llm.quality import COMMON_WORDS, language_references, quality_verdicts
 from pricetrail.llm.sharding import shard_documents
@@ -157,6 +157,14 @@ def test_token_ids_with_any_white_space():
         assert ids[first[k] : first[k + 1]].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, END_OF_TEXT], repr(text)
 
 
+def test_only_shingles_of_several_groups_are_compared(spark):
+    """A text's own shingles and those of one group stay out, so that compared rows grow no faster than texts."""
+    rows = [(k, 3, k // 2 * 2, [-k - 1, 10**6 + k // 2, k % 50]) for k in range(2000)]
+    rare = spark.createDataFrame(rows, "doc_id long, size long, component long, shingles array<long>")
+    got = sorted(tuple(r) for r in shingles_between_groups(rare).collect())
+    assert got == [(k, 3, k // 2 * 2, k % 50, 2) for k in range(2000)]
+
+
 def test_plan_is_near_the_least_number():
     rng = random.Random(3)
     counts = Counter(min(2048, int(rng.lognormvariate(6.3, 1)) + 1) for _ in range(20000))
