@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.llm.bitmaps import bitmap, rows_among
 from pricetrail.llm.jobs import RANKS_FILE
 from pricetrail.llm.language import fit_languages, identify_languages
 from pricetrail.llm.mixing import mix_sources
@@ -29,15 +30,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates.
 
-    Of rows with the same id and text one stays; only ids that come more than once are dealt out to find them.
+    Of rows with the same id and text one stays. Only documents to leave out and ids that come more than once are
+    dealt out to find them; all other texts stay where they are.
     """
-    kept = near_duplicate_groups(docs).where("kept").groupBy("doc_id").agg(F.count("*").alias("_rows"))
-    kept = stored(kept, "kept")
-    if kept.where("_rows > 1").isEmpty():
-        return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
-    rows = docs.join(kept, "doc_id")
+    ids = near_duplicate_groups(docs).groupBy("doc_id").agg(F.count_if("kept").alias("_rows"))
+    ids = stored(ids.where("_rows <> 1"), "not-once")
+    bits = bitmap(ids.select("doc_id"))
+    rows = rows_among(docs, bits).join(ids, "doc_id", "left")
     again = rows.where("_rows > 1").dropDuplicates(["doc_id", "text"])
-    return rows.where("_rows = 1").unionByName(again).select(*docs.columns)
+    once = rows_among(docs, bits, inside=False)
+    return once.unionByName(rows.where("_rows is null").unionByName(again).select(*docs.columns))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,11 +46,11 @@ def may_hold(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     return bits[place] & bit != 0
 
 
-def rows_among(rows: DataFrame, bits: np.ndarray, column: str = "doc_id") -> DataFrame:
-    """The rows whose `column` may be in the bitmap."""
+def rows_among(rows: DataFrame, bits: np.ndarray, column: str = "doc_id", inside: bool = True) -> DataFrame:
+    """The rows whose `column` may be in the bitmap, or if not `inside`, all others."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(bits, batch.column(column).to_numpy())))
+            yield batch.filter(pa.array(may_hold(bits, batch.column(column).to_numpy()) == inside))
 
     return rows.mapInArrow(keep, rows.schema)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from pricetrail.llm.bitmaps import bitmap, rows_among
 from pricetrail.llm.mixing import mix_sources
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -58,6 +59,13 @@ def test_one_of_rows_that_come_twice_stays(spark, docs):
     assert ids(pipeline.keep_one_of_near_duplicates(spark, twice, "")) == [*range(300), *ODD]
 
 
+def test_a_bitmap_parts_rows_without_loss(spark):
+    rows = spark.range(1000)
+    bits = bitmap(rows.where("id % 10 = 0"))
+    inside, outside = ({r.id for r in rows_among(rows, bits, "id", inside=x).collect()} for x in (True, False))
+    assert inside >= set(range(0, 1000, 10)) and not inside & outside and inside | outside == set(range(1000))
+
+
 def test_only_repeated_passages_are_cut(spark, docs):
     single = docs.where(F.col("doc_id") < 300)
     cut = pipeline.remove_repeated_passages(spark, single, "")
