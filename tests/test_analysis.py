@@ -7,6 +7,7 @@ import os
 from collections import Counter, defaultdict
 from itertools import groupby
 
+import numpy as np
 import pytest
 from conftest import d, p
 from pyspark.sql import functions as F
@@ -98,6 +99,12 @@ def test_regimes_cost_no_more_than_any_other_split(prices, rows):
         assert at == len(values) and cost == pytest.approx(least[-1], abs=1e-6)
 
 
+def test_series_searched_together_get_their_own_levels():
+    series = [np.array(units) * 10_000 for units in ([2, 2, 2, 5, 5], [3], [4, 4, 1, 1, 1, 1, 7, 7], [6, 6])]
+    assert phases.steady_levels(series) == [[0, 3], [0], [0, 2, 6], [0]]
+    assert phases.steady_levels(series) == [phases.steady_levels([units])[0] for units in series]
+
+
 def brute_dips(points):
     at, found = 1, []
     while at < len(points):
