@@ -71,6 +71,22 @@ def clean_observations(long: DataFrame) -> DataFrame:
     return long.where(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
 
 
+#: Neighbouring rows of a source that are dealt out together, as a power of two, and such hands for each partition.
+RUN_BITS, HANDS = 10, 32
+
+
+def without_copies(cells: DataFrame, partitions: int) -> DataFrame:
+    """The rows of ``cells`` with all but a few copies of each left out, in bounded memory.
+
+    Rows are dealt out by their place in the source, so each of the ``partitions`` compares an even share of them:
+    neither a large file nor a flood of copies of one row can fill a task. At most one copy in each hand is left.
+    Spark applies no later filter before this step, so filter a source first where only some of its rows count.
+    """
+    place = F.shiftright(F.monotonically_increasing_id(), RUN_BITS)
+    hand = F.pmod(F.xxhash64(place), F.lit(HANDS * partitions)).alias("_hand")
+    return cells.select("*", hand).repartition(partitions, "_hand").distinct().drop("_hand")
+
+
 def stage_series(
     wide: DataFrame,
     keys: Sequence[str] = (),
@@ -89,8 +105,8 @@ def stage_series(
     With ``dedupe`` off, repeated observations are kept (for consumers that are
     insensitive to repeats).
 
-    Repeats are removed from the wide rows first, where a flood of replayed copies
-    collapses before it is shuffled. The rest is dealt out by ``deal_by``, by default
+    Repeats are removed from the wide rows first, so a flood of replayed copies
+    collapses before it comes to one key's partition. The rest is dealt out by ``deal_by``, by default
     the ``keys``, in partitions that stay the same size however large the source is;
     per-series windows and aggregations work on them as they are. Name more columns
     where a key can hold a large share of all rows.
@@ -101,8 +117,10 @@ def stage_series(
     kept = filter_series_kind(wide, kind_column, kind_value)
     cells = measure_cells(kept.where(_quoted(date_column).isNotNull()), keys, measures, date_column)
     if dedupe:
-        cells = cells.distinct()
         if deal_by or keys:
-            cells = cells.repartition(partitions or partitions_for(wide), *(deal_by or keys))
+            partitions = partitions or partitions_for(wide)
+            cells = without_copies(cells, partitions).repartition(partitions, *(deal_by or keys))
+        else:
+            cells = cells.distinct()
     obs = clean_observations(unpivot_measures(cells, keys, measures))
     return obs.distinct() if dedupe else obs

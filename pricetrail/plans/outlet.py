@@ -236,7 +236,9 @@ def trailing_slice(
 ) -> DataFrame:
     """Chosen grades over the last ``months`` months (default: every grade, 12 months)."""
     models = outlet_models(spark, data_dir)
-    return reporting.trailing_slice(models.staging, series, months, models.cells)
+    dated = models.raw.withColumn("obs_date", F.col("date").cast("date"))
+    recent = reporting.trailing_slice(dated, None, months, models.cells).drop("obs_date")  # the rest needs no staging
+    return reporting.trailing_slice(SeriesModels(recent, keys=OUTLET_KEYS).staging, series, reporting.ALL_MONTHS)
 
 
 def value_extent(

@@ -60,8 +60,8 @@ def read_source(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-#: Source bytes and source rows for each partition: about a million observations.
-PARTITION_BYTES, PARTITION_ROWS = 8 << 20, 600_000
+#: Source bytes and source rows for each partition: less than a million observations.
+PARTITION_BYTES, PARTITION_ROWS = 4 << 20, 300_000
 
 
 def partitions_for(df: DataFrame, rows: int | None = None) -> int:

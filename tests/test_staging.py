@@ -5,7 +5,7 @@ from conftest import d
 from pyspark.sql import functions as F
 
 from pricetrail.functions.schema import NoMeasuresError, detect_measures
-from pricetrail.operators.staging import filter_series_kind, stage_series
+from pricetrail.operators.staging import HANDS, filter_series_kind, stage_series, without_copies
 from pricetrail.sources import tables
 
 
@@ -88,3 +88,14 @@ def test_partitions_follow_the_size_of_the_source(spark, scratch, monkeypatch):
     staged = stage_series(spark.read.parquet(scratch + "/wide"), keys=["outlet_id"])
     sizes = staged.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 2 * spark.sparkContext.defaultParallelism and sum(r["count"] for r in sizes) == 2000
+
+
+def test_no_task_holds_all_rows_of_a_large_file(spark, scratch):
+    one_file = spark.range(0, 400_000, 1, 1)
+    sizes = [r["count"] for r in without_copies(one_file, 8).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400_000 and max(sizes) < 2 * 400_000 / 8
+    assert 1 <= without_copies(one_file.selectExpr("0 as id"), 8).count() <= 8 * HANDS
+    rows = one_file.selectExpr("id as outlet_id", "date'2024-01-04' as date", "'level' as series_type", "2.0 as ron95")
+    rows.write.parquet(scratch + "/wide")
+    plan = stage_series(spark.read.parquet(scratch + "/wide"), keys=["outlet_id"])._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]  # what reads the files only deals their rows out
