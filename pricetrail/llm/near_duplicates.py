@@ -33,6 +33,8 @@ LEAST_ALIKE = 0.5
 MIN_PERCENT = 75
 #: Counters of how many texts hold a shingle; shingles may share one, which changes their order only.
 COUNTERS = 1 << 22
+#: Bytes of text whose shingle sets are made at once; this takes about a hundred times as much memory.
+SET_BYTES = 512 << 10
 
 _RNG = np.random.default_rng(11)
 _MASKS = _RNG.integers(1, 2**63, TREES * DEPTH, dtype=np.uint64)
@@ -80,7 +82,7 @@ def sketch(docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_chunks(batch):
+            for part in text_chunks(batch, limit=SET_BYTES):
                 keys, first = shingle_sets(part.column("text"))
                 values = signatures(keys, first)
                 yield pa.RecordBatch.from_pydict(
@@ -174,7 +176,7 @@ def _chosen_sets(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterato
     """Ids and shingle sets of the documents whose id may be in the bitmap."""
     for batch in batches:
         batch = batch.filter(pa.array(may_hold(bits, batch.column("doc_id").to_numpy())))
-        for part in text_chunks(batch):
+        for part in text_chunks(batch, limit=SET_BYTES):
             yield part.column("doc_id"), *shingle_sets(part.column("text"))
 
 

@@ -4,14 +4,17 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from pricetrail.llm.bitmaps import BITS
 from pricetrail.llm.language import fit_languages, identify_languages
 from pricetrail.llm.mixing import mix_sources
-from pricetrail.llm.near_duplicates import near_duplicate_groups, shingles_between_groups
+from pricetrail.llm.near_duplicates import _chosen_sets, near_duplicate_groups, shingles_between_groups
 from pricetrail.llm.packing import END_OF_TEXT, SEQUENCE_TOKENS, pack_documents, plan_packing, token_ids
 from pricetrail.llm.quality import COMMON_WORDS, language_references, quality_verdicts
 from pricetrail.llm.sharding import shard_documents
@@ -245,3 +248,15 @@ def test_copies_that_fit_are_never_parted(spark):
     placed = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8), 10)
     shard = {r.doc_id: r.shard for r in placed.collect()}
     assert len(shard) == len(texts) and all(shard[k] == shard[k + 1] for k in range(0, 3600, 2))
+
+
+def test_shingle_sets_of_many_texts_take_little_memory():
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(9999)}" for _ in range(500)) for _ in range(1600)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    every = np.full(BITS >> 6, 2**64 - 1, np.uint64)
+    tracemalloc.start()
+    found = sum(len(first) - 1 for _, _, first in _chosen_sets(iter([batch]), every))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == len(texts) and peak < 30 << 20
